@@ -82,9 +82,12 @@ def resolve_geography(latest: DataFrame, gazetteer: DataFrame, radius_km: float
     return fill_from_gazetteer(with_standard_county(latest), gazetteer, radius_km)
 
 
-def clean_resolved(resolved: DataFrame, compat: bool = False, keep_connections: bool = False) -> DataFrame:
+def clean_resolved(
+    resolved: DataFrame, compat: bool = False, keep_connections: bool = False, extra_columns: list[str] | None = None
+) -> DataFrame:
     """Cleaned stations from rows with resolved geography: unresolved counties dropped, dates and
-    postal codes converted, tariffs parsed and operators normalised on the same row."""
+    postal codes converted, tariffs parsed and operators normalised on the same row.
+    ``extra_columns`` are carried through unchanged after the cleaned columns."""
     kept = resolved.where(F.col("county").isNotNull())
     parsed = with_tariff(kept.withColumnRenamed("operator", "_raw_operator"), "usage_cost", compat=compat)
     cols = {
@@ -97,6 +100,7 @@ def clean_resolved(resolved: DataFrame, compat: bool = False, keep_connections:
     selected = [cols.get(name, F.col(name)).alias(name) for name in CLEAN_COLUMNS]
     if keep_connections:
         selected.append(F.col("connections"))
+    selected += [F.col(c) for c in extra_columns or []]
     return parsed.select(*selected)
 
 

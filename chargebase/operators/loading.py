@@ -39,7 +39,7 @@ def _load_time(load_time) -> Column:
     return F.lit(load_time).cast("timestamp")
 
 
-def _constraint_violation() -> Column:
+def constraint_violation() -> Column:
     """First broken table constraint of a typed row, NULL when it satisfies all of them."""
     reason = None
     checks = [(F.length(F.col(c)) > limit, f"{c} longer than {limit} characters") for c, limit in TEXT_LIMITS.items()]
@@ -52,7 +52,7 @@ def _constraint_violation() -> Column:
     return reason
 
 
-def _typed_for_table(df: DataFrame, load_time) -> DataFrame:
+def typed_for_table(df: DataFrame, load_time) -> DataFrame:
     """Casts to storage types (remembering sources to detect overflow) and applies defaults."""
     cols = []
     for name in CLEAN_COLUMNS:
@@ -65,7 +65,7 @@ def _typed_for_table(df: DataFrame, load_time) -> DataFrame:
             cols.append(F.coalesce(c, F.lit(False)).alias(name))
         else:
             cols.append(c)
-    extra = [c for c in df.columns if c.startswith("_meta_")]
+    extra = [c for c in df.columns if c.startswith("_meta_")]  # carried through for rejects and keys
     typed = df.select(*cols, *extra)
     return typed.withColumn("location_point", location_point(F.col("longitude"), F.col("latitude"))).withColumn(
         "created_at", _load_time(load_time)
@@ -77,7 +77,7 @@ def conform_stations(clean: DataFrame, load_time=None) -> LoadResult:
     become false; coordinates and prices take their decimal types (rounded half up); rows that
     break a length or precision constraint go to the rejects."""
     has_coords = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
-    typed = _typed_for_table(clean.where(has_coords), load_time).withColumn("reject_reason", _constraint_violation())
+    typed = typed_for_table(clean.where(has_coords), load_time).withColumn("reject_reason", constraint_violation())
     accepted = typed.where(F.col("reject_reason").isNull()).select(*STATIONS_COLUMNS)
     rejected = typed.where(F.col("reject_reason").isNotNull()).select(*STATIONS_COLUMNS, "reject_reason")
     no_coords = clean.where(~has_coords).select(
@@ -191,7 +191,7 @@ def load_station_csv(rows: DataFrame, load_time=None) -> LoadResult:
     surviving = typed.where(~bad_id & ~bad_coords)
     unique, duplicated = split_duplicate_keys(surviving)
     duplicated = duplicated.withColumn("reject_reason", F.lit("duplicate station id"))
-    staged = _typed_for_table(unique, load_time).withColumn("reject_reason", _constraint_violation())
+    staged = typed_for_table(unique, load_time).withColumn("reject_reason", constraint_violation())
     accepted = staged.where(F.col("reject_reason").isNull()).select(*STATIONS_COLUMNS)
     broken = staged.where(F.col("reject_reason").isNotNull())
     meta = ["_meta_source_file", "_meta_line_no", "_meta_raw_id", "reject_reason"]

@@ -9,7 +9,6 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chargebase.operators import cleaning, connections, loading
 from chargebase.sources import landings as src
@@ -18,16 +17,19 @@ from chargebase.sources import landings as src
 class StationLayers:
     """Landed tables in ``source_dir`` (``<name>.parquet``) and the layers derived from them."""
 
-    def __init__(self, spark: SparkSession, source_dir: str, load_time=None):
+    def __init__(self, spark: SparkSession, source_dir: str, load_time=None, landings: DataFrame | None = None):
         self.spark = spark
         self.source_dir = source_dir.rstrip("/")
         self.load_time = load_time
+        self._landings = landings
 
     def path(self, table: str) -> str:
         return f"{self.source_dir}/{table}.parquet"
 
     @cached_property
     def landings(self) -> DataFrame:
+        if self._landings is not None:
+            return self._landings
         return src.read_poi_landings(self.spark, self.path("poi_landings"))
 
     @cached_property
@@ -77,6 +79,3 @@ class StationLayers:
         """The stations table as loaded from the cleaned layer (accepted rows)."""
         return self.stations_load.accepted
 
-
-def literal_timestamp(value):
-    return F.lit(value).cast("timestamp") if value is not None else None
