@@ -177,7 +177,7 @@ def _partial_hulls(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         })
 
 
-def _merge_hull(key, pdf: pd.DataFrame) -> pd.DataFrame:
+def _merge_hull(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
     city = key[0]
     n = int(pdf["part_n"].sum())
     if n < 2:

@@ -18,12 +18,15 @@ CSV_WRITE_OPTIONS = {
     "encoding": "UTF-8",
     "dateFormat": "yyyy-MM-dd",
 }
+# On read, an unquoted empty cell becomes the parser's null marker and a quoted empty cell the
+# empty value; a marker that cannot occur in text keeps the two apart.
+_NULL_MARKER = "\u0000null\u0000"
 CSV_READ_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
-    "nullValue": "",
+    "nullValue": _NULL_MARKER,
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
