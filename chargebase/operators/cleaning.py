@@ -82,9 +82,7 @@ def resolve_geography(latest: DataFrame, gazetteer: DataFrame, radius_km: float
     return fill_from_gazetteer(with_standard_county(latest), gazetteer, radius_km)
 
 
-def clean_resolved(
-    resolved: DataFrame, compat: bool = False, keep_connections: bool = False, extra_columns: list[str] | None = None
-) -> DataFrame:
+def clean_resolved(resolved: DataFrame, compat: bool = False, extra_columns: list[str] | None = None) -> DataFrame:
     """Cleaned stations from rows with resolved geography: unresolved counties dropped, dates and
     postal codes converted, tariffs parsed and operators normalised on the same row.
     ``extra_columns`` are carried through unchanged after the cleaned columns."""
@@ -98,8 +96,6 @@ def clean_resolved(
         "tesla_type": tesla_type(F.col("_raw_operator"), compat=compat),
     }
     selected = [cols.get(name, F.col(name)).alias(name) for name in CLEAN_COLUMNS]
-    if keep_connections:
-        selected.append(F.col("connections"))
     selected += [F.col(c) for c in extra_columns or []]
     return parsed.select(*selected)
 
@@ -109,11 +105,10 @@ def clean_stations(
     gazetteer: DataFrame,
     compat: bool = False,
     radius_km: float = DEFAULT_RADIUS_KM,
-    keep_connections: bool = False,
 ) -> DataFrame:
     """The whole cleaning job over the latest version of each station: one cleaned row per
     station whose county could be resolved."""
-    return clean_resolved(resolve_geography(latest, gazetteer, radius_km), compat, keep_connections)
+    return clean_resolved(resolve_geography(latest, gazetteer, radius_km), compat)
 
 
 def county_resolution_summary(resolved: DataFrame) -> DataFrame:

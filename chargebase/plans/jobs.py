@@ -115,16 +115,14 @@ def run_cleaning(spark: SparkSession, source_dir: str, out: str | None = None) -
     layers = StationLayers(spark, source_dir)
     out = out or run_folder(spark, "cleaning")
     paths = {name: f"{out}/{name}" for name in ("stations", "connections", "validation", "stations_csv", "connections_csv")}
-    cleaned = layers.cleaned(keep_connections=True)
-    tables.write_parquet(cleaned, paths["stations"])
-    stored = spark.read.parquet(paths["stations"])
-    clean = stored.select(*CLEAN_COLUMNS)
-    conns = conn_ops.explode_connections(stored)
-    tables.write_parquet(conns, paths["connections"])
-    report = quality.validation_report(layers.latest, clean, spark.read.parquet(paths["connections"]))
-    tables.write_parquet(report.select("*", *[c for c in quality.data_quality_score(report).columns]), paths["validation"])
+    tables.write_parquet(layers.clean, paths["stations"])
+    tables.write_parquet(layers.connections, paths["connections"])
+    clean = spark.read.parquet(paths["stations"])
+    conns = spark.read.parquet(paths["connections"])
+    report = quality.validation_report(layers.latest, clean, conns)
+    tables.write_parquet(report.select("*", quality.data_quality_score(report)["quality_score"]), paths["validation"])
     tables.write_csv(clean, paths["stations_csv"])
-    tables.write_csv(spark.read.parquet(paths["connections"]), paths["connections_csv"])
+    tables.write_csv(conns, paths["connections_csv"])
     return paths
 
 

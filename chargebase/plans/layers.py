@@ -45,6 +45,11 @@ class StationLayers:
         """Flat raw layer, one row per landed row (repeats included), connectors nested."""
         return src.flatten_raw(self.landings)
 
+    @cached_property
+    def raw_flat(self) -> DataFrame:
+        """Flat raw layer without the connector lists (what the per-station fold needs)."""
+        return src.flatten_raw(self.landings, keep_connections=False)
+
     @cached_property
     def versions(self) -> DataFrame:
         """One row per (station, fetch)."""
@@ -52,15 +57,15 @@ class StationLayers:
 
     @cached_property
     def latest(self) -> DataFrame:
-        """Current version of each station, connectors kept nested."""
-        return src.latest_versions(self.raw)
+        """Current version of each station (flat fields; the version is identified by fetch_id)."""
+        return src.latest_versions(self.raw_flat)
 
     @cached_property
     def resolved(self) -> DataFrame:
         return cleaning.resolve_geography(self.latest, self.gazetteer)
 
-    def cleaned(self, compat: bool = False, keep_connections: bool = False) -> DataFrame:
-        return cleaning.clean_resolved(self.resolved, compat=compat, keep_connections=keep_connections)
+    def cleaned(self, compat: bool = False) -> DataFrame:
+        return cleaning.clean_resolved(self.resolved, compat=compat)
 
     @cached_property
     def clean(self) -> DataFrame:
@@ -68,7 +73,9 @@ class StationLayers:
 
     @cached_property
     def connections(self) -> DataFrame:
-        return connections.explode_connections(self.cleaned(keep_connections=True))
+        """Connectors of the current version of each cleaned station."""
+        versions = self.latest.select("station_id", "fetch_id").join(self.clean.select("station_id"), "station_id", "left_semi")
+        return connections.explode_connections(src.attach_connections(versions, self.raw))
 
     @cached_property
     def stations_load(self) -> loading.LoadResult:
