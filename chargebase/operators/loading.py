@@ -89,15 +89,15 @@ def conform_stations(clean: DataFrame, load_time=None) -> LoadResult:
 
 def verify_load(stations: DataFrame) -> DataFrame:
     """Post-load check: stored rows, rows lacking coordinates and keys stored more than once."""
-    totals = stations.agg(
-        F.count(F.lit(1)).alias("total_rows"),
-        F.count_if(F.col("latitude").isNull() | F.col("longitude").isNull()).alias("missing_coordinates"),
-    )
-    dups = (
+    duplicate_keys = (
         stations.groupBy("station_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-        .agg(F.count(F.lit(1)).alias("duplicate_keys"))
+        .agg(F.count(F.lit(1)))
+        .scalar()
     )
-    return totals.crossJoin(dups)
+    return stations.agg(
+        F.count(F.lit(1)).alias("total_rows"),
+        F.count_if(F.col("latitude").isNull() | F.col("longitude").isNull()).alias("missing_coordinates"),
+    ).select("total_rows", "missing_coordinates", duplicate_keys.alias("duplicate_keys"))
 
 
 def split_duplicate_keys(df: DataFrame, key: str = "station_id") -> tuple[DataFrame, DataFrame]:

@@ -51,3 +51,43 @@ def assert_same_rows(spark_df, sql: str, source_dir: str):
     assert len(got) == len(want)
     mismatches = [(g, w) for g, w in zip(got, want) if g != w]
     assert not mismatches, mismatches[:3]
+
+
+def named_statements(relative: str) -> dict[str, str]:
+    """Statements of a SQL file, keyed by their '-- name: <name>' line."""
+    out, name, buf = {}, None, []
+    for line in sql_file(relative).splitlines():
+        if line.startswith("-- name:"):
+            if name:
+                out[name] = "\n".join(buf).strip().rstrip(";")
+            name, buf = line.split(":", 1)[1].strip(), []
+        elif name:
+            buf.append(line)
+    if name:
+        out[name] = "\n".join(buf).strip().rstrip(";")
+    return out
+
+
+def stations_connection(source_dir: str, county_dictionary: dict):
+    """DuckDB connection with the landed tables and the views latest, parsed_tariff,
+    county_dictionary, clean and stations built from the library's reference SQL."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{source_dir}/{t}.parquet')")
+    con.execute("CREATE TABLE county_dictionary (state VARCHAR, county VARCHAR)")
+    con.executemany("INSERT INTO county_dictionary VALUES (?, ?)", list(county_dictionary.items()))
+    con.execute("CREATE TABLE latest AS " + sql_file("sources/latest_station_versions.sql"))
+    con.execute("CREATE TABLE parsed_tariff AS " + sql_file("functions/parse_tariff.sql"))
+    con.execute("CREATE TABLE clean AS " + sql_file("operators/clean_stations.sql"))
+    con.execute("CREATE TABLE stations AS " + sql_file("operators/stations_table.sql"))
+    return con
+
+
+def assert_same_as_statement(spark_df, con, sql: str):
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    got, want = normalise(spark_df.select(*cols).collect()), normalise(cur.fetchall())
+    assert len(got) == len(want)
+    mismatches = [(g, w) for g, w in zip(got, want) if g != w]
+    assert not mismatches, mismatches[:3]
