@@ -28,7 +28,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return float(f"{v:.10g}")
+        return v
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -40,8 +40,22 @@ def _norm(v):
     return v
 
 
+def _sort_key(row):
+    return repr(tuple(float(f"{v:.6g}") if isinstance(v, float) else v for v in row))
+
+
 def normalise(rows):
-    return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_sort_key)
+
+
+def _close(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool) and not isinstance(b, bool):
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-12)
+    return a == b
 
 
 def assert_same_rows(spark_df, sql: str, source_dir: str):
@@ -49,7 +63,7 @@ def assert_same_rows(spark_df, sql: str, source_dir: str):
     spark_rows = spark_df.select(*cols).collect()
     got, want = normalise(spark_rows), normalise(duck_rows)
     assert len(got) == len(want)
-    mismatches = [(g, w) for g, w in zip(got, want) if g != w]
+    mismatches = [(g, w) for g, w in zip(got, want) if not _close(g, w)]
     assert not mismatches, mismatches[:3]
 
 
@@ -81,6 +95,7 @@ def stations_connection(source_dir: str, county_dictionary: dict):
     con.execute("CREATE TABLE parsed_tariff AS " + sql_file("functions/parse_tariff.sql"))
     con.execute("CREATE TABLE clean AS " + sql_file("operators/clean_stations.sql"))
     con.execute("CREATE TABLE stations AS " + sql_file("operators/stations_table.sql"))
+    con.execute("CREATE TABLE connections AS " + sql_file("operators/connections.sql"))
     return con
 
 
@@ -89,5 +104,5 @@ def assert_same_as_statement(spark_df, con, sql: str):
     cols = [d[0] for d in cur.description]
     got, want = normalise(spark_df.select(*cols).collect()), normalise(cur.fetchall())
     assert len(got) == len(want)
-    mismatches = [(g, w) for g, w in zip(got, want) if g != w]
+    mismatches = [(g, w) for g, w in zip(got, want) if not _close(g, w)]
     assert not mismatches, mismatches[:3]

@@ -27,3 +27,17 @@ def test_clean_stations_matches_reference_sql(spark, chain):
 def test_report_matches_reference_sql(spark, chain, name):
     source, con = chain
     assert_same_as_statement(getattr(jobs, name)(spark, source), con, named_statements("operators/reports.sql")[name])
+
+
+DASHBOARDS = sorted(named_statements("operators/dashboards.sql"))
+
+
+def test_connections_match_reference_sql(spark, chain):
+    source, con = chain
+    assert_same_as_statement(jobs.explode_connections(spark, source), con, "SELECT * FROM connections")
+
+
+@pytest.mark.parametrize("name", DASHBOARDS)
+def test_dataset_matches_reference_sql(spark, chain, name):
+    source, con = chain
+    assert_same_as_statement(getattr(jobs, name)(spark, source), con, named_statements("operators/dashboards.sql")[name])
