@@ -11,6 +11,7 @@ CASES = [
     ("landing_completeness", "operators/landing_completeness.sql"),
     ("landing_lateness", "operators/landing_lateness.sql"),
     ("station_change_log", "operators/station_change_log.sql"),
+    ("station_history_scd2", "operators/station_history_scd2.sql"),
 ]
 
 
