@@ -1,24 +1,65 @@
-"""Version history of stations: field-level change log and slowly changing (type 2) states."""
+"""Version history of stations: field-level change log and slowly changing (type 2) states.
+
+Consecutive versions are compared with a distributed lag that tolerates a station with a very
+large number of versions: versions are range-partitioned on (station, landed_at, fetch_id), so
+such a station is spread over several contiguous slices; the previous version is taken inside
+each slice, and the first version of a slice is matched with the last version of the same
+station in the preceding slice from a small per-slice boundary table."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from chargebase.schemas import TRACKED_FIELDS
 
+ORDER = ("landed_at", "fetch_id")
+
+
+def _slices(versions: DataFrame, fields) -> DataFrame:
+    """Versions with ``_slice``, the index of their contiguous key range. Range bounds come
+    from sampling, so the slice numbers are fixed by writing the result to the checkpoint
+    folder once; both uses below then read the same assignment."""
+    n = int(versions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cols = ["station_id", *ORDER, *fields]
+    sliced = versions.select(*cols).repartitionByRange(n, "station_id", *ORDER).withColumn("_slice", F.spark_partition_id())
+    return sliced.checkpoint(eager=True)
 
-def _with_previous(versions: DataFrame, fields=TRACKED_FIELDS) -> DataFrame:
-    w = Window.partitionBy("station_id").orderBy("landed_at", "fetch_id")
-    return versions.select(
-        "station_id", "fetch_id", "landed_at", *fields,
-        F.lag("fetch_id").over(w).alias("prev_fetch_id"),
-        *[F.lag(c).over(w).alias(f"_prev_{c}") for c in fields],
+
+def with_previous(versions: DataFrame, fields=TRACKED_FIELDS) -> DataFrame:
+    """Each version with ``prev_fetch_id``, ``prev_landed_at`` and ``_prev_<field>`` of the
+    version before it (NULL for a station's first version)."""
+    sliced = _slices(versions, fields)
+    w = Window.partitionBy("_slice", "station_id").orderBy(*ORDER)
+    local = sliced.select(
+        "*",
+        F.lag("fetch_id").over(w).alias("_lag_fetch_id"),
+        F.lag("landed_at").over(w).alias("_lag_landed_at"),
+        *[F.lag(c).over(w).alias(f"_lag_{c}") for c in fields],
+    )
+    # last version of each station within each slice, and the one of the preceding slice
+    boundary = sliced.groupBy("_slice", "station_id").agg(
+        F.max_by(F.struct("fetch_id", "landed_at", *fields), F.struct(*ORDER)).alias("_last")
+    )
+    prior = boundary.select(
+        "_slice", "station_id", F.lag("_last").over(Window.partitionBy("station_id").orderBy("_slice")).alias("_before")
     )
+    joined = local.join(prior, ["_slice", "station_id"], "left")
+    first_in_slice = F.col("_lag_fetch_id").isNull()
 
+    def pick(lagged: str, before: str) -> Column:
+        return F.when(first_in_slice, F.col(f"_before.{before}")).otherwise(F.col(lagged))
 
-def _changed_fields(fields) -> F.Column:
+    return joined.select(
+        "station_id", *ORDER, *fields,
+        pick("_lag_fetch_id", "fetch_id").alias("prev_fetch_id"),
+        pick("_lag_landed_at", "landed_at").alias("prev_landed_at"),
+        *[pick(f"_lag_{c}", c).alias(f"_prev_{c}") for c in fields],
+    )
+
+
+def _changed_fields(fields) -> Column:
     flagged = F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"_prev_{c}")), F.lit(c)) for c in sorted(fields)])
     return F.filter(flagged, lambda x: x.isNotNull())
 
@@ -26,7 +67,7 @@ def _changed_fields(fields) -> F.Column:
 def station_change_log(versions: DataFrame, fields=TRACKED_FIELDS) -> DataFrame:
     """One row per version after a station's first, naming (sorted) the fields whose value
     differs from the preceding version; NULL vs value differs, two NULLs are equal."""
-    prev = _with_previous(versions, fields)
+    prev = with_previous(versions, fields)
     return prev.where(F.col("prev_fetch_id").isNotNull()).select(
         "station_id", "fetch_id", "prev_fetch_id", _changed_fields(fields).alias("changed_fields")
     )
@@ -34,16 +75,22 @@ def station_change_log(versions: DataFrame, fields=TRACKED_FIELDS) -> DataFrame:
 
 def station_history_scd2(versions: DataFrame, fields=TRACKED_FIELDS) -> DataFrame:
     """Validity intervals of the distinct consecutive states of each station: a new state starts
-    at the first version and wherever a tracked field changes."""
-    prev = _with_previous(versions, fields)
-    starts = prev.where(F.col("prev_fetch_id").isNull() | (F.size(_changed_fields(fields)) > 0))
-    w = Window.partitionBy("station_id").orderBy("landed_at", "fetch_id")
-    valid_to = F.lead("landed_at").over(w)
-    return starts.select(
+    at the first version and wherever a tracked field changes; it is valid until the next
+    state starts. State starts are few per station, so ordering them reuses the same lag."""
+    prev = with_previous(versions, fields)
+    starts = prev.where(F.col("prev_fetch_id").isNull() | (F.size(_changed_fields(fields)) > 0)).select(
+        "station_id", *ORDER, *fields
+    )
+    # the next state's start is the previous-version relation read backwards
+    nexts = with_previous(starts, []).where(F.col("prev_fetch_id").isNotNull()).select(
+        "station_id", F.col("prev_fetch_id").alias("fetch_id"), F.col("landed_at").alias("valid_to")
+    )
+    joined = starts.join(nexts, ["station_id", "fetch_id"], "left")
+    return joined.select(
         "station_id",
         F.col("landed_at").alias("valid_from"),
-        valid_to.alias("valid_to"),
-        valid_to.isNull().alias("is_current"),
+        "valid_to",
+        F.col("valid_to").isNull().alias("is_current"),
         F.col("fetch_id").alias("first_fetch_id"),
         *fields,
     )
