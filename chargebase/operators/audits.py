@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargebase.operators.sizing import broadcast_if_bounded
+from chargebase.operators.statistics import exact_median
 
 
 def landing_completeness(landings: DataFrame, fetch_runs: DataFrame) -> DataFrame:
@@ -39,17 +40,21 @@ def landing_completeness(landings: DataFrame, fetch_runs: DataFrame) -> DataFram
 
 def landing_lateness(landings: DataFrame, fetch_runs: DataFrame) -> DataFrame:
     """Per completed fetch with landings: row count, maximum and exact median lateness (seconds
-    from fetch completion to landing, may be negative), and rows over one hour and one day."""
+    from fetch completion to landing, may be negative), and rows over one hour and one day.
+    The median is computed from range slices, so one very large fetch stays spread out."""
     completed = fetch_runs.where(F.col("completed_at").isNotNull()).select("fetch_id", "completed_at")
     rows = landings.select("fetch_id", "landed_at").join(broadcast_if_bounded(completed), "fetch_id")
     late = rows.select(
         "fetch_id",
         ((F.unix_micros("landed_at") - F.unix_micros("completed_at")) / F.lit(1_000_000.0)).alias("lateness_s"),
     )
-    return late.groupBy("fetch_id").agg(
+    summary = late.groupBy("fetch_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.max("lateness_s").alias("max_lateness_s"),
-        F.median("lateness_s").alias("median_lateness_s"),
         F.count_if(F.col("lateness_s") > 3600).alias("rows_over_1h"),
         F.count_if(F.col("lateness_s") > 86400).alias("rows_over_1d"),
     )
+    medians = exact_median(late, ["fetch_id"], "lateness_s", "median_lateness_s")
+    return summary.join(medians, "fetch_id", "left").select(
+        "fetch_id", "rows", "max_lateness_s", "median_lateness_s", "rows_over_1h", "rows_over_1d"
+    )

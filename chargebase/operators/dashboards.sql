@@ -131,3 +131,126 @@ SELECT CAST(row_number() OVER (ORDER BY connections DESC, connection_type_title)
     connection_type_title, connections, connections * 100 / (SELECT count(*) FROM connections) AS pct
 FROM (SELECT connection_type_title, count(*) AS connections FROM connections WHERE connection_type_title IS NOT NULL GROUP BY 1)
 ORDER BY connections DESC, connection_type_title LIMIT 10;
+
+-- name: describe_numeric
+SELECT 'power_kw' AS measure, count(power_kw) AS count, avg(power_kw) AS mean, stddev_samp(power_kw) AS std,
+    min(power_kw) AS min, quantile_cont(power_kw, 0.25) AS p25, quantile_cont(power_kw, 0.5) AS p50,
+    quantile_cont(power_kw, 0.75) AS p75, max(power_kw) AS max FROM connections
+UNION ALL
+SELECT 'quantity', count(quantity), avg(quantity), stddev_samp(quantity), min(quantity),
+    quantile_cont(CAST(quantity AS DOUBLE), 0.25), quantile_cont(CAST(quantity AS DOUBLE), 0.5),
+    quantile_cont(CAST(quantity AS DOUBLE), 0.75), max(quantity) FROM connections;
+
+-- name: power_band_summary
+WITH bands(band_order, power_band, lo, hi) AS (VALUES
+    (1, 'Slow (≤7kW)', 0, 7), (2, 'Medium (7-22kW)', 7, 22), (3, 'Fast (22-50kW)', 22, 50),
+    (4, 'Rapid (50-150kW)', 50, 150), (5, 'Ultra-rapid (>150kW)', 150, 1000))
+SELECT CAST(b.band_order AS INTEGER) AS band_order, b.power_band, count(c.connection_id) AS connection_count,
+    CAST(coalesce(sum(c.quantity), 0) AS BIGINT) AS total_quantity, round_even(avg(c.power_kw), 2) AS avg_power,
+    max(c.power_kw) AS max_power, count(*) FILTER (WHERE c.is_fast_charge_capable) AS fast_capable_count
+FROM bands b LEFT JOIN connections c ON c.power_kw > b.lo AND c.power_kw <= b.hi
+GROUP BY b.band_order, b.power_band;
+
+-- name: kpi_total_stations
+SELECT count(station_id) AS total_stations FROM clean;
+
+-- name: kpi_avg_accessibility
+SELECT avg(CASE WHEN is_free THEN 5 WHEN is_membership_required = false THEN 4 WHEN is_pay_at_location THEN 3 ELSE 2 END)
+    AS avg_accessibility FROM clean;
+
+-- name: membership_share
+SELECT count(*) FILTER (WHERE is_membership_required) / nullif(count(station_id), 0) AS membership_share FROM clean;
+
+-- name: capacity_trend
+WITH y AS (
+    SELECT year(creation_date) AS year, sum(num_charging_points) AS cp, count(station_id) AS st
+    FROM clean WHERE creation_date IS NOT NULL GROUP BY 1
+), l AS (
+    SELECT 'charging_points' AS measure, CAST(year AS DOUBLE) AS x, CAST(cp AS DOUBLE) AS v FROM y WHERE cp IS NOT NULL
+    UNION ALL SELECT 'stations', CAST(year AS DOUBLE), CAST(st AS DOUBLE) FROM y
+)
+SELECT measure, CASE WHEN count(DISTINCT x) >= 2 THEN regr_slope(v, x) END AS slope,
+    CASE WHEN count(DISTINCT x) >= 2 THEN regr_intercept(v, x) END AS intercept
+FROM l GROUP BY measure;
+
+-- name: station_attributes
+SELECT station_id,
+    CASE WHEN ac_price_huf_kwh IS NOT NULL AND time_based_price_huf_min IS NULL THEN 'Per kWh Only'
+         WHEN time_based_price_huf_min IS NOT NULL AND ac_price_huf_kwh IS NULL THEN 'Per Minute Only'
+         WHEN ac_price_huf_kwh IS NOT NULL AND time_based_price_huf_min IS NOT NULL THEN 'Hybrid Pricing'
+         WHEN is_free THEN 'Free' ELSE 'Unknown/Other' END AS pricing_model,
+    CASE WHEN city IN ('Budapest', 'Debrecen', 'Szeged', 'Miskolc', 'Pécs') THEN 'Major City'
+         WHEN regexp_matches(city, '^[A-Z]') THEN 'Town/City' ELSE 'Rural/Other' END AS location_type,
+    CASE WHEN is_pay_at_location THEN 'Pay at Location' WHEN is_membership_required THEN 'Membership Required'
+         ELSE 'Unknown' END AS payment_method,
+    CAST(CASE WHEN is_free THEN 5 WHEN is_membership_required = false THEN 4 WHEN is_pay_at_location THEN 3 ELSE 2 END AS INTEGER)
+        AS accessibility_score,
+    CASE WHEN contains(lower(access_comments), '24/7') OR contains(lower(access_comments), 'éjjel-nappal')
+              OR contains(lower(access_comments), '0-24') OR contains(lower(access_comments), '0 - 24h')
+              OR contains(lower(access_comments), '0-24h') THEN '24/7 Available'
+         WHEN access_comments IS NULL OR access_comments = '' THEN 'Unknown' ELSE 'Time Restricted' END AS availability,
+    CASE WHEN ac_price_huf_kwh IS NOT NULL THEN 'Yes' ELSE 'No' END AS has_ac_pricing,
+    CASE WHEN dc_price_huf_kwh IS NOT NULL THEN 'Yes' ELSE 'No' END AS has_dc_pricing,
+    CASE WHEN is_free THEN 'Free' WHEN is_paid_unspecified THEN 'Paid (Unspecified)' ELSE 'Paid (Specified)' END AS price_category,
+    CASE WHEN is_operational THEN 'Operational' WHEN NOT is_operational THEN 'Non-Operational' END AS status_label
+FROM clean;
+
+-- name: cross_filtered_growth
+WITH labelled AS (
+    SELECT *, CASE WHEN is_operational THEN 'Operational' WHEN NOT is_operational THEN 'Non-Operational' END AS status FROM clean
+), marks AS (
+    SELECT status, operator, count(station_id) AS n FROM labelled GROUP BY 1, 2
+    ORDER BY n DESC, status ASC NULLS LAST, operator ASC NULLS LAST LIMIT 3
+)
+SELECT CAST(date_trunc('month', creation_date) AS DATE) AS month, count(station_id) AS stations
+FROM labelled l WHERE EXISTS (
+    SELECT 1 FROM marks m WHERE m.status IS NOT DISTINCT FROM l.status AND m.operator IS NOT DISTINCT FROM l.operator)
+GROUP BY 1;
+
+-- name: null_profile
+SELECT column_name, rows_ AS rows, missing, missing * 100.0 / nullif(rows_, 0) AS missing_pct FROM (UNPIVOT (
+    SELECT count(*) AS rows_, count(*) - count(station_id) AS station_id, count(*) - count(uuid) AS uuid,
+        count(*) - count(fetch_id) AS fetch_id, count(*) - count(landed_at) AS landed_at,
+        count(*) - count(latitude) AS latitude, count(*) - count(longitude) AS longitude, count(*) - count(city) AS city,
+        count(*) - count(state) AS state, count(*) - count(postal_code) AS postal_code, count(*) - count(country) AS country,
+        count(*) - count(access_comments) AS access_comments, count(*) - count(num_charging_points) AS num_charging_points,
+        count(*) - count(is_operational) AS is_operational, count(*) - count(last_verified_date) AS last_verified_date,
+        count(*) - count(creation_date) AS creation_date, count(*) - count(status_updated) AS status_updated,
+        count(*) - count(usage_cost) AS usage_cost, count(*) - count(is_pay_at_location) AS is_pay_at_location,
+        count(*) - count(is_membership_required) AS is_membership_required, count(*) - count(operator) AS operator
+    FROM latest
+) ON COLUMNS(* EXCLUDE rows_) INTO NAME column_name VALUE missing);
+
+-- name: value_counts
+SELECT 'state' AS dimension, state AS value, count(*) AS count, count(*) * 100 / (SELECT count(*) FROM latest) AS pct
+FROM latest WHERE state IS NOT NULL GROUP BY 2
+UNION ALL SELECT 'operator', operator, count(*), count(*) * 100 / (SELECT count(*) FROM clean) FROM clean WHERE operator IS NOT NULL GROUP BY 2
+UNION ALL SELECT 'connection_type_title', connection_type_title, count(*), count(*) * 100 / (SELECT count(*) FROM connections)
+    FROM connections WHERE connection_type_title IS NOT NULL GROUP BY 2
+UNION ALL SELECT 'level_title', level_title, count(*), count(*) * 100 / (SELECT count(*) FROM connections)
+    FROM connections WHERE level_title IS NOT NULL GROUP BY 2
+UNION ALL SELECT 'current_type_title', current_type_title, count(*), count(*) * 100 / (SELECT count(*) FROM connections)
+    FROM connections WHERE current_type_title IS NOT NULL GROUP BY 2;
+
+-- name: distinct_values
+SELECT 'raw_state' AS dimension, count(DISTINCT state) AS distinct_count, count(*) > count(state) AS has_null FROM latest
+UNION ALL SELECT 'raw_city', count(DISTINCT city), count(*) > count(city) FROM latest
+UNION ALL SELECT 'raw_operator', count(DISTINCT operator), count(*) > count(operator) FROM latest
+UNION ALL SELECT 'county', count(DISTINCT county), count(*) > count(county) FROM clean
+UNION ALL SELECT 'city', count(DISTINCT city), count(*) > count(city) FROM clean
+UNION ALL SELECT 'postal_code', count(DISTINCT postal_code), count(*) > count(postal_code) FROM clean
+UNION ALL SELECT 'operator', count(DISTINCT operator), count(*) > count(operator) FROM clean
+UNION ALL SELECT 'usage_cost', count(DISTINCT usage_cost), count(*) > count(usage_cost) FROM clean;
+
+-- name: operator_alias_catalog
+SELECT operator AS raw_title,
+    replace(regexp_replace(regexp_replace(
+        CASE WHEN operator IS NULL THEN 'Unknown'
+             WHEN operator IN ('Tesla (including non-tesla)', 'Tesla (Tesla-only charging)') THEN 'Tesla'
+             WHEN operator = '(Unknown Operator)' THEN 'Unknown'
+             WHEN operator = '(Business Owner at Location)' THEN 'Business Owner'
+             WHEN operator = '(Private Residence/Individual)' THEN 'Private Individual' ELSE operator END,
+        '\.hu(\n?)$', '\1'), ' \(HU\)| \(UK\)| \(Hungary\)| \(RWE eMobility\)', '', 'g'), '.', '') AS operator,
+    CASE operator WHEN 'Tesla (including non-tesla)' THEN 'Multi-brand' WHEN 'Tesla (Tesla-only charging)' THEN 'Tesla-only' END AS tesla_type,
+    count(*) AS stations
+FROM latest GROUP BY operator;

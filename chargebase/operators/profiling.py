@@ -7,6 +7,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chargebase.operators.statistics import exact_quantiles
+
 PRICE_KINDS = [("ac", "ac_price_huf_kwh", True), ("dc", "dc_price_huf_kwh", True), ("minute", "time_based_price_huf_min", False)]
 APPROX_QUANTILES = (0.05, 0.25, 0.5, 0.75, 0.95)
 
@@ -60,17 +62,20 @@ def distinct_profile(df: DataFrame, dims: dict[str, str]) -> DataFrame:
 
 def price_statistics(clean: DataFrame) -> DataFrame:
     """Count, min, max, mean and exact median of each price kind (no median for the minute
-    price). The exact median keeps a value -> count map per kind, bounded by distinct prices."""
+    price). Medians come from the balanced exact-quantile operator."""
     aggs = []
-    for kind, column, with_median in PRICE_KINDS:
+    for kind, column, _with_median in PRICE_KINDS:
         aggs += [
             F.count(column).alias(f"{kind}_n"),
             F.min(column).alias(f"{kind}_min"),
             F.max(column).alias(f"{kind}_max"),
             F.avg(column).alias(f"{kind}_mean"),
-            (F.median(column) if with_median else F.lit(None).cast("double")).alias(f"{kind}_median"),
         ]
     row = clean.agg(*aggs)
+    medians = {
+        kind: exact_quantiles(clean, [], column, [0.5]).select("q_0").scalar() if with_median else F.lit(None).cast("double")
+        for kind, column, with_median in PRICE_KINDS
+    }
     return _unpivot_row(row, [
         F.struct(
             F.lit(kind).alias("price_kind"),
@@ -78,7 +83,7 @@ def price_statistics(clean: DataFrame) -> DataFrame:
             F.col(f"{kind}_min").cast("double").alias("min_price"),
             F.col(f"{kind}_max").cast("double").alias("max_price"),
             F.col(f"{kind}_mean").cast("double").alias("mean_price"),
-            F.col(f"{kind}_median").cast("double").alias("median_price"),
+            medians[kind].cast("double").alias("median_price"),
         )
         for kind, _c, _m in PRICE_KINDS
     ])
@@ -98,21 +103,22 @@ def pricing_summary(clean: DataFrame) -> DataFrame:
 
 
 def describe_numeric(df: DataFrame, columns=("power_kw", "quantity")) -> DataFrame:
-    """count, mean, sample std, min, interpolated quartiles and max per measure (exact
-    percentiles: a value -> count map per measure, bounded by its distinct values)."""
+    """count, mean, sample std, min, interpolated quartiles and max per measure. Quartiles come
+    from the balanced exact-quantile operator."""
     aggs = []
     for i, c in enumerate(columns):
         x = F.col(c).cast("double")
-        aggs += [
-            F.count(x).alias(f"_n{i}"), F.avg(x).alias(f"_a{i}"), F.stddev_samp(x).alias(f"_s{i}"),
-            F.min(x).alias(f"_lo{i}"), F.percentile(x, [0.25, 0.5, 0.75]).alias(f"_q{i}"), F.max(x).alias(f"_hi{i}"),
-        ]
+        aggs += [F.count(x).alias(f"_n{i}"), F.avg(x).alias(f"_a{i}"), F.stddev_samp(x).alias(f"_s{i}"),
+                 F.min(x).alias(f"_lo{i}"), F.max(x).alias(f"_hi{i}")]
     row = df.agg(*aggs)
+    quartiles = [exact_quantiles(df, [], c, [0.25, 0.5, 0.75]) for c in columns]
     return _unpivot_row(row, [
         F.struct(
             F.lit(c).alias("measure"), F.col(f"_n{i}").alias("count"), F.col(f"_a{i}").alias("mean"),
             F.col(f"_s{i}").alias("std"), F.col(f"_lo{i}").alias("min"),
-            F.col(f"_q{i}")[0].alias("p25"), F.col(f"_q{i}")[1].alias("p50"), F.col(f"_q{i}")[2].alias("p75"),
+            quartiles[i].select("q_0").scalar().alias("p25"),
+            quartiles[i].select("q_1").scalar().alias("p50"),
+            quartiles[i].select("q_2").scalar().alias("p75"),
             F.col(f"_hi{i}").alias("max"),
         )
         for i, c in enumerate(columns)
