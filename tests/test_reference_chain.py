@@ -41,3 +41,12 @@ def test_connections_match_reference_sql(spark, chain):
 def test_dataset_matches_reference_sql(spark, chain, name):
     source, con = chain
     assert_same_as_statement(getattr(jobs, name)(spark, source), con, named_statements("operators/dashboards.sql")[name])
+
+
+SPATIAL = sorted(named_statements("operators/spatial.sql"))
+
+
+@pytest.mark.parametrize("name", SPATIAL)
+def test_spatial_report_matches_brute_force_sql(spark, chain, name):
+    source, con = chain
+    assert_same_as_statement(getattr(jobs, name)(spark, source), con, named_statements("operators/spatial.sql")[name])
