@@ -33,6 +33,8 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "asDict"):
@@ -82,13 +84,14 @@ def named_statements(relative: str) -> dict[str, str]:
     return out
 
 
-def stations_connection(source_dir: str, county_dictionary: dict):
+def stations_connection(source_dir: str, county_dictionary: dict, landings_filter: str = "true"):
     """DuckDB connection with the landed tables and the views latest, parsed_tariff,
     county_dictionary, clean and stations built from the library's reference SQL."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{source_dir}/{t}.parquet')")
+        where = f" WHERE {landings_filter}" if t == "poi_landings" else ""
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{source_dir}/{t}.parquet'){where}")
     con.execute("CREATE TABLE county_dictionary (state VARCHAR, county VARCHAR)")
     con.executemany("INSERT INTO county_dictionary VALUES (?, ?)", list(county_dictionary.items()))
     con.execute("CREATE TABLE latest AS " + sql_file("sources/latest_station_versions.sql"))
