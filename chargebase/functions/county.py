@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from itertools import chain
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -104,8 +103,16 @@ ADDRESS_COUNTY_KEYS = ("county", "state", "state_district", "ISO3166-2-lvl6")
 ADDRESS_CITY_KEYS = ("city", "town", "village", "municipality", "hamlet")
 
 
+def _sql_string(value: str | None) -> str:
+    if value is None:
+        return "CAST(NULL AS STRING)"
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _dictionary_map(dictionary: dict[str, str | None]) -> Column:
-    return F.create_map(*chain.from_iterable((F.lit(k), F.lit(v).cast("string")) for k, v in dictionary.items()))
+    """The dictionary as one map literal, built as a single SQL expression."""
+    pairs = ", ".join(f"{_sql_string(k)}, {_sql_string(v)}" for k, v in dictionary.items())
+    return F.expr(f"map({pairs})")
 
 
 def standardize_county(state: Column, dictionary: dict[str, str | None] | None = None) -> Column:

@@ -164,20 +164,16 @@ def power_band_summary(conns: DataFrame) -> DataFrame:
 
 def top_connection_types(conns: DataFrame, k: int = 10) -> DataFrame:
     """The k most common connector types (ties to the smaller title) with their percent share of
-    all connector rows (NULL titles included in the denominator)."""
-    total = conns.agg(F.count(F.lit(1)).alias("n")).scalar()
+    all connector rows (NULL titles included in the denominator). Counts per type are
+    aggregated once; the total is a window sum over those aggregated rows."""
     order = [F.col("connections").desc(), F.col("connection_type_title").asc()]
-    top = (
-        conns.where(F.col("connection_type_title").isNotNull())
-        .groupBy("connection_type_title")
-        .agg(F.count(F.lit(1)).alias("connections"))
-        .orderBy(*order)
-        .limit(k)
-    )
-    # The window below runs over at most k rows.
+    per_type = conns.groupBy("connection_type_title").agg(F.count(F.lit(1)).alias("connections"))
+    per_type = per_type.withColumn("_all", F.sum("connections").over(Window.partitionBy()))
+    top = per_type.where(F.col("connection_type_title").isNotNull()).orderBy(*order).limit(k)
+    # the window below runs over at most k rows
     return top.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
         "connection_type_title",
         "connections",
-        ((F.col("connections") * 100).cast("double") / total).alias("pct"),
+        ((F.col("connections") * 100).cast("double") / F.col("_all")).alias("pct"),
     )

@@ -72,12 +72,19 @@ def typed_for_table(df: DataFrame, load_time) -> DataFrame:
     )
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """The same rows, produced by ``inline`` of a one-element array. Filters on the result cannot
+    be pushed beneath it, so a split into accepted and rejected rows tests values already
+    computed instead of re-evaluating the cleaning expressions inside the filter."""
+    return df.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))
+
+
 def conform_stations(clean: DataFrame, load_time=None) -> LoadResult:
     """Cleaned stations -> stations table rows. Rows without coordinates are dropped; NULL flags
     become false; coordinates and prices take their decimal types (rounded half up); rows that
     break a length or precision constraint go to the rejects."""
     has_coords = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
-    typed = typed_for_table(clean.where(has_coords), load_time).withColumn("reject_reason", constraint_violation())
+    typed = computed_once(typed_for_table(clean.where(has_coords), load_time).withColumn("reject_reason", constraint_violation()))
     accepted = typed.where(F.col("reject_reason").isNull()).select(*STATIONS_COLUMNS)
     rejected = typed.where(F.col("reject_reason").isNotNull()).select(*STATIONS_COLUMNS, "reject_reason")
     no_coords = clean.where(~has_coords).select(
@@ -191,7 +198,7 @@ def load_station_csv(rows: DataFrame, load_time=None) -> LoadResult:
     surviving = typed.where(~bad_id & ~bad_coords)
     unique, duplicated = split_duplicate_keys(surviving)
     duplicated = duplicated.withColumn("reject_reason", F.lit("duplicate station id"))
-    staged = typed_for_table(unique, load_time).withColumn("reject_reason", constraint_violation())
+    staged = computed_once(typed_for_table(unique, load_time).withColumn("reject_reason", constraint_violation()))
     accepted = staged.where(F.col("reject_reason").isNull()).select(*STATIONS_COLUMNS)
     broken = staged.where(F.col("reject_reason").isNotNull())
     meta = ["_meta_source_file", "_meta_line_no", "_meta_raw_id", "reject_reason"]

@@ -6,6 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from chargebase.operators.statistics import exact_quantiles
 
@@ -33,18 +34,15 @@ def null_profile(df: DataFrame) -> DataFrame:
 
 
 def value_counts(df: DataFrame, column: str, dimension: str | None = None) -> DataFrame:
-    """Frequency of each non-NULL value with its percent of all rows (NULL rows included)."""
-    total = df.agg(F.count(F.lit(1))).scalar()
-    return (
-        df.where(F.col(column).isNotNull())
-        .groupBy(F.col(column).cast("string").alias("value"))
-        .agg(F.count(F.lit(1)).alias("count"))
-        .select(
-            F.lit(dimension or column).alias("dimension"),
-            "value",
-            "count",
-            ((F.col("count") * 100).cast("double") / total).alias("pct"),
-        )
+    """Frequency of each non-NULL value with its percent of all rows (NULL rows included). The
+    input is aggregated once; the total is a window sum over the aggregated values."""
+    counts = df.groupBy(F.col(column).cast("string").alias("value")).agg(F.count(F.lit(1)).alias("count"))
+    counts = counts.withColumn("_all", F.sum("count").over(Window.partitionBy()))
+    return counts.where(F.col("value").isNotNull()).select(
+        F.lit(dimension or column).alias("dimension"),
+        "value",
+        "count",
+        ((F.col("count") * 100).cast("double") / F.col("_all")).alias("pct"),
     )
 
 

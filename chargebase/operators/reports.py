@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from chargebase.functions.attributes import data_issue, location_type, pricing_model
 from chargebase.functions.numeric import ratio_half_up
@@ -15,6 +16,12 @@ def _cents(price: Column) -> Column:
     return (price * 100).cast("long")
 
 
+def with_group_total(grouped: DataFrame, count_col: str, total_col: str = "_total") -> DataFrame:
+    """Adds the sum of ``count_col`` over all groups. The window runs over the aggregated rows
+    (one per group), so the input is scanned once and no row-level data meets in one task."""
+    return grouped.withColumn(total_col, F.sum(count_col).over(Window.partitionBy()))
+
+
 def status_counts(stations: DataFrame) -> DataFrame:
     return stations.groupBy("is_operational").agg(F.count(F.lit(1)).alias("station_count"))
 
@@ -32,12 +39,11 @@ def top_cities(stations: DataFrame, k: int = 5) -> DataFrame:
 def operator_market_share(stations: DataFrame) -> DataFrame:
     """Station count and percent share (2 dp) per non-NULL operator; the denominator is the whole
     table, NULL operators included."""
-    total = stations.agg(F.count(F.lit(1))).scalar()
+    grouped = with_group_total(stations.groupBy("operator").agg(F.count(F.lit(1)).alias("station_count")), "station_count")
     return (
-        stations.where(F.col("operator").isNotNull())
-        .groupBy("operator")
-        .agg(F.count(F.lit(1)).alias("station_count"))
-        .withColumn("percentage_of_total_stations", ratio_half_up(F.col("station_count") * 100, total, 2))
+        grouped.where(F.col("operator").isNotNull())
+        .select("operator", "station_count",
+                ratio_half_up(F.col("station_count") * 100, F.col("_total"), 2).alias("percentage_of_total_stations"))
         .orderBy(F.col("percentage_of_total_stations").desc(), F.col("operator").asc_nulls_last())
     )
 
@@ -75,11 +81,10 @@ def charging_points_distribution(stations: DataFrame) -> DataFrame:
 def county_share_per_mille(stations: DataFrame) -> DataFrame:
     """Stations per county and their share of all stations per thousand (whole number, half up).
     A share of stations, not a density per area."""
-    total = stations.agg(F.count(F.lit(1))).scalar()
+    grouped = with_group_total(stations.groupBy("county").agg(F.count(F.lit(1)).alias("station_count")), "station_count")
     return (
-        stations.groupBy("county")
-        .agg(F.count(F.lit(1)).alias("station_count"))
-        .withColumn("stations_per_mille", ratio_half_up(F.col("station_count") * 1000, total, 0).cast("long"))
+        grouped.select("county", "station_count",
+                       ratio_half_up(F.col("station_count") * 1000, F.col("_total"), 0).cast("long").alias("stations_per_mille"))
         .orderBy(F.col("stations_per_mille").desc(), F.col("station_count").desc(), F.col("county").asc_nulls_last())
     )
 
@@ -88,7 +93,6 @@ def pricing_model_analysis(stations: DataFrame) -> DataFrame:
     """Operational stations by pricing model and location type: counts, mean points (1 dp), mean
     kWh price (0 dp), mean minute price (1 dp) and share of operational stations (1 dp)."""
     operational = stations.where(F.col("is_operational") == F.lit(True))
-    total = operational.agg(F.count(F.lit(1))).scalar()
     grouped = operational.groupBy(
         pricing_model(F.col("ac_price_huf_kwh"), F.col("time_based_price_huf_min"), F.col("is_free")).alias("pricing_model"),
         location_type(F.col("city")).alias("location_type"),
@@ -101,14 +105,14 @@ def pricing_model_analysis(stations: DataFrame) -> DataFrame:
         F.sum(_cents(F.col("time_based_price_huf_min"))).alias("_m"),
         F.count("time_based_price_huf_min").alias("_mn"),
     )
-    return grouped.select(
+    return with_group_total(grouped, "station_count").select(
         "pricing_model",
         "location_type",
         "station_count",
         ratio_half_up(F.col("_p"), F.col("_pn"), 1).alias("avg_charging_points"),
         ratio_half_up(F.col("_a"), F.col("_an") * 100, 0).alias("avg_kwh_price_huf"),
         ratio_half_up(F.col("_m"), F.col("_mn") * 100, 1).alias("avg_minute_price_huf"),
-        ratio_half_up(F.col("station_count") * 100, total, 1).alias("market_share_pct"),
+        ratio_half_up(F.col("station_count") * 100, F.col("_total"), 1).alias("market_share_pct"),
     ).orderBy("pricing_model", "location_type")
 
 

@@ -9,10 +9,15 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
 
 
+_decisions: dict[tuple, bool] = {}
+
+
 def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only after counting it: up to ``max_rows`` rows it is shipped to
     every task; above that it is left to a shuffled join (sort-merge with adaptive skew
-    handling), so a growing side never overloads the driver or executor memory."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    handling), so a growing side never overloads the driver or executor memory. The count is
+    remembered per plan and input file list for the life of the process."""
+    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
+    if key not in _decisions:
+        _decisions[key] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if _decisions[key] else df

@@ -177,11 +177,11 @@ def _partial_hulls(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         })
 
 
-def _merge_hull(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-    city = key[0]
+def _merge_hull(city, pdf: pd.DataFrame):
+    """Exact hull of one city's partial-hull vertices, or None for a single station."""
     n = int(pdf["part_n"].sum())
     if n < 2:
-        return pd.DataFrame(columns=["city", "stations_in_city", "hull_type", "vertices"])
+        return None
     pts = sorted({(round(lon * _SCALE), round(lat * _SCALE), lon, lat) for lon, lat in zip(pdf["lon"], pdf["lat"])})
     unique = []
     for p in pts:
@@ -192,21 +192,31 @@ def _merge_hull(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
     else:
         hull = _monotone_chain(unique, exact=True)
         kind = "LINESTRING" if len(hull) == 2 else "POLYGON"
-    return pd.DataFrame({
-        "city": [city],
-        "stations_in_city": [n],
-        "hull_type": [kind],
-        "vertices": [[{"lon": float(p[2]), "lat": float(p[3])} for p in hull]],
-    })
+    return (city, n, kind, [{"lon": float(p[2]), "lat": float(p[3])} for p in hull])
+
+
+def _merge_hulls(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    frames = [b for b in batches if len(b)]
+    if not frames:
+        return
+    df = pd.concat(frames, ignore_index=True)
+    rows = []
+    for city, g in df.groupby("city", dropna=False, sort=False):
+        merged = _merge_hull(None if pd.isna(city) else city, g)
+        if merged is not None:
+            rows.append(merged)
+    if rows:
+        yield pd.DataFrame(rows, columns=["city", "stations_in_city", "hull_type", "vertices"])
 
 
 def city_coverage_hull(stations: DataFrame) -> DataFrame:
     """Convex hull of the operational stations of each city with more than one (NULL city is a
     group). Each task reduces its rows to partial hulls per city; the hull of the partial hulls
     is the full hull, so the per-city merge only sees hull vertices, never all stations of a
-    large city."""
+    large city. Partial hulls are hash-partitioned by city and merged a partition at a time."""
     pts = stations.where(F.col("is_operational") == F.lit(True)).select(
         "city", F.col("longitude").cast("double").alias("lon"), F.col("latitude").cast("double").alias("lat")
     )
     partial = pts.mapInPandas(_partial_hulls, _PARTIAL_SCHEMA)
-    return partial.groupBy("city").applyInPandas(_merge_hull, _HULL_SCHEMA)
+    n = int(stations.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return partial.repartition(n, "city").mapInPandas(_merge_hulls, _HULL_SCHEMA)

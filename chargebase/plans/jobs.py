@@ -160,10 +160,12 @@ def export_cleaned_csv(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def load_cleaned_stations(spark: SparkSession, source_dir: str, load_time=None) -> DataFrame:
     """Loads cleaned stations into a new stations table (rejects written beside it), checks the
-    stored table and returns it."""
+    stored table and returns it. The cleaned layer is written once and both the table and the
+    rejects are split from that copy."""
     layers = StationLayers(spark, source_dir, load_time=load_time)
     out = run_folder(spark, "stations")
-    result = layers.stations_load
+    tables.write_parquet(layers.clean, f"{out}/cleaned")
+    result = loading.conform_stations(spark.read.parquet(f"{out}/cleaned"), load_time=load_time)
     tables.write_parquet(result.accepted, f"{out}/table")
     tables.write_parquet(result.rejects, f"{out}/rejects")
     stored = spark.read.parquet(f"{out}/table")
@@ -186,14 +188,16 @@ def load_station_csv(spark: SparkSession, source_dir: str, load_time=None) -> Da
 
 def upsert_stations(spark: SparkSession, source_dir: str, cutoff: str = DEFAULT_UPSERT_CUTOFF, load_time=None) -> DataFrame:
     """Stations table built from landings before ``cutoff``, merged with a batch built from the
-    landings at or after it. Writes the merged table as a new version and returns it."""
+    landings at or after it. Both sides are written first, as a stored table and a staged
+    batch would be; the merged table is written as a new version and returned."""
     layers = StationLayers(spark, source_dir)
     t = F.lit(cutoff).cast("timestamp")
     load_time = load_time if load_time is not None else spark.range(1).select(F.current_timestamp()).first()[0]
-    target = StationLayers(spark, source_dir, load_time=load_time, landings=layers.landings.where(F.col("landed_at") < t)).stations
-    batch = StationLayers(spark, source_dir, load_time=load_time, landings=layers.landings.where(F.col("landed_at") >= t)).stations
-    merged, rejects = loading.upsert_stations(target, batch)
     out = run_folder(spark, "stations_upsert")
+    for name, cond in (("target", F.col("landed_at") < t), ("batch", F.col("landed_at") >= t)):
+        side = StationLayers(spark, source_dir, load_time=load_time, landings=layers.landings.where(cond)).stations
+        tables.write_parquet(side, f"{out}/{name}")
+    merged, rejects = loading.upsert_stations(spark.read.parquet(f"{out}/target"), spark.read.parquet(f"{out}/batch"))
     tables.write_parquet(merged, f"{out}/table")
     tables.write_parquet(rejects, f"{out}/rejects")
     return spark.read.parquet(f"{out}/table")

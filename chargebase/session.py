@@ -13,6 +13,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # skip capturing Python call sites on every DataFrame call (one JVM round trip each)
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

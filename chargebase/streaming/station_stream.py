@@ -27,7 +27,9 @@ _OVERWRITTEN = [*UPSERT_OVERWRITE_COLUMNS, "location_point"]
 
 def _conform_with_key(clean: DataFrame, load_time) -> tuple[DataFrame, DataFrame]:
     has_coords = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
-    typed = loading.typed_for_table(clean.where(has_coords), load_time).withColumn("reject_reason", loading.constraint_violation())
+    typed = loading.computed_once(
+        loading.typed_for_table(clean.where(has_coords), load_time).withColumn("reject_reason", loading.constraint_violation())
+    )
     accepted = typed.where(F.col("reject_reason").isNull()).select(*STATIONS_COLUMNS, "_meta_key")
     rejected = typed.where(F.col("reject_reason").isNotNull()).select(
         "station_id", F.col("_meta_key.fetch_id").alias("fetch_id"), F.col("_meta_key.landed_at").alias("landed_at"),

@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.checkpoint.dir", checkpoint)
         .getOrCreate()
     )
