@@ -82,11 +82,14 @@ def resolve_geography(latest: DataFrame, gazetteer: DataFrame, radius_km: float
     return fill_from_gazetteer(with_standard_county(latest), gazetteer, radius_km)
 
 
-def clean_resolved(resolved: DataFrame, compat: bool = False, extra_columns: list[str] | None = None) -> DataFrame:
+def clean_resolved(
+    resolved: DataFrame, compat: bool = False, extra_columns: list[str] | None = None, drop_unresolved: bool = True
+) -> DataFrame:
     """Cleaned stations from rows with resolved geography: unresolved counties dropped, dates and
     postal codes converted, tariffs parsed and operators normalised on the same row.
-    ``extra_columns`` are carried through unchanged after the cleaned columns."""
-    kept = resolved.where(F.col("county").isNotNull())
+    ``extra_columns`` are carried through unchanged after the cleaned columns. With
+    ``drop_unresolved=False`` rows without a county are kept (for callers that route them)."""
+    kept = resolved.where(F.col("county").isNotNull()) if drop_unresolved else resolved
     parsed = with_tariff(kept.withColumnRenamed("operator", "_raw_operator"), "usage_cost", compat=compat)
     cols = {
         "postal_code": drop_trailing_zero_decimal(F.col("postal_code")),

@@ -112,49 +112,3 @@ def nearest_place(points: DataFrame, gazetteer: DataFrame, radius_km: float = DE
         F.col("b.p_postcode").alias("place_postal_code"),
     )
 
-
-def place_cell_lists(gazetteer: DataFrame, radius_km: float = DEFAULT_RADIUS_KM) -> DataFrame:
-    """One row per grid cell with the array of places whose search circle touches it. Joining a
-    record to its cell row yields every candidate place without a per-record aggregation, which
-    keeps the lookup stateless (usable inside a streaming query)."""
-    cell_deg = cell_size_for(radius_km)
-    places = gazetteer.select(
-        F.col("place_id"),
-        F.col("latitude").alias("p_lat"),
-        F.col("longitude").alias("p_lon"),
-        address_county_raw(F.col("address")).alias("p_county_raw"),
-        address_city(F.col("address")).alias("p_city"),
-        address_postcode(F.col("address")).alias("p_postcode"),
-    ).withColumn("p_county", map_geocoded_county(F.col("p_county_raw"))).drop("p_county_raw")
-    return places_by_cell(places, radius_km, cell_deg, lat="p_lat", lon="p_lon").groupBy("cell_lat", "cell_lon").agg(
-        F.collect_list(F.struct("place_id", "p_lat", "p_lon", "p_county", "p_city", "p_postcode")).alias("places")
-    )
-
-
-def with_nearest_place_by_cell(records: DataFrame, gazetteer: DataFrame, radius_km: float = DEFAULT_RADIUS_KM) -> DataFrame:
-    """Adds place_id, distance_km, place_county, place_city and place_postal_code of the nearest
-    place within ``radius_km`` (ties to the smaller place_id) to every record, stateless."""
-    cell_deg = cell_size_for(radius_km)
-    cells = broadcast_if_bounded(place_cell_lists(gazetteer, radius_km))
-    cell_lat, cell_lon = point_cell(F.col("latitude"), F.col("longitude"), cell_deg)
-    keyed = records.withColumn("cell_lat", cell_lat).withColumn("cell_lon", cell_lon)
-    joined = keyed.join(cells, ["cell_lat", "cell_lon"], "left")
-    scored = F.transform(
-        F.coalesce(F.col("places"), F.array()),
-        lambda p: F.struct(
-            haversine_km(F.col("latitude"), F.col("longitude"), p["p_lat"], p["p_lon"]).alias("d"),
-            p["place_id"].alias("place_id"),
-            p["p_county"].alias("county"),
-            p["p_city"].alias("city"),
-            p["p_postcode"].alias("postcode"),
-        ),
-    )
-    best = F.array_min(F.filter(scored, lambda s: s["d"] <= F.lit(radius_km)))
-    return joined.withColumn("_best", best).select(
-        *records.columns,
-        F.col("_best.place_id").alias("place_id"),
-        F.col("_best.d").alias("distance_km"),
-        F.col("_best.county").alias("place_county"),
-        F.col("_best.city").alias("place_city"),
-        F.col("_best.postcode").alias("place_postal_code"),
-    )

@@ -480,12 +480,11 @@ def stream_upsert_stations(spark: SparkSession, source_dir: str, load_time=None,
 
     layers = StationLayers(spark, source_dir)
     out = run_folder(spark, "stations_stream")
-    queries = station_stream.start_station_stream(
+    query = station_stream.start_station_stream(
         spark, landing_glob(source_dir), layers.gazetteer, f"{out}/table", f"{out}/checkpoints",
         load_time=load_time, max_files_per_trigger=max_files_per_trigger,
     )
-    for q in queries:
-        q.awaitTermination()
+    query.awaitTermination()
     return station_stream.read_stations_table(spark, f"{out}/table")
 
 

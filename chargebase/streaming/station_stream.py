@@ -1,15 +1,17 @@
 """Keeps the stations table current from the landing stream.
 
-Each landed record is cleaned and conformed on its own (stateless: dictionary county, nearest
-gazetteer place from the record's grid cell, tariff, operator, storage types). Records are then
-folded per station by a streaming aggregation keyed on station_id: the columns a later batch
-may overwrite come from the record with the greatest stream key (landed_at, fetch_id, ID), all
-other columns from the record with the smallest. Min/max are idempotent and order-free, so
-micro-batch sizes, repeated landings and restarts do not change the result.
-
-Every trigger writes the updated station rows to ``<table>/changes/batch=<id>`` (overwritten on
-a retried batch). The table is read by merging the change rows per station, which is the same
-min/max fold; compaction is a rewrite of that merge."""
+Each micro-batch of landed records is cleaned and conformed record by record (dictionary
+county, nearest gazetteer place, tariff, operator, storage types) and folded per station: the
+columns a later record may overwrite come from the record with the greatest stream key
+(landed_at, fetch_id, ID), all other columns from the record with the smallest. The fold rows
+of a batch are written to ``<table>/changes/batch=<id>`` and its dropped records to
+``<table>/quarantine/batch=<id>``; a retried batch overwrites its own folder, and the stream
+checkpoint records which files each batch consumed, so a restart neither loses nor repeats
+records.
+
+The table is read by folding the change rows of all batches per station with the same min/max
+rule. Min and max are order-free and idempotent, so micro-batch sizes, late files, repeated
+landings and restarts do not change the result; compaction is a rewrite of that fold."""
 
 from __future__ import annotations
 
@@ -18,48 +20,40 @@ from pyspark.sql import functions as F
 
 from chargebase.functions.county import standardize_county
 from chargebase.operators import cleaning, loading
-from chargebase.operators.geocode import with_nearest_place_by_cell
+from chargebase.operators.geocode import nearest_place
 from chargebase.schemas import POI_LANDINGS_DDL, STATIONS_COLUMNS, UPSERT_OVERWRITE_COLUMNS
 from chargebase.sources import landings as src
 
 _OVERWRITTEN = [*UPSERT_OVERWRITE_COLUMNS, "location_point"]
 
 
-def _conform_with_key(clean: DataFrame, load_time) -> tuple[DataFrame, DataFrame]:
-    has_coords = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
-    typed = loading.computed_once(
-        loading.typed_for_table(clean.where(has_coords), load_time).withColumn("reject_reason", loading.constraint_violation())
-    )
-    accepted = typed.where(F.col("reject_reason").isNull()).select(*STATIONS_COLUMNS, "_meta_key")
-    rejected = typed.where(F.col("reject_reason").isNotNull()).select(
-        "station_id", F.col("_meta_key.fetch_id").alias("fetch_id"), F.col("_meta_key.landed_at").alias("landed_at"),
-        F.col("reject_reason").alias("reason"),
+def conformed_records(raw: DataFrame, gazetteer: DataFrame, load_time=None) -> DataFrame:
+    """Every record of a batch of flat raw records, cleaned and conformed on its own, with
+    ``_meta_key`` (stream key) and ``reason``: NULL for a stations-table row, otherwise why the
+    record is dropped (county unresolved, missing coordinates, or the broken constraint)."""
+    keyed = raw.where(F.col("station_id").isNotNull()).withColumn(
+        "_meta_key", F.struct(F.col("landed_at").alias("landed_at"), F.col("fetch_id").alias("fetch_id"), F.col("station_id").alias("id"))
     )
-    no_coords = clean.where(~has_coords).select(
-        "station_id", F.col("_meta_key.fetch_id").alias("fetch_id"), F.col("_meta_key.landed_at").alias("landed_at"),
-        F.lit("missing coordinates").alias("reason"),
+    # repeated landings of one record are identical, so one copy per key is cleaned
+    records = keyed.dropDuplicates(["station_id", "fetch_id"]).withColumn("county", standardize_county(F.col("state")))
+    gap = cleaning.geocode_gap(records)
+    places = nearest_place(
+        records.where(gap).select(F.col("_meta_key").alias("station_id"), "latitude", "longitude"), gazetteer
+    ).withColumnRenamed("station_id", "_meta_key")
+    filled = records.join(places, "_meta_key", "left").select(
+        *[c for c in records.columns if c not in ("county", "city", "postal_code")],
+        F.coalesce(F.col("county"), F.col("place_county")).alias("county"),
+        F.coalesce(F.col("city"), F.col("place_city")).alias("city"),
+        F.coalesce(F.col("postal_code"), F.col("place_postal_code")).alias("postal_code"),
     )
-    return accepted, rejected.unionByName(no_coords)
-
-
-def conformed_records(raw: DataFrame, gazetteer: DataFrame, load_time=None) -> tuple[DataFrame, DataFrame]:
-    """(accepted stations-table rows keyed by ``_meta_key``, quarantined records with reason)."""
-    df = raw.where(F.col("station_id").isNotNull()).withColumn("county", standardize_county(F.col("state")))
-    gap = cleaning.geocode_gap(df)
-    df = with_nearest_place_by_cell(df, gazetteer)
-    filled = df.select(
-        *[c for c in df.columns if c not in ("county", "city", "postal_code", "place_id", "distance_km", "place_county", "place_city", "place_postal_code")],
-        F.coalesce(F.col("county"), F.when(gap, F.col("place_county"))).alias("county"),
-        F.coalesce(F.col("city"), F.when(gap, F.col("place_city"))).alias("city"),
-        F.coalesce(F.col("postal_code"), F.when(gap, F.col("place_postal_code"))).alias("postal_code"),
-        F.struct(F.col("landed_at").alias("landed_at"), F.col("fetch_id").alias("fetch_id"), F.col("station_id").alias("id")).alias("_meta_key"),
+    clean = cleaning.clean_resolved(filled, extra_columns=["_meta_key"], drop_unresolved=False)
+    typed = loading.typed_for_table(clean, load_time)
+    reason = (
+        F.when(F.col("county").isNull(), F.lit("county unresolved"))
+        .when(F.col("latitude").isNull() | F.col("longitude").isNull(), F.lit("missing coordinates"))
+        .otherwise(loading.constraint_violation())
     )
-    unresolved = filled.where(F.col("county").isNull()).select(
-        "station_id", "fetch_id", "landed_at", F.lit("county unresolved").alias("reason")
-    )
-    clean = cleaning.clean_resolved(filled, extra_columns=["_meta_key"])
-    accepted, rejected = _conform_with_key(clean, load_time)
-    return accepted, rejected.unionByName(unresolved)
+    return loading.computed_once(typed.select(*STATIONS_COLUMNS, "_meta_key", reason.alias("reason")))
 
 
 def fold_station_rows(rows: DataFrame, key_col: str = "_meta_key") -> DataFrame:
@@ -89,6 +83,21 @@ def read_stations_table(spark: SparkSession, table_dir: str) -> DataFrame:
     return unfold_station_rows(merged).select(*STATIONS_COLUMNS)
 
 
+def process_batch(batch: DataFrame, gazetteer: DataFrame, table_dir: str, batch_id: int, load_time=None) -> None:
+    """Cleans, conforms and folds one micro-batch of flat raw records and writes its change rows
+    and quarantined records under the batch id. The conformed batch is computed once, kept in
+    executor storage for the two writes and released afterwards."""
+    staged = conformed_records(batch, gazetteer, load_time).persist()
+    try:
+        accepted = staged.where(F.col("reason").isNull()).drop("reason")
+        fold_station_rows(accepted).write.mode("overwrite").parquet(f"{table_dir}/changes/batch={batch_id}")
+        staged.where(F.col("reason").isNotNull()).select(
+            "station_id", F.col("_meta_key.fetch_id").alias("fetch_id"), F.col("_meta_key.landed_at").alias("landed_at"), "reason",
+        ).write.mode("overwrite").parquet(f"{table_dir}/quarantine/batch={batch_id}")
+    finally:
+        staged.unpersist()
+
+
 def start_station_stream(
     spark: SparkSession,
     landing_path: str,
@@ -99,31 +108,19 @@ def start_station_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
-    """Starts the two streaming queries (table upsert and quarantine) and returns them."""
+    """Starts the stream that maintains the stations table and returns it."""
     reader = spark.readStream.schema(POI_LANDINGS_DDL)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    raw = src.flatten_raw(reader.parquet(landing_path))
-    accepted, dropped = conformed_records(raw, gazetteer, load_time)
-    folded = fold_station_rows(accepted)
+    raw = src.flatten_raw(reader.parquet(landing_path), keep_connections=False)
 
-    def write_changes(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_dir}/changes/batch={batch_id}")
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        process_batch(batch, gazetteer, table_dir, batch_id, load_time)
 
     trigger = {"availableNow": True} if available_now else {"processingTime": "30 seconds"}
-    upsert = (
-        folded.writeStream.outputMode("update")
-        .foreachBatch(write_changes)
-        .option("checkpointLocation", f"{checkpoint_dir}/upsert")
-        .trigger(**trigger)
-        .start()
-    )
-    quarantine = (
-        dropped.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", f"{table_dir}/quarantine")
-        .option("checkpointLocation", f"{checkpoint_dir}/quarantine")
+    return (
+        raw.writeStream.foreachBatch(write_batch)
+        .option("checkpointLocation", f"{checkpoint_dir}/stations")
         .trigger(**trigger)
         .start()
     )
-    return upsert, quarantine

@@ -27,9 +27,10 @@ def _copy_into(spark, src_dir, landing):
 
 
 def _batch_expectation(spark, small_dir):
-    raw = src.flatten_raw(spark.read.parquet(os.path.join(small_dir, "poi_landings.parquet")))
+    raw = src.flatten_raw(spark.read.parquet(os.path.join(small_dir, "poi_landings.parquet")), keep_connections=False)
     gaz = src.read_gazetteer(spark, os.path.join(small_dir, "gazetteer.parquet"))
-    accepted, _ = station_stream.conformed_records(raw, gaz, LOAD_TIME)
+    staged = station_stream.conformed_records(raw, gaz, LOAD_TIME)
+    accepted = staged.where(F.col("reason").isNull()).drop("reason")
     return station_stream.unfold_station_rows(station_stream.fold_station_rows(accepted)).select(*STATIONS_COLUMNS)
 
 
@@ -39,13 +40,11 @@ def test_station_stream_restart_and_batch_sizes(spark, small_dir, tmp_path):
     gaz = src.read_gazetteer(spark, os.path.join(small_dir, "gazetteer.parquet"))
     for p in parts[:2]:
         _copy_into(spark, p, landing)
-    for q in station_stream.start_station_stream(spark, landing, gaz, table, ckpt, load_time=LOAD_TIME, max_files_per_trigger=1):
-        q.awaitTermination()
+    station_stream.start_station_stream(spark, landing, gaz, table, ckpt, load_time=LOAD_TIME, max_files_per_trigger=1).awaitTermination()
     for p in parts[2:]:
         _copy_into(spark, p, landing)
     # restart from the same checkpoint with the remaining files
-    for q in station_stream.start_station_stream(spark, landing, gaz, table, ckpt, load_time=LOAD_TIME, max_files_per_trigger=2):
-        q.awaitTermination()
+    station_stream.start_station_stream(spark, landing, gaz, table, ckpt, load_time=LOAD_TIME, max_files_per_trigger=2).awaitTermination()
     got = station_stream.read_stations_table(spark, table)
     want = _batch_expectation(spark, small_dir)
     assert got.count() == want.count() == got.select("station_id").distinct().count()
