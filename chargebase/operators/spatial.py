@@ -6,6 +6,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -113,13 +114,13 @@ def nearest_stations_batch(stations: DataFrame, places: DataFrame, k: int = 10)
 
 def uncovered_places(stations: DataFrame, places: DataFrame, max_km: float = 50.0) -> DataFrame:
     """Places whose nearest operational station is farther than ``max_km`` (or that have none),
-    with that station and distance. The search starts at ``max_km``, so covered places settle
-    in the first round."""
+    with that station and distance. The nearest station of every place is found with the
+    growing-radius search (starting small, so dense areas produce few candidate pairs)."""
     operational = stations.where(F.col("is_operational") == F.lit(True)).select(
         "station_id", F.col("latitude").cast("double").alias("latitude"), F.col("longitude").cast("double").alias("longitude")
     )
     pts = places.select(F.col("place_id").alias("point_id"), "latitude", "longitude")
-    nearest = k_nearest(pts, operational, 1, start_radius_km=max_km)
+    nearest = k_nearest(pts, operational, 1, start_radius_km=min(max_km, 5.0))
     joined = places.select("place_id", "display_name").join(
         nearest.select(F.col("point_id").alias("place_id"), F.col("station_id").alias("nearest_station_id"), F.col("distance_km").alias("nearest_km")),
         "place_id", "left",
@@ -160,21 +161,32 @@ def _monotone_chain(points, exact: bool):
 
 
 def _partial_hulls(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Partial hull vertices per city of one task's rows, emitted as one frame per task. The
+    first vertex row of each city carries the city's row count in ``part_n``."""
     frames = [b for b in batches if len(b)]
     if not frames:
         return
     df = pd.concat(frames, ignore_index=True)
-    for city, g in df.groupby("city", dropna=False, sort=False):
-        n = len(g)
-        g = g.sort_values(["lon", "lat"]).drop_duplicates(["lon", "lat"])
-        pts = list(zip(g["lon"].tolist(), g["lat"].tolist(), range(len(g))))
+    codes, cities = pd.factorize(df["city"], use_na_sentinel=False)
+    lon, lat = df["lon"].to_numpy(), df["lat"].to_numpy()
+    order = np.lexsort((lat, lon, codes))
+    codes, lon, lat = codes[order], lon[order], lat[order]
+    starts = np.flatnonzero(np.r_[True, codes[1:] != codes[:-1]])
+    ends = np.r_[starts[1:], len(codes)]
+    out_city, out_n, out_lon, out_lat = [], [], [], []
+    for a, b in zip(starts.tolist(), ends.tolist()):
+        pts = []
+        for x, y in zip(lon[a:b].tolist(), lat[a:b].tolist()):
+            if not pts or (x, y) != (pts[-1][0], pts[-1][1]):
+                pts.append((x, y, None))
         hull = _monotone_chain(pts, exact=False) if len(pts) > 2 else pts
-        yield pd.DataFrame({
-            "city": [None if pd.isna(city) else city] * len(hull),
-            "part_n": [n] + [0] * (len(hull) - 1),
-            "lon": [p[0] for p in hull],
-            "lat": [p[1] for p in hull],
-        })
+        city = cities[codes[a]]
+        city = None if pd.isna(city) else city
+        out_city += [city] * len(hull)
+        out_n += [b - a] + [0] * (len(hull) - 1)
+        out_lon += [p[0] for p in hull]
+        out_lat += [p[1] for p in hull]
+    yield pd.DataFrame({"city": out_city, "part_n": out_n, "lon": out_lon, "lat": out_lat})
 
 
 def _merge_hull(city, pdf: pd.DataFrame):
