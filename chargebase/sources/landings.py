@@ -59,6 +59,16 @@ def read_poi_landings(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(POI_LANDINGS_DDL).parquet(path)
 
 
+def read_poi_json(spark: SparkSession, path: str, country_code: str | None = None, multi_line: bool = False) -> DataFrame:
+    """Scan station records landed as JSON (JSON Lines by default; ``multi_line`` for files
+    holding one JSON array or pretty-printed objects, which cannot be split) with the declared
+    nested schema, optionally keeping one country by its ISO code (case-insensitive)."""
+    df = spark.read.schema(POI_LANDINGS_DDL).option("multiLine", multi_line).option("mode", "FAILFAST").json(path)
+    if country_code:
+        df = df.where(F.upper(F.col("AddressInfo.Country.ISOCode")) == F.lit(country_code.upper()))
+    return df
+
+
 def read_gazetteer(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(GAZETTEER_DDL).parquet(path)
 
