@@ -6,12 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def round_half_up(value: Column, scale: int) -> Column:
-    """Round half away from zero on the exact decimal value of ``value`` (which must already be
-    an exact decimal or integer), returned as double."""
-    return F.round(value, scale).cast("double")
-
-
 def ratio_half_up(numerator: Column, denominator: Column, scale: int) -> Column:
     """numerator / denominator rounded half away from zero to ``scale`` decimals, computed in
     integer arithmetic so that no intermediate rounding occurs. Both arguments are integral
@@ -25,8 +19,3 @@ def ratio_half_up(numerator: Column, denominator: Column, scale: int) -> Column:
     q = ((x - F.pmod(x, y)) / y).cast("long")
     signed = F.signum(num).cast("long") * F.signum(den).cast("long") * q
     return F.when(den != 0, (signed.cast("decimal(38,0)") / F.lit(factor)).cast("double"))
-
-
-def safe_divide(numerator: Column, denominator: Column) -> Column:
-    """numerator / denominator as double, NULL when the denominator is 0 or NULL."""
-    return F.try_divide(numerator.cast("double"), denominator.cast("double"))

@@ -44,8 +44,9 @@ def validation_report(latest: DataFrame, clean: DataFrame, conns: DataFrame) ->
 SCORE_WEIGHTS = {"coordinates": 0.2, "prices": 0.3, "operators": 0.2, "connections": 0.3}
 
 
-def data_quality_score(report: DataFrame) -> DataFrame:
-    """Weighted score out of 100; NULL when there are no cleaned stations or no connectors."""
+def quality_score() -> F.Column:
+    """Weighted score out of 100 over the columns of a validation report; NULL when there are
+    no cleaned stations or no connectors."""
     stations = F.col("geo_cleaned_count").cast("double")
     conns = F.col("connections_count").cast("double")
     score = F.lit(100.0) * (
@@ -54,4 +55,9 @@ def data_quality_score(report: DataFrame) -> DataFrame:
         + F.lit(SCORE_WEIGHTS["operators"]) * (F.lit(1.0) - F.col("unknown_operators") / stations)
         + F.lit(SCORE_WEIGHTS["connections"]) * F.col("operational_connections") / conns
     )
-    return report.select(F.when((stations > 0) & (conns > 0), score).alias("quality_score"))
+    return F.when((stations > 0) & (conns > 0), score)
+
+
+def data_quality_score(report: DataFrame) -> DataFrame:
+    """One row with the weighted quality score of a validation report."""
+    return report.select(quality_score().alias("quality_score"))

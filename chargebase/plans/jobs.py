@@ -120,7 +120,7 @@ def run_cleaning(spark: SparkSession, source_dir: str, out: str | None = None) -
     clean = spark.read.parquet(paths["stations"])
     conns = spark.read.parquet(paths["connections"])
     report = quality.validation_report(layers.latest, clean, conns)
-    tables.write_parquet(report.select("*", quality.data_quality_score(report)["quality_score"]), paths["validation"])
+    tables.write_parquet(report.withColumn("quality_score", quality.quality_score()), paths["validation"])
     tables.write_csv(clean, paths["stations_csv"])
     tables.write_csv(conns, paths["connections_csv"])
     return paths

@@ -5,8 +5,6 @@ zone fail the read instead of silently changing downstream results."""
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
-
 CONNECTION_STRUCT_DDL = (
     "STRUCT<ID: BIGINT, ConnectionTypeID: INT, "
     "ConnectionType: STRUCT<ID: INT, Title: STRING, FormalName: STRING, IsDiscontinued: BOOLEAN, IsObsolete: BOOLEAN>, "
@@ -51,11 +49,6 @@ STATION_EXPORT_TEXT_COLUMNS = [
 STATION_CSV_ROWS_DDL = ", ".join(f"`{c}` STRING" for c in STATION_EXPORT_TEXT_COLUMNS) + ", source_file STRING, line_no BIGINT"
 
 
-def ddl_schema(ddl: str) -> StructType:
-    """Parse a DDL column list into a StructType (needs an active session)."""
-    return StructType.fromDDL(ddl)
-
-
 # Flat raw layer: one row per landed record, fields taken by path and renamed.
 RAW_COLUMNS = [
     "station_id", "uuid", "fetch_id", "landed_at", "latitude", "longitude", "city", "state",

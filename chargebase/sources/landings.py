@@ -166,11 +166,6 @@ def attach_connections(stations: DataFrame, raw: DataFrame) -> DataFrame:
     fetch_id). ``stations`` must carry the version's ``fetch_id``. Copies of one landing are
     identical, so one copy per key is kept; the connector lists never pass through the
     per-station version fold."""
-    lists = raw.select("station_id", "fetch_id", "connections").dropDuplicates(["station_id", "fetch_id"])
     keys = stations.select("station_id", "fetch_id")
-    return lists.join(keys, ["station_id", "fetch_id"], "left_semi").select("station_id", "connections")
-
-
-def raw_columns(df: DataFrame) -> DataFrame:
-    """The flat raw columns in their documented order (without the nested connector list)."""
-    return df.select(*RAW_COLUMNS)
+    lists = raw.select("station_id", "fetch_id", "connections").join(keys, ["station_id", "fetch_id"], "left_semi")
+    return lists.dropDuplicates(["station_id", "fetch_id"]).select("station_id", "connections")
