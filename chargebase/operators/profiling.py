@@ -58,33 +58,41 @@ def distinct_profile(df: DataFrame, dims: dict[str, str]) -> DataFrame:
     ])
 
 
+def _measures_long(df: DataFrame, measures: dict[str, str]) -> DataFrame:
+    """(measure, v) rows for the given measure name -> column, written to the checkpoint folder
+    once so that the statistics below read the computed values instead of re-running the plan."""
+    long = df.select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("measure"), F.col(column).cast("double").alias("v")) for name, column in measures.items()
+    ])))
+    return long.checkpoint(eager=True)
+
+
+def _by_measure(long: DataFrame, measures: list[str], quantiles: list[float]) -> DataFrame:
+    """Count, mean, sample std, min and max per measure (every measure present, n = 0 when it
+    has no values) joined with its exact quantiles ``q_<i>``."""
+    names = long.sparkSession.createDataFrame([(m,) for m in measures], "measure string")
+    stats = long.groupBy("measure").agg(
+        F.count("v").alias("n"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"),
+        F.min("v").alias("min"), F.max("v").alias("max"),
+    )
+    qs = exact_quantiles(long, ["measure"], "v", quantiles).drop("n")
+    return names.join(stats, "measure", "left").join(qs, "measure", "left").withColumn("n", F.coalesce(F.col("n"), F.lit(0)))
+
+
 def price_statistics(clean: DataFrame) -> DataFrame:
     """Count, min, max, mean and exact median of each price kind (no median for the minute
     price). Medians come from the balanced exact-quantile operator."""
-    aggs = []
-    for kind, column, _with_median in PRICE_KINDS:
-        aggs += [
-            F.count(column).alias(f"{kind}_n"),
-            F.min(column).alias(f"{kind}_min"),
-            F.max(column).alias(f"{kind}_max"),
-            F.avg(column).alias(f"{kind}_mean"),
-        ]
-    row = clean.agg(*aggs)
-    medians = {
-        kind: exact_quantiles(clean, [], column, [0.5]).select("q_0").scalar() if with_median else F.lit(None).cast("double")
-        for kind, column, with_median in PRICE_KINDS
-    }
-    return _unpivot_row(row, [
-        F.struct(
-            F.lit(kind).alias("price_kind"),
-            F.col(f"{kind}_n").alias("n"),
-            F.col(f"{kind}_min").cast("double").alias("min_price"),
-            F.col(f"{kind}_max").cast("double").alias("max_price"),
-            F.col(f"{kind}_mean").cast("double").alias("mean_price"),
-            medians[kind].cast("double").alias("median_price"),
-        )
-        for kind, _c, _m in PRICE_KINDS
-    ])
+    long = _measures_long(clean, {kind: column for kind, column, _m in PRICE_KINDS})
+    stats = _by_measure(long, [kind for kind, _c, _m in PRICE_KINDS], [0.5])
+    with_median = [kind for kind, _c, m in PRICE_KINDS if m]
+    return stats.select(
+        F.col("measure").alias("price_kind"),
+        F.col("n").cast("long").alias("n"),
+        F.col("min").alias("min_price"),
+        F.col("max").alias("max_price"),
+        F.col("mean").alias("mean_price"),
+        F.when(F.col("measure").isin(*with_median), F.col("q_0")).alias("median_price"),
+    )
 
 
 def pricing_summary(clean: DataFrame) -> DataFrame:
@@ -103,24 +111,12 @@ def pricing_summary(clean: DataFrame) -> DataFrame:
 def describe_numeric(df: DataFrame, columns=("power_kw", "quantity")) -> DataFrame:
     """count, mean, sample std, min, interpolated quartiles and max per measure. Quartiles come
     from the balanced exact-quantile operator."""
-    aggs = []
-    for i, c in enumerate(columns):
-        x = F.col(c).cast("double")
-        aggs += [F.count(x).alias(f"_n{i}"), F.avg(x).alias(f"_a{i}"), F.stddev_samp(x).alias(f"_s{i}"),
-                 F.min(x).alias(f"_lo{i}"), F.max(x).alias(f"_hi{i}")]
-    row = df.agg(*aggs)
-    quartiles = [exact_quantiles(df, [], c, [0.25, 0.5, 0.75]) for c in columns]
-    return _unpivot_row(row, [
-        F.struct(
-            F.lit(c).alias("measure"), F.col(f"_n{i}").alias("count"), F.col(f"_a{i}").alias("mean"),
-            F.col(f"_s{i}").alias("std"), F.col(f"_lo{i}").alias("min"),
-            quartiles[i].select("q_0").scalar().alias("p25"),
-            quartiles[i].select("q_1").scalar().alias("p50"),
-            quartiles[i].select("q_2").scalar().alias("p75"),
-            F.col(f"_hi{i}").alias("max"),
-        )
-        for i, c in enumerate(columns)
-    ])
+    long = _measures_long(df, {c: c for c in columns})
+    stats = _by_measure(long, list(columns), [0.25, 0.5, 0.75])
+    return stats.select(
+        "measure", F.col("n").cast("long").alias("count"), "mean", "std", "min",
+        F.col("q_0").alias("p25"), F.col("q_1").alias("p50"), F.col("q_2").alias("p75"), "max",
+    )
 
 
 def priced_sample(clean: DataFrame, n: int = 10) -> DataFrame:
