@@ -129,11 +129,13 @@ def priced_sample(clean: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
-def approx_distinct_profile(landings: DataFrame, dims: dict[str, Column], rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct estimates, one pass with mergeable sketches (relative error rsd)."""
-    row = landings.agg(*[F.approx_count_distinct(c, rsd).alias(f"_d{i}") for i, c in enumerate(dims.values())])
+def approx_distinct_profile(landings: DataFrame, dims: dict[str, Column], lg_config_k: int = 14) -> DataFrame:
+    """HyperLogLog distinct estimates in one pass (Apache DataSketches sketches, 2^lg_config_k
+    buckets: about 0.8% relative standard error at the default). Sketches are compact binary
+    buffers merged across tasks, and could be stored to profile new landings incrementally."""
+    row = landings.agg(*[F.hll_sketch_agg(c, lg_config_k).alias(f"_s{i}") for i, c in enumerate(dims.values())])
     return _unpivot_row(row, [
-        F.struct(F.lit(name).alias("dimension"), F.col(f"_d{i}").cast("double").alias("approx_distinct"))
+        F.struct(F.lit(name).alias("dimension"), F.hll_sketch_estimate(F.col(f"_s{i}")).cast("double").alias("approx_distinct"))
         for i, name in enumerate(dims)
     ])
 
