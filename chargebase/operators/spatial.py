@@ -34,29 +34,24 @@ def nearest_stations(stations: DataFrame, points=DEFAULT_QUERY_POINTS, k: int =
     By default ranked and reported by great-circle distance (2 dp, half up). ``compat=True``
     ranks by planar degree distance and reports Web-Mercator km.
 
-    Each point is a partial top-k over the stations (one pass, k rows kept per task)."""
+    One pass over the stations: each station is paired with the few fixed points, and a
+    per-point top-k keeps k rows per point in every task before the shuffle."""
     base = reportable_stations(stations)
-    parts = []
-    for lon, lat in points:
-        qlat, qlon = F.lit(float(lat)), F.lit(float(lon))
-        if compat:
-            rank_by = degree_distance(qlat, qlon, F.col("latitude"), F.col("longitude"))
-            report = mercator_distance_km(qlat, qlon, F.col("latitude"), F.col("longitude"))
-        else:
-            rank_by = haversine_km(qlat, qlon, F.col("latitude"), F.col("longitude"))
-            report = rank_by
-        top = base.select("*", rank_by.alias("_rank_by"), report.alias("_report")).orderBy("_rank_by", "station_id").limit(k)
-        parts.append(top.select(
-            F.lit(float(lon)).alias("query_lon"),
-            F.lit(float(lat)).alias("query_lat"),
-            F.row_number().over(Window.orderBy("_rank_by", "station_id")).cast("int").alias("rank"),
-            "station_id", "city", "operator", "num_charging_points", "usage_cost",
-            F.round(F.col("_report"), 2).alias("distance_km"),
-        ))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    fixed = F.array(*[F.struct(F.lit(float(lon)).alias("query_lon"), F.lit(float(lat)).alias("query_lat")) for lon, lat in points])
+    paired = base.select("*", F.inline(fixed))
+    qlat, qlon, lat, lon = F.col("query_lat"), F.col("query_lon"), F.col("latitude"), F.col("longitude")
+    if compat:
+        rank_by, report = degree_distance(qlat, qlon, lat, lon), mercator_distance_km(qlat, qlon, lat, lon)
+    else:
+        rank_by = haversine_km(qlat, qlon, lat, lon)
+        report = rank_by
+    w = Window.partitionBy("query_lon", "query_lat").orderBy("_rank_by", "station_id")
+    ranked = paired.select("*", rank_by.alias("_rank_by"), report.alias("_report")).withColumn("rank", F.row_number().over(w))
+    return ranked.where(F.col("rank") <= k).select(
+        "query_lon", "query_lat", F.col("rank").cast("int").alias("rank"),
+        "station_id", "city", "operator", "num_charging_points", "usage_cost",
+        F.round(F.col("_report"), 2).alias("distance_km"),
+    )
 
 
 def k_nearest(points: DataFrame, stations: DataFrame, k: int, start_radius_km: float = 5.0, growth: float = 4.0) -> DataFrame:
@@ -69,9 +64,10 @@ def k_nearest(points: DataFrame, stations: DataFrame, k: int, start_radius_km: f
     station outside can be nearer); the rest go to the next, larger radius. The last radius
     spans the globe, so every point ends with min(k, stations) rows. Unsettled points are
     written to the checkpoint folder between rounds to keep the plan short."""
+    # every round reads the stations again, so their coordinates are materialised once
     located = stations.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
         F.col("station_id"), F.col("latitude").alias("s_lat"), F.col("longitude").alias("s_lon")
-    )
+    ).checkpoint(eager=True)
     remaining = points.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
         "point_id", F.col("latitude").alias("q_lat"), F.col("longitude").alias("q_lon")
     )
