@@ -54,7 +54,7 @@ def nearest_stations(stations: DataFrame, points=DEFAULT_QUERY_POINTS, k: int =
     )
 
 
-def k_nearest(points: DataFrame, stations: DataFrame, k: int, start_radius_km: float = 5.0, growth: float = 4.0) -> DataFrame:
+def k_nearest(points: DataFrame, stations: DataFrame, k: int, start_radius_km: float = 5.0, growth: float = 8.0) -> DataFrame:
     """Exact k nearest stations (haversine, ties to the smaller station_id) for every point.
 
     ``points`` has (point_id, latitude, longitude); ``stations`` has (station_id, latitude,
