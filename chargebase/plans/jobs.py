@@ -46,10 +46,12 @@ def ingest_poi_landings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def latest_station_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current version of each station chosen from all its landings (latest status update, then landing time, then fetch)."""
     return StationLayers(spark, source_dir).latest.select(*RAW_COLUMNS)
 
 
 def select_core_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expected source fields, their clean names, and whether and with which type the landed schema has them."""
     layers = StationLayers(spark, source_dir)
     return src.core_field_report(spark, spark.read.parquet(layers.path("poi_landings")).schema)
 
@@ -57,15 +59,18 @@ def select_core_columns(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---- cleaning ------------------------------------------------------------------------------
 
 def standardize_county(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Canonical county of each station's raw state text through the fixed dictionary."""
     latest = StationLayers(spark, source_dir).latest
     return latest.select("station_id", "state", county_of(F.col("state")).alias("county"))
 
 
 def geocode_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many current stations still lack a county, city or postal code after the dictionary."""
     return cleaning.geocode_backlog(StationLayers(spark, source_dir).latest)
 
 
 def reverse_geocode_fill(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Nearest gazetteer place (10 km) for stations with a gap, and the filled county, city and postal code."""
     layers = StationLayers(spark, source_dir)
     return cleaning.reverse_geocode_fill(layers.latest, layers.gazetteer)
 
@@ -76,10 +81,12 @@ def _parse_tariff(spark, source_dir, compat):
 
 
 def parse_tariff(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tariff flags, prices, fee marker and note parsed from each station's free-text tariff."""
     return _parse_tariff(spark, source_dir, compat=False)
 
 
 def parse_tariff_compat(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tariff parse in compatibility mode (a zero ending any price counts as free)."""
     return _parse_tariff(spark, source_dir, compat=True)
 
 
@@ -94,18 +101,22 @@ def _normalize_operator(spark, source_dir, compat):
 
 
 def normalize_operator(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Normalised operator name and Tesla network type from each station's raw operator title."""
     return _normalize_operator(spark, source_dir, compat=False)
 
 
 def normalize_operator_compat(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Operator normalisation in compatibility mode (dots removed first, no Tesla type)."""
     return _normalize_operator(spark, source_dir, compat=True)
 
 
 def clean_stations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cleaned stations layer: one row per station with a resolved county."""
     return StationLayers(spark, source_dir).clean
 
 
 def clean_stations_compat(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cleaned stations layer with the compatibility-mode tariff and operator rules."""
     return StationLayers(spark, source_dir).cleaned(compat=True)
 
 
@@ -127,22 +138,27 @@ def run_cleaning(spark: SparkSession, source_dir: str, out: str | None = None) -
 
 
 def explode_connections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per connector of each cleaned station's current version."""
     return StationLayers(spark, source_dir).connections
 
 
 def county_resolution_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stations per resulting county and how the county was resolved (dictionary, gazetteer, unresolved)."""
     return cleaning.county_resolution_summary(StationLayers(spark, source_dir).resolved)
 
 
 def tariff_text_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each distinct tariff text with its station count and parse, for reviewing the parser."""
     return cleaning.tariff_text_catalog(StationLayers(spark, source_dir).latest)
 
 
 def operator_alias_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each raw operator title with its normalised name, Tesla type and station count."""
     return cleaning.operator_alias_catalog(StationLayers(spark, source_dir).latest)
 
 
 def station_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pricing model, location type, payment method, accessibility, opening hours, pricing flags and status label per cleaned station."""
     return dashboards.station_attributes(StationLayers(spark, source_dir).clean)
 
 
@@ -204,6 +220,7 @@ def upsert_stations(spark: SparkSession, source_dir: str, cutoff: str = DEFAULT_
 
 
 def verify_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Post-load check of a freshly loaded stations table: rows, rows without coordinates, duplicate keys."""
     return loading.verify_load(load_cleaned_stations(spark, source_dir))
 
 
@@ -214,46 +231,57 @@ def _stations(spark, source_dir):
 
 
 def status_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stations per operational status in the stations table."""
     return reports.status_counts(_stations(spark, source_dir))
 
 
 def top_cities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five cities with the most stations."""
     return reports.top_cities(_stations(spark, source_dir))
 
 
 def operator_market_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Station count and percent share of all stations per operator."""
     return reports.operator_market_share(_stations(spark, source_dir))
 
 
 def avg_ac_price_by_operator(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean AC price per kWh per operator over paid stations that state one."""
     return reports.avg_ac_price_by_operator(_stations(spark, source_dir))
 
 
 def stations_added_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stations added per calendar month of creation."""
     return reports.stations_added_monthly(_stations(spark, source_dir))
 
 
 def charging_points_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number of stations per charging-point count."""
     return reports.charging_points_distribution(_stations(spark, source_dir))
 
 
 def county_share_per_mille(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stations per county and their share of all stations per thousand."""
     return reports.county_share_per_mille(_stations(spark, source_dir))
 
 
 def pricing_model_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Operational stations by pricing model and location type with counts, averages and market share."""
     return reports.pricing_model_analysis(_stations(spark, source_dir))
 
 
 def operator_pricing_strategy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pricing mix, average price and price spread of operators with at least five operational stations."""
     return reports.operator_pricing_strategy(_stations(spark, source_dir))
 
 
 def city_price_competition(spark: SparkSession, source_dir: str) -> DataFrame:
+    """AC price spread and competition level in cities with at least three priced operational stations."""
     return reports.city_price_competition(_stations(spark, source_dir))
 
 
 def data_issue_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stations with a data problem, labelled by the first rule that applies."""
     return reports.data_issue_audit(_stations(spark, source_dir))
 
 
@@ -264,26 +292,32 @@ def _conns(spark, source_dir):
 
 
 def connection_overview(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One-row overview of connectors: counts, power range, operational and fast-charge shares, quantities."""
     return conn_ops.connection_overview(_conns(spark, source_dir))
 
 
 def connection_type_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Connector statistics per connector type and charging level."""
     return conn_ops.connection_type_summary(_conns(spark, source_dir))
 
 
 def station_connection_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per station: connectors, total quantity, maximum power, connector types in list order, all operational."""
     return conn_ops.station_connection_summary(_conns(spark, source_dir))
 
 
 def power_band_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Connector statistics per power band from slow to ultra-rapid, empty bands included."""
     return conn_ops.power_band_summary(_conns(spark, source_dir))
 
 
 def top_connection_types(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten most common connector types with their share of all connectors."""
     return conn_ops.top_connection_types(_conns(spark, source_dir))
 
 
 def describe_numeric(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count, mean, standard deviation, min, quartiles and max of connector power and quantity."""
     return profiling.describe_numeric(_conns(spark, source_dir))
 
 
@@ -294,81 +328,100 @@ def _clean(spark, source_dir):
 
 
 def capacity_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Charging points and stations added per creation year."""
     return dashboards.capacity_by_year(_clean(spark, source_dir))
 
 
 def capacity_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Least-squares trend line through the yearly points and stations added."""
     return dashboards.capacity_trend(dashboards.capacity_by_year(_clean(spark, source_dir)))
 
 
 def status_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stations per labelled operational status."""
     return dashboards.status_distribution(_clean(spark, source_dir))
 
 
 def operator_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stations and mean charging points per status and operator."""
     return dashboards.operator_scorecard(_clean(spark, source_dir))
 
 
 def growth_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stations per creation month, with one row for stations without a creation date."""
     return dashboards.growth_timeline(_clean(spark, source_dir))
 
 
 def cumulative_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Running total of stations by creation month."""
     return dashboards.cumulative_growth(dashboards.growth_timeline(_clean(spark, source_dir)))
 
 
 def postal_code_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stations, mean position and county per postal code and city, for coverage maps."""
     return dashboards.postal_code_coverage(_clean(spark, source_dir))
 
 
 def kpi_total_stations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Headline number of cleaned stations."""
     return dashboards.kpi_total_stations(_clean(spark, source_dir))
 
 
 def kpi_avg_accessibility(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Headline mean accessibility score."""
     return dashboards.kpi_avg_accessibility(_clean(spark, source_dir))
 
 
 def membership_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fraction of cleaned stations that require a membership."""
     return dashboards.membership_share(_clean(spark, source_dir))
 
 
 def payment_method_by_operator(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stations per operator and payment method, operators ranked by their total."""
     return dashboards.payment_method_by_operator(_clean(spark, source_dir))
 
 
 def availability_centroids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean position of stations per opening-hours class."""
     return dashboards.availability_centroids(_clean(spark, source_dir))
 
 
 def ac_price_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    """AC price histogram in bins of 28.3 HUF, empty inner bins included."""
     return dashboards.ac_price_histogram(_clean(spark, source_dir))
 
 
 def cross_filtered_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly growth of the stations in the selected (status, operator) marks."""
     return dashboards.cross_filtered_growth(_clean(spark, source_dir))
 
 
 def county_filtered_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The headline KPIs computed for each county taken alone."""
     return dashboards.county_filtered_kpis(_clean(spark, source_dir))
 
 
 # ---- quality and profiling -----------------------------------------------------------------
 
 def validation_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts comparing the raw, cleaned and connector layers."""
     layers = StationLayers(spark, source_dir)
     return quality.validation_report(layers.latest, layers.clean, layers.connections)
 
 
 def data_quality_score(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weighted data-quality score out of 100."""
     return quality.data_quality_score(validation_report(spark, source_dir))
 
 
 def null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows and missing values per column of the current raw records."""
     return profiling.null_profile(StationLayers(spark, source_dir).latest.select(*RAW_COLUMNS))
 
 
 def value_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Frequency and share of each value of the profiled categorical fields."""
     layers = StationLayers(spark, source_dir)
     parts = [
         profiling.value_counts(layers.latest, "state"),
@@ -382,6 +435,7 @@ def value_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def distinct_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number of distinct values, and whether NULL occurs, for key fields before and after cleaning."""
     layers = StationLayers(spark, source_dir)
     raw = profiling.distinct_profile(layers.latest, {"raw_state": "state", "raw_city": "city", "raw_operator": "operator"})
     clean = profiling.distinct_profile(
@@ -392,18 +446,22 @@ def distinct_values(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def price_statistics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count, min, max, mean and exact median of each parsed price kind."""
     return profiling.price_statistics(_clean(spark, source_dir))
 
 
 def pricing_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One-row summary of tariff parsing outcomes and AC/DC price counts and means."""
     return profiling.pricing_summary(_clean(spark, source_dir))
 
 
 def priced_sample(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first ten stations by id whose tariff is not free, restricted or unspecified."""
     return profiling.priced_sample(_clean(spark, source_dir))
 
 
 def approx_distinct_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct counts of high-cardinality fields over the whole landing history."""
     landings = StationLayers(spark, source_dir).landings
     dims = {
         "ID": F.col("ID"),
@@ -417,50 +475,60 @@ def approx_distinct_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_price_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate AC price quantiles with a bounded rank error."""
     return profiling.approx_quantiles(_clean(spark, source_dir), "ac_price_huf_kwh")
 
 
 # ---- landing audits and history ------------------------------------------------------------
 
 def landing_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each fetch's landed records against the fetch manifest, with a state."""
     layers = StationLayers(spark, source_dir)
     return audits.landing_completeness(layers.landings, layers.fetch_runs)
 
 
 def landing_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How late records land after their fetch completed, per fetch."""
     layers = StationLayers(spark, source_dir)
     return audits.landing_lateness(layers.landings, layers.fetch_runs)
 
 
 def station_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fields that changed between consecutive landed versions of each station."""
     return history.station_change_log(StationLayers(spark, source_dir).versions)
 
 
 def station_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Validity intervals of each station's distinct consecutive states."""
     return history.station_history_scd2(StationLayers(spark, source_dir).versions)
 
 
 # ---- spatial -------------------------------------------------------------------------------
 
 def nearest_stations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten nearest operational stations with a stated tariff to each of two fixed points."""
     return spatial.nearest_stations(_stations(spark, source_dir))
 
 
 def nearest_stations_compat(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Nearest-station report ranked by planar degrees and reported in Web-Mercator km."""
     return spatial.nearest_stations(_stations(spark, source_dir), compat=True)
 
 
 def nearest_stations_batch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten nearest operational stations with a stated tariff to every gazetteer place."""
     layers = StationLayers(spark, source_dir)
     return spatial.nearest_stations_batch(layers.stations, layers.gazetteer)
 
 
 def uncovered_places(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gazetteer places farther than 50 km from any operational station."""
     layers = StationLayers(spark, source_dir)
     return spatial.uncovered_places(layers.stations, layers.gazetteer)
 
 
 def city_coverage_hull(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Convex hull of each city's operational stations."""
     return spatial.city_coverage_hull(_stations(spark, source_dir))
 
 
@@ -489,6 +557,8 @@ def stream_upsert_stations(spark: SparkSession, source_dir: str, load_time=None,
 
 
 def stream_new_stations_monthly(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Runs the first-seen stream over everything landed so far and returns stations first seen
+    per UTC month."""
     from chargebase.streaming import monthly
 
     out = run_folder(spark, "first_seen_stream")
