@@ -166,15 +166,18 @@ def availability_centroids(clean: DataFrame) -> DataFrame:
 
 def ac_price_histogram(clean: DataFrame, width: Decimal = AC_PRICE_BIN_WIDTH) -> DataFrame:
     """AC price counts in fixed bins of ``width`` anchored at 0, computed in decimals, with the
-    empty bins between the lowest and highest occupied bin included."""
+    empty bins between the lowest and highest occupied bin included. The bin range is generated
+    as a distributed range, so an outlying price cannot make one task emit every bin."""
+    spark = clean.sparkSession
     w = F.lit(width).cast("decimal(10,1)")
     binned = clean.where(F.col("ac_price_huf_kwh").isNotNull()).select(
         F.floor(F.col("ac_price_huf_kwh").cast("decimal(20,2)") / w).cast("long").alias("bin")
     )
     counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("stations"))
-    bins = counts.agg(F.min("bin").alias("lo"), F.max("bin").alias("hi")).where(F.col("lo").isNotNull()).select(
-        F.explode(F.sequence("lo", "hi")).alias("bin")
-    )
+    lo, hi = counts.agg(F.min("bin"), F.max("bin")).first()
+    if lo is None:
+        return spark.createDataFrame([], "bin_start decimal(10,1), stations bigint")
+    bins = spark.range(lo, hi + 1).withColumnRenamed("id", "bin")
     return bins.join(counts, "bin", "left").select(
         (F.col("bin").cast("decimal(20,0)") * w).cast("decimal(10,1)").alias("bin_start"),
         F.coalesce(F.col("stations"), F.lit(0)).cast("long").alias("stations"),
