@@ -73,14 +73,56 @@ def unfold_station_rows(folded: DataFrame) -> DataFrame:
     return folded.select("station_id", *[cols[c].alias(c) for c in STATIONS_COLUMNS if c != "station_id"])
 
 
-def read_stations_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current stations table: change rows of all batches merged per station."""
-    changes = spark.read.parquet(f"{table_dir}/changes")
-    merged = changes.groupBy("station_id").agg(
+def _fold_changes(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("station_id").agg(
         F.min_by(F.col("_first"), F.col("_first_key")).alias("_first"),
         F.max_by(F.col("_last"), F.col("_last_key")).alias("_last"),
+        F.min("_first_key").alias("_first_key"),
+        F.max("_last_key").alias("_last_key"),
     )
-    return unfold_station_rows(merged).select(*STATIONS_COLUMNS)
+
+
+def _latest_snapshot(spark: SparkSession, table_dir: str):
+    """(path, last batch id) of the newest snapshot, or (None, -1)."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(f"{table_dir}/snapshots")
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None, -1
+    done = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            done.append(int(name.split("=", 1)[1]))
+    if not done:
+        return None, -1
+    return f"{table_dir}/snapshots/upto={max(done)}", max(done)
+
+
+def _current_fold(spark: SparkSession, table_dir: str) -> tuple[DataFrame, int]:
+    snapshot, upto = _latest_snapshot(spark, table_dir)
+    changes = spark.read.parquet(f"{table_dir}/changes")
+    newer = changes.where(F.col("batch") > upto).drop("batch")
+    parts = newer if snapshot is None else spark.read.parquet(snapshot).unionByName(newer)
+    last = changes.agg(F.max("batch")).first()[0]
+    return _fold_changes(parts), (last if last is not None else -1)
+
+
+def read_stations_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The current stations table: the newest snapshot folded with the change rows of later
+    batches (only those batch folders are read)."""
+    folded, _ = _current_fold(spark, table_dir)
+    return unfold_station_rows(folded).select(*STATIONS_COLUMNS)
+
+
+def compact_stations_table(spark: SparkSession, table_dir: str) -> str:
+    """Writes the current fold as a snapshot tagged with the last batch id it includes and returns
+    its path. Older snapshots and change folders stay in place (nothing is deleted); readers
+    switch to the new snapshot once it is complete."""
+    folded, last = _current_fold(spark, table_dir)
+    path = f"{table_dir}/snapshots/upto={last}"
+    folded.write.mode("overwrite").parquet(path)
+    return path
 
 
 def process_batch(batch: DataFrame, gazetteer: DataFrame, table_dir: str, batch_id: int, load_time=None) -> None:

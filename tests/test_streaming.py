@@ -41,12 +41,16 @@ def test_station_stream_restart_and_batch_sizes(spark, small_dir, tmp_path):
     for p in parts[:2]:
         _copy_into(spark, p, landing)
     station_stream.start_station_stream(spark, landing, gaz, table, ckpt, load_time=LOAD_TIME, max_files_per_trigger=1).awaitTermination()
+    station_stream.compact_stations_table(spark, table)
     for p in parts[2:]:
         _copy_into(spark, p, landing)
     # restart from the same checkpoint with the remaining files
     station_stream.start_station_stream(spark, landing, gaz, table, ckpt, load_time=LOAD_TIME, max_files_per_trigger=2).awaitTermination()
     got = station_stream.read_stations_table(spark, table)
     want = _batch_expectation(spark, small_dir)
+    station_stream.compact_stations_table(spark, table)
+    compacted = station_stream.read_stations_table(spark, table)
+    assert sorted(map(tuple, compacted.collect())) == sorted(map(tuple, got.collect()))
     assert got.count() == want.count() == got.select("station_id").distinct().count()
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     assert spark.read.parquet(f"{table}/quarantine").count() > 0
