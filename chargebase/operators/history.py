@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from chargebase.schemas import TRACKED_FIELDS
+from chargebase.session import checkpoint
 
 ORDER = ("landed_at", "fetch_id")
 
@@ -24,7 +25,7 @@ def _slices(versions: DataFrame, fields) -> DataFrame:
     n = int(versions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cols = ["station_id", *ORDER, *fields]
     sliced = versions.select(*cols).repartitionByRange(n, "station_id", *ORDER).withColumn("_slice", F.spark_partition_id())
-    return sliced.checkpoint(eager=True)
+    return checkpoint(sliced)
 
 
 def with_previous(versions: DataFrame, fields=TRACKED_FIELDS) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from chargebase.operators.statistics import exact_quantiles
+from chargebase.session import checkpoint
 
 PRICE_KINDS = [("ac", "ac_price_huf_kwh", True), ("dc", "dc_price_huf_kwh", True), ("minute", "time_based_price_huf_min", False)]
 APPROX_QUANTILES = (0.05, 0.25, 0.5, 0.75, 0.95)
@@ -64,7 +65,7 @@ def _measures_long(df: DataFrame, measures: dict[str, str]) -> DataFrame:
     long = df.select(F.inline(F.array(*[
         F.struct(F.lit(name).alias("measure"), F.col(column).cast("double").alias("v")) for name, column in measures.items()
     ])))
-    return long.checkpoint(eager=True)
+    return checkpoint(long)
 
 
 def _by_measure(long: DataFrame, measures: list[str], quantiles: list[float]) -> DataFrame:

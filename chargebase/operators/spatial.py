@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 from chargebase.functions.geo import EARTH_RADIUS_KM, degree_distance, haversine_km, mercator_distance_km
 from chargebase.operators.geocode import cell_size_for, places_by_cell, point_cell
 from chargebase.operators.sizing import broadcast_if_bounded
+from chargebase.session import checkpoint
 
 # Query points (lon, lat) of the nearest-station report: central Budapest and central Szeged.
 DEFAULT_QUERY_POINTS = ((19.0402, 47.4979), (20.3188, 46.4303))
@@ -65,9 +66,9 @@ def k_nearest(points: DataFrame, stations: DataFrame, k: int, start_radius_km: f
     spans the globe, so every point ends with min(k, stations) rows. Unsettled points are
     written to the checkpoint folder between rounds to keep the plan short."""
     # every round reads the stations again, so their coordinates are materialised once
-    located = stations.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
+    located = checkpoint(stations.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
         F.col("station_id"), F.col("latitude").alias("s_lat"), F.col("longitude").alias("s_lon")
-    ).checkpoint(eager=True)
+    ))
     remaining = points.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
         "point_id", F.col("latitude").alias("q_lat"), F.col("longitude").alias("q_lon")
     )
@@ -85,13 +86,13 @@ def k_nearest(points: DataFrame, stations: DataFrame, k: int, start_radius_km: f
             "point_id", "station_id", haversine_km(F.col("q_lat"), F.col("q_lon"), F.col("s_lat"), F.col("s_lon")).alias("distance_km")
         ).where(F.col("distance_km") <= F.lit(radius))
         w = Window.partitionBy("point_id").orderBy("distance_km", "station_id")
-        top = pairs.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k).checkpoint()
+        top = checkpoint(pairs.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k))
         if final:
             results.append(top)
             break
         settled = top.where(F.col("rank") == k).select("point_id")
         results.append(top.join(settled, "point_id", "left_semi"))
-        remaining = remaining.join(settled, "point_id", "left_anti").checkpoint()
+        remaining = checkpoint(remaining.join(settled, "point_id", "left_anti"))
         if remaining.isEmpty():
             break
         radius *= growth

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from chargebase.session import checkpoint
+
 
 def exact_quantiles(df: DataFrame, keys: list[str], value: str, quantiles: list[float]) -> DataFrame:
     """Per group of ``keys``: ``n`` (non-NULL values) and ``q_<i>`` for each quantile, the value
@@ -22,7 +24,7 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, quantiles: list[
     gcols = keys if keys else ["_g"]
     vals = df.select(*group, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
     n_slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sliced = vals.repartitionByRange(n_slices, *gcols, "_v").withColumn("_slice", F.spark_partition_id()).checkpoint(eager=True)
+    sliced = checkpoint(vals.repartitionByRange(n_slices, *gcols, "_v").withColumn("_slice", F.spark_partition_id()))
 
     counts = sliced.groupBy(*gcols, "_slice").agg(F.count(F.lit(1)).alias("_c"))
     before = Window.partitionBy(*gcols).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)

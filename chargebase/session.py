@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -32,18 +34,35 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint dir).
 
     Jobs write intermediate tables and streaming checkpoints below it, so executors on any
-    machine can read them back. There is deliberately no fallback to a local folder."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    machine can read them back. Only a session whose executors run inside its own process
+    (master ``local`` or ``local[n]``) may leave it unset: it gets a new temporary folder."""
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise ValueError(
-            "spark.checkpoint.dir is not set; point it at a shared folder (for example on the "
-            "cluster's distributed file system) before running jobs that materialise tables"
-        )
+        if not re.fullmatch(r"local(\[[^]]*\])?", context.master):
+            raise ValueError(
+                "spark.checkpoint.dir is not set; point it at a shared folder (for example on the "
+                "cluster's distributed file system) before running jobs that materialise tables"
+            )
+        root = tempfile.mkdtemp(prefix="chargebase-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def checkpoint(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared folder, so lost executors can't lose it."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once as Parquet in a fresh shared folder, and read from there."""
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def run_folder(spark: SparkSession, job: str, base: str | None = None) -> str:
     """A fresh folder for one run of ``job`` under ``base`` or the checkpoint root."""
     root = (base or checkpoint_root(spark)).rstrip("/")
