@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chargebase.session import stored
 
 
-def with_total_before(df: DataFrame, group: str | None, order: list[str], value: str, into: str) -> DataFrame:
+def with_total_before(df: DataFrame, group: str | None, order: list[str | Column], value: str, into: str) -> DataFrame:
     """``df`` with column ``into``: the sum of ``value`` over the rows that come earlier in ``order``,
     within the same ``group`` (null is a group) or, without one, over all rows.
 
