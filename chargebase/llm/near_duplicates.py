@@ -8,7 +8,8 @@ exact overlap of their multisets decides.
 Exact copies are folded first, so a group of any size costs one signature from there on. Inside
 a band's bucket every document is compared with one pivot, which links a large group of near
 copies by as many pairs as it has members. Only buckets that still hold unlinked documents are
-compared further, in blocks that report similar pairs and nothing else."""
+compared further, in blocks: a matrix product counts what each two of them share, and only the
+links that connect something new are reported."""
 
 from __future__ import annotations
 
@@ -27,9 +28,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: A pair at the threshold shares none of the bands with a probability of 5 in 100,000.
 BANDS, ROWS = 25, 5
-#: Pairs whose signatures agree less aren't compared in full; at the threshold, one in ten million is.
-LEAST_AGREEMENT = 0.6
-BLOCK = 1000
+#: Documents of a bucket that are compared at once, and shingles counted at once.
+BLOCK, COLUMNS = 500, 4096
 
 
 def bag_min_hash(row: np.ndarray, element: np.ndarray, weight: np.ndarray, n_rows: int, slots: int) -> np.ndarray:
@@ -76,14 +76,12 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bands = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(part), BANDS))
             for k in range(ROWS):
                 bands = mix(bands ^ slots[:, k::ROWS])
-            sketch = (slots & np.uint64(255)).astype(np.uint8)
             yield pa.record_batch(
                 [
                     part["doc_id"], part["copy_key"],
-                    pa.array([s.tobytes() for s in sketch], pa.binary()),
                     pa.array(list(bands.view(np.int64)), pa.list_(pa.int64())),
                 ],
-                ["doc_id", "copy_key", "sketch", "bands"],
+                ["doc_id", "copy_key", "bands"],
             )
 
 
@@ -132,19 +130,51 @@ def _runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Tab
         yield pa.Table.from_batches(held)
 
 
-def _agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of two blocks of a bucket that aren't linked yet and whose signatures agree."""
+def _overlaps(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """How many shingles each two texts share, repeats counted, and how many each has."""
+    parts, before = [], 0
+    for part in text_slices(pa.record_batch([texts.combine_chunks()], ["text"])):
+        row, element, weight = bags(part["text"], SHINGLE_WORDS)
+        # the second, third, ... occurrence of a shingle counts as an element of its own
+        times = np.arange(weight.sum()) - np.repeat(np.cumsum(weight) - weight, weight)
+        parts.append((np.repeat(row, weight) + before, mix(np.repeat(element, weight) + mix(times.astype(np.uint64)))))
+        before += len(part)
+    row, element = (np.concatenate(x) for x in zip(*parts))
+    _, element, copies = np.unique(element, return_inverse=True, return_counts=True)
+    common = copies[element] > 1
+    column = (np.cumsum(copies > 1) - 1)[element[common]]
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], row[common][order]
+    shared = np.zeros((before, before), np.float32)
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        low, high = np.searchsorted(column, [first, first + COLUMNS])
+        has = np.zeros((before, COLUMNS), np.float32)
+        has[owner[low:high], column[low:high] - first] = 1
+        shared += has @ has.T
+    return shared, np.bincount(row, minlength=before)
+
+
+def _late_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between two blocks of a bucket, as few as connect what isn't connected yet."""
     for group in _runs(batches, ["bucket", "i", "j"]):
-        node, linked, side = (group[c].to_numpy() for c in ("doc_id", "component", "side"))
-        sketch = np.frombuffer(b"".join(group["sketch"].to_pylist()), np.uint8).reshape(len(node), -1)
-        left = np.flatnonzero(side == group["i"][0].as_py())
-        right = np.flatnonzero(side == group["j"][0].as_py())
-        for x in left:
-            others = right[(linked[right] != linked[x]) & ((side[right] != side[x]) | (right > x))]
-            near = others[(sketch[others] == sketch[x]).mean(axis=1) >= LEAST_AGREEMENT]
-            if len(near):
-                ends = np.full(len(near), node[x])
-                yield pa.record_batch([np.maximum(ends, node[near]), np.minimum(ends, node[near])], ["a", "b"])
+        node, component = group["doc_id"].to_numpy(), group["component"].to_numpy()
+        if (component == component[0]).all():
+            continue
+        shared, size = _overlaps(group["text"])
+        similar = shared >= SIMILARITY * (size[:, None] + size - shared) - 1e-6
+        a, b = np.nonzero(np.triu(similar & (component[:, None] != component), 1))
+        root = {c: c for c in component.tolist()}
+        links = []
+        for x, y in zip(a.tolist(), b.tolist()):
+            ends = [component[x], component[y]]
+            for k in (0, 1):
+                while root[ends[k]] != ends[k]:
+                    root[ends[k]] = ends[k] = root[root[ends[k]]]
+            if ends[0] != ends[1]:
+                root[ends[0]] = ends[1]
+                links.append((node[x], node[y]))
+        if links:
+            yield pa.record_batch([pa.array(x, pa.int64()) for x in zip(*links)], ["a", "b"])
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -158,7 +188,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     keyed = docs.select("doc_id", "text", F.md5("text").alias("copy_key"))
     sketched = stored(
-        keyed.mapInArrow(_sketches, "doc_id long, copy_key string, sketch binary, bands array<long>"), "near_duplicates"
+        keyed.mapInArrow(_sketches, "doc_id long, copy_key string, bands array<long>"), "near_duplicates"
     )
     first = sketched.groupBy("copy_key").agg(F.min("doc_id").alias("node"))
     nodes = sketched.join(first.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
@@ -177,15 +207,14 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         member.join(unlinked.select("bucket"), "bucket", "left_semi")
         .withColumn("side", F.pmod(F.xxhash64("doc_id"), blocks).cast("int"))
         .select("*", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
-        .select("bucket", F.least("side", "other").alias("i"), F.greatest("side", "other").alias("j"), "side", "doc_id", "component")
-        .join(nodes.select("doc_id", "sketch"), "doc_id")
+        .select("bucket", F.least("side", "other").alias("i"), F.greatest("side", "other").alias("j"), "doc_id", "component")
+        .join(docs, "doc_id")
     )
     late = (
         open_members.repartition("bucket", "i", "j").sortWithinPartitions("bucket", "i", "j")
-        .select("bucket", "i", "j", "side", "doc_id", "component", "sketch")
-        .mapInArrow(_agreeing, "a long, b long").distinct()
+        .select("bucket", "i", "j", "doc_id", "component", "text").mapInArrow(_late_links, "a long, b long")
     )
-    links = links.unionByName(_verified(late, docs))
+    links = links.unionByName(late)
     groups = first.join(connected_components(links), "node", "left").select(
         "copy_key", F.coalesce("component", "node").alias("group_id")
     )
