@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chargebase.llm.arrow_text import text_slices
+from chargebase.llm.corpus_words import document_frequencies
 from chargebase.session import stored
 
 KINDS = ("email", "ip", "card", "phone", "term")
@@ -37,8 +38,6 @@ _IP = re.compile(r"(?<![0-9])([0-9]+)\.([0-9]+)\.([0-9]+)\.([0-9]+)")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _TERM = re.compile(r"[^\W\d_]{3,}")
-#: The same words for Spark: runs of three letters or more.
-TERM_SQL = r"\p{L}{3,}"
 
 Span = tuple[int, int, int, str]
 
@@ -126,8 +125,7 @@ def revealing_terms(near: DataFrame, docs: DataFrame) -> DataFrame:
     shares of all rows of ``docs``; in how many a term occurs is counted over whole texts."""
     joint = near.groupBy("value", "term").agg(F.count_distinct("row").alias("both"), F.count_distinct("copy_key").alias("texts"))
     values = near.groupBy("value").agg(F.count_distinct("row").alias("with_value"))
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM_SQL), F.lit(0)))
-    terms = docs.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
+    terms = document_frequencies(docs).withColumnRenamed("documents", "with_term")
     n = docs.agg(F.count("*").alias("n"))
     # all but a few pairs go before the word counts are joined
     joint = joint.where(F.col("texts") >= MIN_TEXTS).join(values, "value").join(terms, "term").join(F.broadcast(n))
