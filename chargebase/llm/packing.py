@@ -34,19 +34,28 @@ _WORD_GAP = re.compile(r" (?=\S)")
 _MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
+#: Byte-level tokenizers write each byte as one visible character: itself, or the next unused one.
+_VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTE_NAMES = {b: chr(256 + k) for k, b in enumerate(b for b in range(256) if b not in _VISIBLE)}
+
+
 class _WordIds(dict):
     """Token ids, as bytes, of a space and the word that follows it."""
 
-    def __init__(self, encode: Callable[[str], bytes]):
-        self.encode = encode
+    def __init__(self, encode: Callable[[str], bytes], encode_letters: Callable[[str], bytes]):
+        self.encode, self.encode_letters = encode, encode_letters
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
         stem = word.rstrip(_MARKS)
-        # marks after a letter never share a token with it, but for names such as <|endoftext|>
-        apart = len(stem) < len(word) and stem[-1:].isalpha() and "<|" not in word
-        ids = self[stem] + self.encode(word[len(stem) :]) if apart else self.encode(" " + word)
+        if word.isalpha():
+            ids = self.encode_letters(" " + word)
+        elif stem != word and stem[-1:].isalpha() and "<|" not in word:
+            # marks after a letter never share a token with it, but for names such as <|endoftext|>
+            ids = self[stem] + self.encode(word[len(stem) :])
+        else:
+            ids = self.encode(" " + word)
         self[word] = ids
         return ids
 
@@ -64,7 +73,12 @@ def _encoder(definition: bytes) -> Callable[[str], bytes]:
     def encode(text: str) -> bytes:
         return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    words = _WordIds(encode)
+    def encode_letters(text: str) -> bytes:
+        # letters are one word to the tokenizer, which its model takes at a third of the time
+        named = text.encode().decode("latin-1").translate(_BYTE_NAMES)
+        return np.array([t.id for t in tokenizer.model.tokenize(named)], "<u4").tobytes()
+
+    words = _WordIds(encode, encode_letters)
 
     def encode_text(text: str) -> bytes:
         first, *rest = _WORD_GAP.split(text) if _SPACE_RUN.search(text) else text.split(" ")
@@ -177,7 +191,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None) -> DataFr
     document before the piece), ``length``, ``ids`` (little-endian 32-bit token ids), ``sequence_id``
     and ``offset``. Every document ends with id 0, so a null or empty text is that id alone.
     Repeated rows are packed as often as they occur. ``tokenizer_file`` is a definition for the
-    tokenizers library with byte-level words, by default ``byte_bpe_50k.json`` in the folder that
+    tokenizers library with a byte-level BPE model, by default ``byte_bpe_50k.json`` in the folder that
     ``TOKENIZER_DIR`` names; workers get its content, not its path."""
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     with open(path, "rb") as file:
