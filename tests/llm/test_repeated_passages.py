@@ -37,7 +37,7 @@ def test_matches_brute_force(spark):
 
 
 def test_repeated_rows_are_one_document(spark):
-    text = "".join(chr(97 + i * i % 23) for i in range(400))
+    text = "".join(random.Random(1).choices("abcdefgh", k=400))
     rows = [(4, text), (4, text), (None, text), (9, "short")]
     out = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {(r.doc_id, bytes(r.kept).decode()) for r in out} == {(4, text), (None, ""), (9, "short")} and len(out) == 4
