@@ -24,7 +24,7 @@ from chargebase.llm.arrow_text import mix, string_bytes, text_slices
 
 LENGTH = 100
 #: Bytes of an anchor. Longer ones recur less often by chance, but more are needed.
-ANCHOR = 50
+ANCHOR = 40
 BEFORE = LENGTH - ANCHOR
 #: Places that a task sorts at once, if no anchor has more.
 PLACES = 20_000
@@ -198,8 +198,9 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     found = texts.select("doc", "text_key", "text").mapInArrow(_anchors, f"{key}, place long, anchor long")
     again = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     places = found.join(again, "anchor", "left_semi").groupBy("doc", "text_key").agg(F.collect_set(F.struct("place", "anchor")).alias("places"))
+    # doc_id comes along so that this join and the last one read the same shuffled texts
     around = (
-        texts.join(places, ["doc", "text_key"]).select("doc", "text_key", "text", "places")
+        texts.join(places, ["doc", "text_key"]).select("doc_id", "doc", "text_key", "text", "places")
         .mapInArrow(_surroundings, f"{key}, place long, anchor long, around binary")
     )
     repeats = (
