@@ -21,7 +21,7 @@ def available_jobs() -> dict:
         for name, fn in inspect.getmembers(jobs, inspect.isfunction)
         if fn.__module__ == jobs.__name__ and not name.startswith("_")
         and list(inspect.signature(fn).parameters)[:2] == ["spark", "source_dir"]
-        and name != "run_cleaning"
+        and name not in ("run_cleaning", "write_stations_table")
     }
 
 
@@ -32,6 +32,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("output", nargs="?", help="where to write the result")
     parser.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     parser.add_argument("--master", default=None, help="Spark master (default: from the environment)")
+    parser.add_argument("--stations", metavar="PATH", help="stored stations table that reports read instead of the landings")
+    parser.add_argument("--cleaned", metavar="PATH", help="stored cleaned layer that dashboards read instead of the landings")
+    parser.add_argument("--select", metavar="FILTER=A,B", action="append", default=[], help="members of a dashboard filter, such as county=Pest,Heves")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     registry = available_jobs()
@@ -41,8 +44,12 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if not (args.job and args.source_dir and args.output) or args.job not in registry:
         parser.error("give a known job, a source folder and an output path (see --list)")
-    spark = build_session(args.master)
-    result = registry[args.job](spark, args.source_dir)
+    selection = {name: members.split(",") for name, _, members in (s.partition("=") for s in args.select)}
+    given = {"stations_table": args.stations, "cleaned_table": args.cleaned, "selection": selection}
+    given = {name: value for name, value in given.items() if value}
+    if unknown := set(given) - set(inspect.signature(registry[args.job]).parameters):
+        parser.error(f"{args.job} takes no {', '.join(sorted(unknown))}")
+    result = registry[args.job](build_session(args.master), args.source_dir, **given)
     if args.format == "csv":
         tables.write_csv(result, args.output)
     else:

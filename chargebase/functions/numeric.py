@@ -11,11 +11,10 @@ def ratio_half_up(numerator: Column, denominator: Column, scale: int) -> Column:
     integer arithmetic so that no intermediate rounding occurs. Both arguments are integral
     (64-bit); the result is a double, NULL when the denominator is 0 or NULL."""
     factor = 10 ** scale
-    num = numerator.cast("long")
-    den = denominator.cast("long")
-    x = F.abs(num) * (2 * factor) + F.abs(den)
-    y = F.abs(den) * 2
-    # x - pmod(x, y) is an exact multiple of y, so the division below is exact.
-    q = ((x - F.pmod(x, y)) / y).cast("long")
-    signed = F.signum(num).cast("long") * F.signum(den).cast("long") * q
+    num = numerator.cast("decimal(19,0)")
+    den = denominator.cast("decimal(19,0)")
+    # twice the ratio plus one, halved without a remainder, rounds halves up
+    halves = F.abs(num) * F.lit(2 * factor).cast("decimal(12,0)") + F.abs(den)
+    whole = F.call_function("div", halves, F.abs(den) * F.lit(2).cast("decimal(1,0)"))
+    signed = F.when((num < 0) != (den < 0), -whole).otherwise(whole)
     return F.when(den != 0, (signed.cast("decimal(38,0)") / F.lit(factor)).cast("double"))

@@ -104,32 +104,22 @@ def connection_type_summary(conns: DataFrame) -> DataFrame:
     )
 
 
-def station_connection_summary(conns: DataFrame) -> DataFrame:
-    """Per station: connector count, total quantity, maximum power, distinct connector types in
-    list order joined by ', ', and whether every connector is operational.
-
-    Two partial aggregations: first per (station, type) for the first list position of each
-    type, then per station; no list of raw rows is ever collected."""
-    per_station = conns.groupBy("station_id").agg(
-        F.count("connection_id").alias("connection_count"),
-        F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("total_quantity"),
-        F.max("power_kw").alias("max_power"),
-        F.coalesce(F.bool_and(F.coalesce(F.col("is_operational"), F.lit(False))), F.lit(True)).alias("all_operational"),
-    )
-    first_pos = (
-        conns.where(F.col("connection_type_title").isNotNull())
-        .groupBy("station_id", "connection_type_title")
-        .agg(F.min("pos").alias("first_pos"))
-        .groupBy("station_id")
-        .agg(F.sort_array(F.collect_list(F.struct("first_pos", "connection_type_title"))).alias("types"))
-    )
-    return per_station.join(first_pos, "station_id", "left").select(
+def station_connection_summary(stations: DataFrame) -> DataFrame:
+    """Per station with connectors: connector count, total quantity, maximum power, distinct connector
+    types in list order joined by ', ', and whether every connector is operational.
+
+    ``stations`` has each station's nested ``connections`` list, which already holds all that is
+    needed in one row: a narrow operation without a shuffle."""
+    listed = stations.select("station_id", F.filter("connections", lambda c: c.isNotNull()).alias("c")).where(F.size("c") > 0)
+    titles = F.filter(F.transform("c", lambda c: c["ConnectionType"]["Title"]), lambda t: t.isNotNull())
+    quantity = F.aggregate("c", F.lit(0).cast("long"), lambda total, c: total + F.coalesce(c["Quantity"], F.lit(0)))
+    return listed.select(
         "station_id",
-        "connection_count",
-        "total_quantity",
-        "max_power",
-        F.coalesce(F.array_join(F.col("types.connection_type_title"), ", "), F.lit("")).alias("connection_types"),
-        "all_operational",
+        F.size(F.filter("c", lambda c: c["ID"].isNotNull())).cast("long").alias("connection_count"),
+        quantity.alias("total_quantity"),
+        F.array_max(F.transform("c", lambda c: c["PowerKW"])).alias("max_power"),
+        F.array_join(F.array_distinct(titles), ", ").alias("connection_types"),
+        F.forall("c", lambda c: F.coalesce(c["StatusType"]["IsOperational"], F.lit(False))).alias("all_operational"),
     )
 
 

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from chargebase.functions import attributes as A
+from chargebase.functions.numeric import ratio_half_up
+from chargebase.operators.sizing import broadcast_if_bounded
+from chargebase.session import checkpoint
 
 AC_PRICE_BIN_WIDTH = Decimal("28.3")  # HUF per kWh
 
@@ -62,19 +65,19 @@ def capacity_by_year(clean: DataFrame) -> DataFrame:
 
 
 def capacity_trend(by_year: DataFrame) -> DataFrame:
-    """Least-squares line value = intercept + slope * year through each yearly series."""
-    long = by_year.where(F.col("year").isNotNull()).select(
-        F.col("year").cast("double").alias("x"),
-        F.inline(F.array(
-            F.struct(F.lit("charging_points").alias("measure"), F.col("charging_points").cast("double").alias("y")),
-            F.struct(F.lit("stations").alias("measure"), F.col("stations").cast("double").alias("y")),
-        )),
-    ).where(F.col("y").isNotNull())
-    enough = F.countDistinct("x") >= 2
-    return long.groupBy("measure").agg(
-        F.when(enough, F.regr_slope("y", "x")).alias("slope"),
-        F.when(enough, F.regr_intercept("y", "x")).alias("intercept"),
-    )
+    """Least-squares line value = intercept + slope * year through each yearly series; NULL with
+    values in fewer than two years. ``by_year`` has one row per year."""
+    year = F.col("year").cast("double")
+    lines = []
+    for measure in ("charging_points", "stations"):
+        value = F.col(measure).cast("double")
+        enough = F.count(F.when(year.isNotNull(), value)) >= 2
+        lines.append(F.struct(
+            F.lit(measure).alias("measure"),
+            F.when(enough, F.regr_slope(value, year)).alias("slope"),
+            F.when(enough, F.regr_intercept(value, year)).alias("intercept"),
+        ))
+    return by_year.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
 
 
 def status_distribution(clean: DataFrame) -> DataFrame:
@@ -100,6 +103,39 @@ def cumulative_growth(timeline: DataFrame) -> DataFrame:
     )
 
 
+def operator_growth_monthly(clean: DataFrame) -> DataFrame:
+    """New stations per operator and creation month, with the operator's running total. The window
+    runs over the months of one operator."""
+    monthly = clean.where(F.col("creation_date").isNotNull()).groupBy("operator", F.trunc("creation_date", "month").alias("month"))
+    so_far = Window.partitionBy("operator").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return monthly.agg(F.count("station_id").alias("new_stations")).withColumn("cumulative_stations", F.sum("new_stations").over(so_far))
+
+
+def selection_totals(clean: DataFrame, selections: dict | None = None) -> DataFrame:
+    """Totals per combination of the five dashboard filters, for the chosen members of each (see
+    ``filter_members``). Totals of selections without common stations add up."""
+    labelled = with_attributes(clean).withColumnRenamed("status_label", "status")
+    return filter_members(labelled, selections).groupBy("county", "operator", "payment_method", "availability", "status").agg(
+        F.count("station_id").alias("stations"),
+        F.coalesce(F.sum("num_charging_points"), F.lit(0)).cast("long").alias("charging_points"),
+        F.coalesce(F.sum("accessibility_score"), F.lit(0)).cast("long").alias("accessibility_total"),
+        F.count_if("is_membership_required").alias("membership_stations"),
+    )
+
+
+def station_density(stations: DataFrame, areas: DataFrame) -> DataFrame:
+    """Stations per 1,000 km² of every county that has stations or a listed area."""
+    counts = stations.groupBy("county").agg(F.count(F.lit(1)).alias("station_count"))
+    listed = areas.select(F.col("county").alias("listed"), "area_km2")
+    count = F.coalesce("station_count", F.lit(0)).cast("long")
+    density = F.when(F.col("area_km2") > 0, ratio_half_up(count * 1000, F.col("area_km2"), 0).cast("long"))
+    return (
+        counts.join(listed, F.col("county") == F.col("listed"), "full_outer")
+        .select(F.coalesce("county", "listed").alias("county"), count.alias("station_count"), "area_km2", density.alias("stations_per_1000_km2"))
+        .orderBy(F.col("stations_per_1000_km2").desc_nulls_last(), "county")
+    )
+
+
 def postal_code_coverage(clean: DataFrame) -> DataFrame:
     grouped = clean.groupBy("postal_code", "city").agg(
         F.countDistinct("station_id").alias("stations"),
@@ -170,10 +206,10 @@ def ac_price_histogram(clean: DataFrame, width: Decimal = AC_PRICE_BIN_WIDTH) ->
     as a distributed range, so an outlying price cannot make one task emit every bin."""
     spark = clean.sparkSession
     w = F.lit(width).cast("decimal(10,1)")
-    binned = clean.where(F.col("ac_price_huf_kwh").isNotNull()).select(
-        F.floor(F.col("ac_price_huf_kwh").cast("decimal(20,2)") / w).cast("long").alias("bin")
-    )
-    counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("stations"))
+    price = F.col("ac_price_huf_kwh").cast("decimal(27,10)")
+    binned = clean.where(price.isNotNull()).select(F.call_function("div", price, w).alias("bin"))
+    # read twice, for the range of bins and for their counts
+    counts = checkpoint(binned.groupBy("bin").agg(F.count(F.lit(1)).alias("stations")))
     lo, hi = counts.agg(F.min("bin"), F.max("bin")).first()
     if lo is None:
         return spark.createDataFrame([], "bin_start decimal(10,1), stations bigint")
@@ -197,11 +233,11 @@ def default_scorecard_selection(clean: DataFrame, k: int = 3) -> DataFrame:
 def cross_filtered_growth(clean: DataFrame, selection: DataFrame | None = None) -> DataFrame:
     """Monthly growth of the stations whose (status, operator) pair is selected (NULL equals
     NULL). ``selection`` is a small DataFrame of (status, operator); by default the three
-    largest scorecard marks. The selection is bounded by the marks picked, so it is broadcast."""
+    largest scorecard marks. It is broadcast if its size allows."""
     if selection is None:
         selection = default_scorecard_selection(clean)
     labelled = clean.withColumn("status", A.status_label(F.col("is_operational")))
-    sel = F.broadcast(selection.select(F.col("status").alias("_s"), F.col("operator").alias("_o")))
+    sel = broadcast_if_bounded(selection.select(F.col("status").alias("_s"), F.col("operator").alias("_o")))
     kept = labelled.join(
         sel, F.col("status").eqNullSafe(F.col("_s")) & F.col("operator").eqNullSafe(F.col("_o")), "left_semi"
     )

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from chargebase.functions.tariff import with_tariff
 from chargebase.schemas import TRACKED_FIELDS
 from chargebase.session import checkpoint
 
@@ -74,6 +75,25 @@ def station_change_log(versions: DataFrame, fields=TRACKED_FIELDS) -> DataFrame:
     )
 
 
+PRICE_KINDS = {"ac": "ac_price_huf_kwh", "dc": "dc_price_huf_kwh", "minute": "time_based_price_huf_min"}
+
+
+def price_change_log(versions: DataFrame) -> DataFrame:
+    """One row per version after a station's first and kind of price that differs from the version
+    before, prices being those parsed from the tariff text. NULL and a number differ."""
+    priced = with_tariff(versions.select("station_id", *ORDER, "usage_cost")).select("station_id", *ORDER, *PRICE_KINDS.values())
+    kinds = F.array(*[
+        F.struct(F.lit(kind).alias("price_kind"), F.col(f"_prev_{c}").alias("old_price"), F.col(c).alias("new_price"))
+        for kind, c in PRICE_KINDS.items()
+    ])
+    changes = with_previous(priced, list(PRICE_KINDS.values())).where(F.col("prev_fetch_id").isNotNull()).select(
+        "station_id", "fetch_id", "prev_fetch_id", F.col("landed_at").alias("changed_at"), F.inline(kinds)
+    )
+    return changes.where(~F.col("old_price").eqNullSafe(F.col("new_price"))).select(
+        "station_id", "fetch_id", "price_kind", "prev_fetch_id", "changed_at", "old_price", "new_price"
+    )
+
+
 def station_history_scd2(versions: DataFrame, fields=TRACKED_FIELDS) -> DataFrame:
     """Validity intervals of the distinct consecutive states of each station: a new state starts
     at the first version and wherever a tracked field changes; it is valid until the next

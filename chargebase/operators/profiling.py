@@ -4,9 +4,10 @@ pass (partial aggregates before the shuffle) followed by an unpivot of its singl
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from chargebase.operators.statistics import exact_quantiles
 from chargebase.session import checkpoint
@@ -34,16 +35,20 @@ def null_profile(df: DataFrame) -> DataFrame:
     ])
 
 
-def value_counts(df: DataFrame, column: str, dimension: str | None = None) -> DataFrame:
-    """Frequency of each non-NULL value with its percent of all rows (NULL rows included). The
-    input is aggregated once; the total is a window sum over the aggregated values."""
-    counts = df.groupBy(F.col(column).cast("string").alias("value")).agg(F.count(F.lit(1)).alias("count"))
-    counts = counts.withColumn("_all", F.sum("count").over(Window.partitionBy()))
-    return counts.where(F.col("value").isNotNull()).select(
-        F.lit(dimension or column).alias("dimension"),
-        "value",
-        "count",
-        ((F.col("count") * 100).cast("double") / F.col("_all")).alias("pct"),
+def value_counts(layers: list[tuple[DataFrame, list[str]]]) -> DataFrame:
+    """Frequency of each non-NULL value of the given columns of each layer, with its percent of all
+    rows of that layer (NULL rows included).
+
+    Every layer is read once, as (column, value) pairs that are counted together. Totals per
+    column come from the stored counts."""
+    pairs = [
+        df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("dimension"), F.col(c).cast("string").alias("value")) for c in columns])))
+        for df, columns in layers
+    ]
+    counts = checkpoint(reduce(DataFrame.unionByName, pairs).groupBy("dimension", "value").agg(F.count(F.lit(1)).alias("count")))
+    totals = counts.groupBy("dimension").agg(F.sum("count").alias("_all"))
+    return counts.where(F.col("value").isNotNull()).join(F.broadcast(totals), "dimension").select(
+        "dimension", "value", "count", ((F.col("count") * 100).cast("double") / F.col("_all")).alias("pct")
     )
 
 
@@ -133,8 +138,10 @@ def priced_sample(clean: DataFrame, n: int = 10) -> DataFrame:
 def approx_distinct_profile(landings: DataFrame, dims: dict[str, Column], lg_config_k: int = 14) -> DataFrame:
     """HyperLogLog distinct estimates in one pass (Apache DataSketches sketches, 2^lg_config_k
     buckets: about 0.8% relative standard error at the default). Sketches are compact binary
-    buffers merged across tasks, and could be stored to profile new landings incrementally."""
-    row = landings.agg(*[F.hll_sketch_agg(c, lg_config_k).alias(f"_s{i}") for i, c in enumerate(dims.values())])
+    buffers merged across tasks, and could be stored to profile new landings incrementally. They
+    skip empty strings, so values go in as hashes."""
+    hashed = [F.when(c.isNotNull(), F.xxhash64(c)) for c in dims.values()]
+    row = landings.agg(*[F.hll_sketch_agg(c, lg_config_k).alias(f"_s{i}") for i, c in enumerate(hashed)])
     return _unpivot_row(row, [
         F.struct(F.lit(name).alias("dimension"), F.hll_sketch_estimate(F.col(f"_s{i}")).cast("double").alias("approx_distinct"))
         for i, name in enumerate(dims)

@@ -1,23 +1,17 @@
-"""Broadcast decisions backed by a measured row count."""
+"""Broadcast decisions backed by a measured size."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows shipped to every executor as a broadcast side.
-DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
+#: Largest broadcast side, as text: every executor holds it, and the driver for a moment.
+DEFAULT_BROADCAST_MAX_BYTES = 64 << 20
 
 
-_decisions: dict[tuple, bool] = {}
-
-
-def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting it: up to ``max_rows`` rows it is shipped to
-    every task; above that it is left to a shuffled join (sort-merge with adaptive skew
-    handling), so a growing side never overloads the driver or executor memory. The count is
-    remembered per plan and input file list for the life of the process."""
-    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
-    if key not in _decisions:
-        _decisions[key] = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if _decisions[key] else df
+def broadcast_if_bounded(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast if its rows, written out as JSON, take ``max_bytes`` at most; a larger
+    one is left to a shuffled join. It is measured on every call, since tables are replaced in
+    place."""
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df

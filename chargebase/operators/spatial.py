@@ -17,7 +17,7 @@ from chargebase.operators.geocode import cell_size_for, places_by_cell, point_ce
 from chargebase.operators.sizing import broadcast_if_bounded
 from chargebase.session import checkpoint
 
-# Query points (lon, lat) of the nearest-station report: central Budapest and central Szeged.
+# Query points (lon, lat) of the nearest-station report: central Budapest and Hódmezővásárhely.
 DEFAULT_QUERY_POINTS = ((19.0402, 47.4979), (20.3188, 46.4303))
 HALF_CIRCUMFERENCE_KM = math.pi * EARTH_RADIUS_KM
 
@@ -125,6 +125,34 @@ def uncovered_places(stations: DataFrame, places: DataFrame, max_km: float = 50.
     return joined.where(F.col("nearest_km").isNull() | (F.col("nearest_km") > F.lit(max_km)))
 
 
+def expansion_sites(stations: DataFrame, places: DataFrame, k: int = 10) -> DataFrame:
+    """``k`` places chosen one after another, each with the largest gap to the nearest operational
+    station or earlier choice (ties to the smaller place_id).
+
+    The distance to the nearest station is computed once for all places and stored; each choice is
+    then one pass over the places with a partial maximum, and only the chosen row reaches the driver."""
+    operational = stations.where("is_operational").select(
+        "station_id", F.col("latitude").cast("double").alias("latitude"), F.col("longitude").cast("double").alias("longitude")
+    )
+    nearest = k_nearest(places.select(F.col("place_id").alias("point_id"), "latitude", "longitude"), operational, 1)
+    gaps = checkpoint(
+        places.select("place_id", "display_name", "latitude", "longitude")
+        .join(nearest.select(F.col("point_id").alias("place_id"), F.col("distance_km").alias("gap_km")), "place_id", "left")
+    )
+    chosen: list = []
+    gap = F.col("gap_km")
+    while len(chosen) < k:
+        left = gaps.where(~F.col("place_id").isin([c.place_id for c in chosen])).withColumn("gap_km", gap)
+        best = left.orderBy(F.col("gap_km").desc_nulls_first(), "place_id").first()
+        if best is None:
+            break
+        chosen.append(best)
+        # least() skips NULL, the gap of every place while there are no stations
+        gap = F.least(gap, haversine_km(F.col("latitude"), F.col("longitude"), F.lit(best.latitude), F.lit(best.longitude)))
+    rows = [(n, *c) for n, c in enumerate(chosen, 1)]
+    return stations.sparkSession.createDataFrame(rows, "rank int, place_id long, display_name string, latitude double, longitude double, gap_km double")
+
+
 # ---- convex hulls -------------------------------------------------------------------------
 
 _SCALE = 10**8  # stored coordinates have 8 decimals; scaled they are exact integers
@@ -157,33 +185,59 @@ def _monotone_chain(points, exact: bool):
     return lower[:-1] + upper[:-1]
 
 
-def _partial_hulls(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Partial hull vertices per city of one task's rows, emitted as one frame per task. The
-    first vertex row of each city carries the city's row count in ``part_n``."""
-    frames = [b for b in batches if len(b)]
-    if not frames:
-        return
-    df = pd.concat(frames, ignore_index=True)
+def _surely_inside(group: np.ndarray, starts: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Whether each point lies well inside the octagon of its group's extreme points, and so can't be
+    a corner of the hull. Points are sorted by group."""
+    corners = []
+    for dx, dy in ((1, 0), (1, 1), (0, 1), (-1, 1), (-1, 0), (-1, -1), (0, -1), (1, -1)):
+        reach = x * dx + y * dy
+        order = np.lexsort((reach, group))
+        corners.append(order[np.append(starts[1:], len(group)) - 1])
+    inside, edges = np.ones(len(group), bool), np.zeros(len(group), int)
+    for a, b in zip(corners, corners[1:] + corners[:1]):
+        ax, ay, bx, by = x[a][group], y[a][group], x[b][group], y[b][group]
+        edge = (ax != bx) | (ay != by)
+        inside &= ~edge | ((bx - ax) * (y - ay) - (by - ay) * (x - ax) > 1e-9)
+        edges += edge
+    return inside & (edges > 2)
+
+
+def _reduced_to_hulls(df: pd.DataFrame) -> pd.DataFrame:
+    """Partial hull vertices per city. The first vertex row of each city carries the sum of the
+    city's ``part_n``."""
     codes, cities = pd.factorize(df["city"], use_na_sentinel=False)
     lon, lat = df["lon"].to_numpy(), df["lat"].to_numpy()
     order = np.lexsort((lat, lon, codes))
     codes, lon, lat = codes[order], lon[order], lat[order]
     starts = np.flatnonzero(np.r_[True, codes[1:] != codes[:-1]])
-    ends = np.r_[starts[1:], len(codes)]
+    counts = np.add.reduceat(df["part_n"].to_numpy()[order], starts)
+    outer = np.flatnonzero(~_surely_inside(codes, starts, lon, lat))
+    bounds = np.searchsorted(outer, np.append(starts, len(codes)))
     out_city, out_n, out_lon, out_lat = [], [], [], []
-    for a, b in zip(starts.tolist(), ends.tolist()):
+    for k, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):
         pts = []
-        for x, y in zip(lon[a:b].tolist(), lat[a:b].tolist()):
+        for x, y in zip(lon[outer[a:b]].tolist(), lat[outer[a:b]].tolist()):
             if not pts or (x, y) != (pts[-1][0], pts[-1][1]):
                 pts.append((x, y, None))
         hull = _monotone_chain(pts, exact=False) if len(pts) > 2 else pts
-        city = cities[codes[a]]
-        city = None if pd.isna(city) else city
-        out_city += [city] * len(hull)
-        out_n += [b - a] + [0] * (len(hull) - 1)
+        city = cities[k]
+        out_city += [None if pd.isna(city) else city] * len(hull)
+        out_n += [int(counts[k])] + [0] * (len(hull) - 1)
         out_lon += [p[0] for p in hull]
         out_lat += [p[1] for p in hull]
-    yield pd.DataFrame({"city": out_city, "part_n": out_n, "lon": out_lon, "lat": out_lat})
+    return pd.DataFrame({"city": out_city, "part_n": out_n, "lon": out_lon, "lat": out_lat})
+
+
+def _partial_hulls(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Partial hulls of one task's rows. Each batch is reduced together with the hulls so far, so a
+    task never holds more than a batch and the hulls."""
+    held = None
+    for batch in batches:
+        if len(batch):
+            batch = batch.assign(part_n=1)
+            held = _reduced_to_hulls(batch if held is None else pd.concat([held, batch], ignore_index=True))
+    if held is not None:
+        yield held
 
 
 def _merge_hull(city, pdf: pd.DataFrame):

@@ -1,9 +1,9 @@
 """Exact order statistics that stay balanced when one group holds most of the rows.
 
-Values are range-partitioned on (group, value), so a large group is spread over several
-contiguous slices. Per-slice counts give, for every group, the number of values before each
-slice; a rank inside the slice plus that offset is the value's global rank. Only the rows at
-the wanted ranks are kept, so no task ever holds a whole group."""
+Equal values are counted before anything is sorted, so a value that half of the rows share is one
+row from then on. The distinct values are range-partitioned on (group, value), which spreads a
+large group over several contiguous slices. Running sums of the counts inside a slice, plus the
+counts of the slices before it, tell which ranks each value holds."""
 
 from __future__ import annotations
 
@@ -14,6 +14,13 @@ from pyspark.sql.window import Window
 from chargebase.session import checkpoint
 
 
+def value_slices(values: DataFrame, groups: list[str], n_slices: int) -> DataFrame:
+    """Distinct (group, ``_v``) with their number of rows ``_times`` and the ``_slice`` of the sorted
+    order that they lie in."""
+    distinct = values.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_times"))
+    return checkpoint(distinct.repartitionByRange(n_slices, *groups, "_v").withColumn("_slice", F.spark_partition_id()))
+
+
 def exact_quantiles(df: DataFrame, keys: list[str], value: str, quantiles: list[float]) -> DataFrame:
     """Per group of ``keys``: ``n`` (non-NULL values) and ``q_<i>`` for each quantile, the value
     at position (n - 1) * q of the sorted values (counted from 0), linearly interpolated
@@ -24,17 +31,17 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, quantiles: list[
     gcols = keys if keys else ["_g"]
     vals = df.select(*group, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
     n_slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sliced = checkpoint(vals.repartitionByRange(n_slices, *gcols, "_v").withColumn("_slice", F.spark_partition_id()))
+    sliced = value_slices(vals, gcols, n_slices)
 
-    counts = sliced.groupBy(*gcols, "_slice").agg(F.count(F.lit(1)).alias("_c"))
+    counts = sliced.groupBy(*gcols, "_slice").agg(F.sum("_times").alias("_c"))
     before = Window.partitionBy(*gcols).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         *gcols, "_slice", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_offset"),
         F.sum("_c").over(Window.partitionBy(*gcols)).alias("_n"),
     )
-    local = Window.partitionBy(*gcols, "_slice").orderBy("_v")
-    ranked = sliced.select("*", (F.row_number().over(local) - 1).alias("_local")).join(offsets, [*gcols, "_slice"])
-    ranked = ranked.withColumn("_rank", F.col("_local") + F.col("_offset"))
+    local = Window.partitionBy(*gcols, "_slice").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = sliced.select("*", F.coalesce(F.sum("_times").over(local), F.lit(0)).alias("_local")).join(offsets, [*gcols, "_slice"])
+    ranked = ranked.withColumn("_first", F.col("_local") + F.col("_offset")).withColumn("_last", F.col("_first") + F.col("_times") - 1)
 
     wanted = []
     for i, q in enumerate(quantiles):
@@ -43,12 +50,12 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, quantiles: list[
         wanted.append((i, lo, hi, pos - lo))
     keep = F.lit(False)
     for _i, lo, hi, _f in wanted:
-        keep = keep | (F.col("_rank") == lo) | (F.col("_rank") == hi)
+        keep = keep | lo.between(F.col("_first"), F.col("_last")) | hi.between(F.col("_first"), F.col("_last"))
     picked = ranked.where(keep)
     aggs = [F.first("_n").alias("n")]
     for i, lo, hi, frac in wanted:
-        lo_v = F.max(F.when(F.col("_rank") == lo, F.col("_v")))
-        hi_v = F.max(F.when(F.col("_rank") == hi, F.col("_v")))
+        lo_v = F.max(F.when(lo.between(F.col("_first"), F.col("_last")), F.col("_v")))
+        hi_v = F.max(F.when(hi.between(F.col("_first"), F.col("_last")), F.col("_v")))
         if quantiles[i] == 0.5:
             aggs.append(((lo_v + hi_v) / 2).alias(f"q_{i}"))
         else:

@@ -14,10 +14,10 @@ from chargebase.functions.county import standardize_county as county_of
 from chargebase.functions.operator import normalize_operator as operator_of
 from chargebase.functions.operator import tesla_type as tesla_type_of
 from chargebase.functions.tariff import with_tariff
-from chargebase.operators import audits, cleaning, dashboards, history, loading, profiling, quality, reports, spatial
+from chargebase.operators import audits, cleaning, dashboards, history, loading, profiling, quality, reports, snapshots, spatial
 from chargebase.operators import connections as conn_ops
 from chargebase.plans.layers import StationLayers
-from chargebase.schemas import CLEAN_COLUMNS, CONNECTION_COLUMNS, RAW_COLUMNS, TARIFF_COLUMNS
+from chargebase.schemas import CLEAN_COLUMNS, RAW_COLUMNS, STATION_CSV_ROWS_DDL, STATIONS_COLUMNS, TARIFF_COLUMNS
 from chargebase.session import run_folder
 from chargebase.sources import landings as src
 from chargebase.sources import tables
@@ -26,6 +26,9 @@ log = logging.getLogger(__name__)
 
 DEFAULT_UPSERT_CUTOFF = "2026-01-01T00:00:00Z"
 
+#: Chosen members per dashboard filter, such as {"county": ["Pest", None]}.
+Selection = dict[str, list] | None
+
 
 # ---- raw layer -----------------------------------------------------------------------------
 
@@ -111,8 +114,9 @@ def normalize_operator_compat(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def clean_stations(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The cleaned stations layer: one row per station with a resolved county."""
-    return StationLayers(spark, source_dir).clean
+    """The whole cleaning run: one row per station with a resolved county. Returns the written layer;
+    connectors, validation report and CSV exports are written beside it."""
+    return spark.read.parquet(run_cleaning(spark, source_dir)["stations"])
 
 
 def clean_stations_compat(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -174,32 +178,45 @@ def export_cleaned_csv(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---- loading -------------------------------------------------------------------------------
 
-def load_cleaned_stations(spark: SparkSession, source_dir: str, load_time=None) -> DataFrame:
-    """Loads cleaned stations into a new stations table (rejects written beside it), checks the
-    stored table and returns it. The cleaned layer is written once and both the table and the
-    rejects are split from that copy."""
+def write_stations_table(spark: SparkSession, source_dir: str, load_time=None) -> str:
+    """Loads cleaned stations into a new stations table (rejects written beside it), checks the stored
+    table and returns its path. The cleaned layer is written once and both the table and the rejects
+    are split from that copy."""
     layers = StationLayers(spark, source_dir, load_time=load_time)
     out = run_folder(spark, "stations")
     tables.write_parquet(layers.clean, f"{out}/cleaned")
     result = loading.conform_stations(spark.read.parquet(f"{out}/cleaned"), load_time=load_time)
     tables.write_parquet(result.accepted, f"{out}/table")
     tables.write_parquet(result.rejects, f"{out}/rejects")
-    stored = spark.read.parquet(f"{out}/table")
-    check = loading.verify_load(stored).first()
+    check = loading.verify_load(spark.read.parquet(f"{out}/table")).first()
     log.info("stations table %s: %s", out, check.asDict())
-    return stored
+    return f"{out}/table"
+
+
+def load_cleaned_stations(spark: SparkSession, source_dir: str, load_time=None) -> DataFrame:
+    """Loads cleaned stations into a new, checked stations table and returns it."""
+    return spark.read.parquet(write_stations_table(spark, source_dir, load_time))
 
 
-def load_station_csv(spark: SparkSession, source_dir: str, load_time=None) -> DataFrame:
-    """Loads the text cells of cleaned CSV exports into a stations table, with rejects."""
-    rows = spark.read.parquet(f"{source_dir.rstrip('/')}/station_csv_rows.parquet")
+def load_station_csv(spark: SparkSession, source_dir: str, load_time=None, stations_table: str | None = None) -> DataFrame:
+    """Appends the stations of cleaned CSV exports, read from their text cells, to ``stations_table`` (by
+    default a new one) and returns them. Rows that can't be loaded, among them stations that the
+    table already has, are written to the rejects beside the staged rows."""
+    rows = spark.read.schema(STATION_CSV_ROWS_DDL).parquet(f"{source_dir.rstrip('/')}/station_csv_rows.parquet")
     result = loading.load_station_csv(rows, load_time=load_time)
     out = run_folder(spark, "stations_from_csv")
-    tables.write_parquet(result.accepted, f"{out}/table")
+    tables.write_parquet(result.accepted, f"{out}/accepted")
     tables.write_parquet(result.rejects, f"{out}/rejects")
-    stored = spark.read.parquet(f"{out}/table")
-    log.info("stations table %s: %s", out, loading.verify_load(stored).first().asDict())
-    return stored
+    accepted = spark.read.parquet(f"{out}/accepted")
+    if stations_table:
+        known = spark.read.parquet(stations_table).select("station_id")
+        tables.write_parquet(accepted.join(known, "station_id", "left_semi"), f"{out}/already_stored")
+        tables.write_parquet(accepted.join(known, "station_id", "left_anti").select(*STATIONS_COLUMNS), f"{out}/new")
+        accepted = spark.read.parquet(f"{out}/new")
+    table = stations_table or f"{out}/table"
+    tables.append_stations(accepted, table)
+    log.info("stations table %s: %s", table, loading.verify_load(spark.read.parquet(table)).first().asDict())
+    return accepted
 
 
 def upsert_stations(spark: SparkSession, source_dir: str, cutoff: str = DEFAULT_UPSERT_CUTOFF, load_time=None) -> DataFrame:
@@ -219,70 +236,91 @@ def upsert_stations(spark: SparkSession, source_dir: str, cutoff: str = DEFAULT_
     return spark.read.parquet(f"{out}/table")
 
 
-def verify_load(spark: SparkSession, source_dir: str) -> DataFrame:
+def verify_load(spark: SparkSession, source_dir: str, stations_table: str | None = None) -> DataFrame:
     """Post-load check of a freshly loaded stations table: rows, rows without coordinates, duplicate keys."""
-    return loading.verify_load(load_cleaned_stations(spark, source_dir))
+    return loading.verify_load(load_cleaned_stations(spark, source_dir, stations_table))
 
 
 # ---- reports over the stations table --------------------------------------------------------
 
-def _stations(spark, source_dir):
-    return StationLayers(spark, source_dir).stations
+def _stations(spark, source_dir, stations_table=None):
+    """The stored stations table, if its path is given, or the one that the landings lead to."""
+    return spark.read.parquet(stations_table) if stations_table else StationLayers(spark, source_dir).stations
 
 
-def status_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+def status_counts(spark: SparkSession, source_dir: str, stations_table: str | None = None) -> DataFrame:
     """Stations per operational status in the stations table."""
-    return reports.status_counts(_stations(spark, source_dir))
+    return reports.status_counts(_stations(spark, source_dir, stations_table))
 
 
-def top_cities(spark: SparkSession, source_dir: str) -> DataFrame:
+def top_cities(spark: SparkSession, source_dir: str, stations_table: str | None = None) -> DataFrame:
     """The five cities with the most stations."""
-    return reports.top_cities(_stations(spark, source_dir))
+    return reports.top_cities(_stations(spark, source_dir, stations_table))
 
 
-def operator_market_share(spark: SparkSession, source_dir: str) -> DataFrame:
+def operator_market_share(spark: SparkSession, source_dir: str, stations_table: str | None = None) -> DataFrame:
     """Station count and percent share of all stations per operator."""
-    return reports.operator_market_share(_stations(spark, source_dir))
+    return reports.operator_market_share(_stations(spark, source_dir, stations_table))
 
 
-def avg_ac_price_by_operator(spark: SparkSession, source_dir: str) -> DataFrame:
+def avg_ac_price_by_operator(spark: SparkSession, source_dir: str, stations_table: str | None = None) -> DataFrame:
     """Mean AC price per kWh per operator over paid stations that state one."""
-    return reports.avg_ac_price_by_operator(_stations(spark, source_dir))
+    return reports.avg_ac_price_by_operator(_stations(spark, source_dir, stations_table))
 
 
-def stations_added_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+def stations_added_monthly(spark: SparkSession, source_dir: str, stations_table: str | None = None) -> DataFrame:
     """Stations added per calendar month of creation."""
-    return reports.stations_added_monthly(_stations(spark, source_dir))
+    return reports.stations_added_monthly(_stations(spark, source_dir, stations_table))
 
 
-def charging_points_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+def charging_points_distribution(spark: SparkSession, source_dir: str, stations_table: str | None = None) -> DataFrame:
     """Number of stations per charging-point count."""
-    return reports.charging_points_distribution(_stations(spark, source_dir))
+    return reports.charging_points_distribution(_stations(spark, source_dir, stations_table))
 
 
-def county_share_per_mille(spark: SparkSession, source_dir: str) -> DataFrame:
+def county_share_per_mille(spark: SparkSession, source_dir: str, stations_table: str | None = None) -> DataFrame:
     """Stations per county and their share of all stations per thousand."""
-    return reports.county_share_per_mille(_stations(spark, source_dir))
+    return reports.county_share_per_mille(_stations(spark, source_dir, stations_table))
 
 
-def pricing_model_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
+def pricing_model_analysis(spark: SparkSession, source_dir: str, stations_table: str | None = None) -> DataFrame:
     """Operational stations by pricing model and location type with counts, averages and market share."""
-    return reports.pricing_model_analysis(_stations(spark, source_dir))
+    return reports.pricing_model_analysis(_stations(spark, source_dir, stations_table))
 
 
-def operator_pricing_strategy(spark: SparkSession, source_dir: str) -> DataFrame:
+def operator_pricing_strategy(spark: SparkSession, source_dir: str, stations_table: str | None = None) -> DataFrame:
     """Pricing mix, average price and price spread of operators with at least five operational stations."""
-    return reports.operator_pricing_strategy(_stations(spark, source_dir))
+    return reports.operator_pricing_strategy(_stations(spark, source_dir, stations_table))
 
 
-def city_price_competition(spark: SparkSession, source_dir: str) -> DataFrame:
+def city_price_competition(spark: SparkSession, source_dir: str, stations_table: str | None = None) -> DataFrame:
     """AC price spread and competition level in cities with at least three priced operational stations."""
-    return reports.city_price_competition(_stations(spark, source_dir))
+    return reports.city_price_competition(_stations(spark, source_dir, stations_table))
 
 
-def data_issue_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+def data_issue_audit(spark: SparkSession, source_dir: str, stations_table: str | None = None) -> DataFrame:
     """Stations with a data problem, labelled by the first rule that applies."""
-    return reports.data_issue_audit(_stations(spark, source_dir))
+    return reports.data_issue_audit(_stations(spark, source_dir, stations_table))
+
+
+def station_density_per_area(spark: SparkSession, source_dir: str, stations_table: str | None = None) -> DataFrame:
+    """Stations per 1,000 km² of each county, to find underserved ones."""
+    areas = spark.read.parquet(f"{source_dir.rstrip('/')}/county_areas.parquet")
+    return dashboards.station_density(_stations(spark, source_dir, stations_table), areas)
+
+
+def publish_reports(spark: SparkSession, source_dir: str, stations_table: str | None = None, out: str | None = None) -> DataFrame:
+    """Runs every report on one stored stations table, writes each under its name below ``out`` and
+    returns their row counts. Without ``stations_table`` the landings are cleaned and loaded first,
+    once for all reports. A second run into the same folder replaces the results."""
+    stations_table = stations_table or write_stations_table(spark, source_dir)
+    out = out or run_folder(spark, "reports")
+    counts = []
+    for report in PUBLISHED_REPORTS:
+        name = report.__name__
+        tables.write_parquet(report(spark, source_dir, stations_table=stations_table), f"{out}/{name}", mode="overwrite")
+        counts.append((name, spark.read.parquet(f"{out}/{name}").count()))
+    return spark.createDataFrame(counts, "report string, row_count long")
 
 
 # ---- connectors ----------------------------------------------------------------------------
@@ -303,7 +341,7 @@ def connection_type_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def station_connection_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per station: connectors, total quantity, maximum power, connector types in list order, all operational."""
-    return conn_ops.station_connection_summary(_conns(spark, source_dir))
+    return conn_ops.station_connection_summary(StationLayers(spark, source_dir).connection_lists)
 
 
 def power_band_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -323,83 +361,102 @@ def describe_numeric(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---- dashboards ----------------------------------------------------------------------------
 
-def _clean(spark, source_dir):
-    return StationLayers(spark, source_dir).clean
+def _clean(spark, source_dir, cleaned_table=None, selection=None):
+    """Cleaned stations, stored ones if a path is given, restricted to the chosen members of each
+    dashboard filter."""
+    clean = spark.read.parquet(cleaned_table) if cleaned_table else StationLayers(spark, source_dir).clean
+    return dashboards.filter_members(dashboards.with_attributes(clean), selection).select(*CLEAN_COLUMNS) if selection else clean
 
 
-def capacity_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+def capacity_by_year(spark: SparkSession, source_dir: str, cleaned_table: str | None = None, selection: Selection = None) -> DataFrame:
     """Charging points and stations added per creation year."""
-    return dashboards.capacity_by_year(_clean(spark, source_dir))
+    return dashboards.capacity_by_year(_clean(spark, source_dir, cleaned_table, selection))
 
 
-def capacity_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+def capacity_trend(spark: SparkSession, source_dir: str, cleaned_table: str | None = None, selection: Selection = None) -> DataFrame:
     """Least-squares trend line through the yearly points and stations added."""
-    return dashboards.capacity_trend(dashboards.capacity_by_year(_clean(spark, source_dir)))
+    return dashboards.capacity_trend(dashboards.capacity_by_year(_clean(spark, source_dir, cleaned_table, selection)))
 
 
-def status_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+def status_distribution(spark: SparkSession, source_dir: str, cleaned_table: str | None = None, selection: Selection = None) -> DataFrame:
     """Stations per labelled operational status."""
-    return dashboards.status_distribution(_clean(spark, source_dir))
+    return dashboards.status_distribution(_clean(spark, source_dir, cleaned_table, selection))
 
 
-def operator_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+def operator_scorecard(spark: SparkSession, source_dir: str, cleaned_table: str | None = None, selection: Selection = None) -> DataFrame:
     """Stations and mean charging points per status and operator."""
-    return dashboards.operator_scorecard(_clean(spark, source_dir))
+    return dashboards.operator_scorecard(_clean(spark, source_dir, cleaned_table, selection))
 
 
-def growth_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
+def growth_timeline(spark: SparkSession, source_dir: str, cleaned_table: str | None = None, selection: Selection = None) -> DataFrame:
     """Stations per creation month, with one row for stations without a creation date."""
-    return dashboards.growth_timeline(_clean(spark, source_dir))
+    return dashboards.growth_timeline(_clean(spark, source_dir, cleaned_table, selection))
 
 
-def cumulative_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+def cumulative_growth(spark: SparkSession, source_dir: str, cleaned_table: str | None = None, selection: Selection = None) -> DataFrame:
     """Running total of stations by creation month."""
-    return dashboards.cumulative_growth(dashboards.growth_timeline(_clean(spark, source_dir)))
+    return dashboards.cumulative_growth(dashboards.growth_timeline(_clean(spark, source_dir, cleaned_table, selection)))
 
 
-def postal_code_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+def postal_code_coverage(spark: SparkSession, source_dir: str, cleaned_table: str | None = None, selection: Selection = None) -> DataFrame:
     """Stations, mean position and county per postal code and city, for coverage maps."""
-    return dashboards.postal_code_coverage(_clean(spark, source_dir))
+    return dashboards.postal_code_coverage(_clean(spark, source_dir, cleaned_table, selection))
 
 
-def kpi_total_stations(spark: SparkSession, source_dir: str) -> DataFrame:
+def kpi_total_stations(spark: SparkSession, source_dir: str, cleaned_table: str | None = None, selection: Selection = None) -> DataFrame:
     """Headline number of cleaned stations."""
-    return dashboards.kpi_total_stations(_clean(spark, source_dir))
+    return dashboards.kpi_total_stations(_clean(spark, source_dir, cleaned_table, selection))
 
 
-def kpi_avg_accessibility(spark: SparkSession, source_dir: str) -> DataFrame:
+def kpi_avg_accessibility(spark: SparkSession, source_dir: str, cleaned_table: str | None = None, selection: Selection = None) -> DataFrame:
     """Headline mean accessibility score."""
-    return dashboards.kpi_avg_accessibility(_clean(spark, source_dir))
+    return dashboards.kpi_avg_accessibility(_clean(spark, source_dir, cleaned_table, selection))
 
 
-def membership_share(spark: SparkSession, source_dir: str) -> DataFrame:
+def membership_share(spark: SparkSession, source_dir: str, cleaned_table: str | None = None, selection: Selection = None) -> DataFrame:
     """Fraction of cleaned stations that require a membership."""
-    return dashboards.membership_share(_clean(spark, source_dir))
+    return dashboards.membership_share(_clean(spark, source_dir, cleaned_table, selection))
 
 
-def payment_method_by_operator(spark: SparkSession, source_dir: str) -> DataFrame:
+def payment_method_by_operator(spark: SparkSession, source_dir: str, cleaned_table: str | None = None, selection: Selection = None) -> DataFrame:
     """Stations per operator and payment method, operators ranked by their total."""
-    return dashboards.payment_method_by_operator(_clean(spark, source_dir))
+    return dashboards.payment_method_by_operator(_clean(spark, source_dir, cleaned_table, selection))
 
 
-def availability_centroids(spark: SparkSession, source_dir: str) -> DataFrame:
+def availability_centroids(spark: SparkSession, source_dir: str, cleaned_table: str | None = None, selection: Selection = None) -> DataFrame:
     """Mean position of stations per opening-hours class."""
-    return dashboards.availability_centroids(_clean(spark, source_dir))
+    return dashboards.availability_centroids(_clean(spark, source_dir, cleaned_table, selection))
 
 
-def ac_price_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+def ac_price_histogram(spark: SparkSession, source_dir: str, cleaned_table: str | None = None, selection: Selection = None) -> DataFrame:
     """AC price histogram in bins of 28.3 HUF, empty inner bins included."""
-    return dashboards.ac_price_histogram(_clean(spark, source_dir))
+    return dashboards.ac_price_histogram(_clean(spark, source_dir, cleaned_table, selection))
 
 
-def cross_filtered_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+def cross_filtered_growth(spark: SparkSession, source_dir: str, cleaned_table: str | None = None, selection: Selection = None) -> DataFrame:
     """Monthly growth of the stations in the selected (status, operator) marks."""
-    return dashboards.cross_filtered_growth(_clean(spark, source_dir))
+    return dashboards.cross_filtered_growth(_clean(spark, source_dir, cleaned_table, selection))
 
 
-def county_filtered_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+def county_filtered_kpis(spark: SparkSession, source_dir: str, cleaned_table: str | None = None, selection: Selection = None) -> DataFrame:
     """The headline KPIs computed for each county taken alone."""
-    return dashboards.county_filtered_kpis(_clean(spark, source_dir))
+    return dashboards.county_filtered_kpis(_clean(spark, source_dir, cleaned_table, selection))
+
+
+def operator_growth_monthly(spark: SparkSession, source_dir: str, cleaned_table: str | None = None, selection: Selection = None) -> DataFrame:
+    """New stations per operator and creation month with the operator's running total."""
+    return dashboards.operator_growth_monthly(_clean(spark, source_dir, cleaned_table, selection))
+
+
+def dashboard_selection_totals(spark: SparkSession, source_dir: str, cleaned_table: str | None = None, selection: Selection = None) -> DataFrame:
+    """Station, charging-point, accessibility and membership totals per combination of the dashboard filters."""
+    return dashboards.selection_totals(_clean(spark, source_dir, cleaned_table), selection)
+
+
+def network_snapshots_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stations, prices, accessibility and market share per operator, as known at each month's end."""
+    layers = StationLayers(spark, source_dir)
+    return snapshots.network_snapshots(layers.raw_flat, layers.gazetteer)
 
 
 # ---- quality and profiling -----------------------------------------------------------------
@@ -423,15 +480,8 @@ def null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 def value_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Frequency and share of each value of the profiled categorical fields."""
     layers = StationLayers(spark, source_dir)
-    parts = [
-        profiling.value_counts(layers.latest, "state"),
-        profiling.value_counts(layers.clean, "operator"),
-        *[profiling.value_counts(layers.connections, c) for c in ("connection_type_title", "level_title", "current_type_title")],
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    connectors = ["connection_type_title", "level_title", "current_type_title"]
+    return profiling.value_counts([(layers.latest, ["state"]), (layers.clean, ["operator"]), (layers.connections, connectors)])
 
 
 def distinct_values(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -445,19 +495,19 @@ def distinct_values(spark: SparkSession, source_dir: str) -> DataFrame:
     return raw.unionByName(clean)
 
 
-def price_statistics(spark: SparkSession, source_dir: str) -> DataFrame:
+def price_statistics(spark: SparkSession, source_dir: str, cleaned_table: str | None = None, selection: Selection = None) -> DataFrame:
     """Count, min, max, mean and exact median of each parsed price kind."""
-    return profiling.price_statistics(_clean(spark, source_dir))
+    return profiling.price_statistics(_clean(spark, source_dir, cleaned_table, selection))
 
 
-def pricing_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+def pricing_summary(spark: SparkSession, source_dir: str, cleaned_table: str | None = None, selection: Selection = None) -> DataFrame:
     """One-row summary of tariff parsing outcomes and AC/DC price counts and means."""
-    return profiling.pricing_summary(_clean(spark, source_dir))
+    return profiling.pricing_summary(_clean(spark, source_dir, cleaned_table, selection))
 
 
-def priced_sample(spark: SparkSession, source_dir: str) -> DataFrame:
+def priced_sample(spark: SparkSession, source_dir: str, cleaned_table: str | None = None, selection: Selection = None) -> DataFrame:
     """The first ten stations by id whose tariff is not free, restricted or unspecified."""
-    return profiling.priced_sample(_clean(spark, source_dir))
+    return profiling.priced_sample(_clean(spark, source_dir, cleaned_table, selection))
 
 
 def approx_distinct_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -474,9 +524,9 @@ def approx_distinct_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return profiling.approx_distinct_profile(landings, dims)
 
 
-def approx_price_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_price_quantiles(spark: SparkSession, source_dir: str, cleaned_table: str | None = None, selection: Selection = None) -> DataFrame:
     """Approximate AC price quantiles with a bounded rank error."""
-    return profiling.approx_quantiles(_clean(spark, source_dir), "ac_price_huf_kwh")
+    return profiling.approx_quantiles(_clean(spark, source_dir, cleaned_table, selection), "ac_price_huf_kwh")
 
 
 # ---- landing audits and history ------------------------------------------------------------
@@ -503,16 +553,21 @@ def station_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.station_history_scd2(StationLayers(spark, source_dir).versions)
 
 
+def price_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each change of a station's parsed AC, DC or per-minute price between its landed versions."""
+    return history.price_change_log(StationLayers(spark, source_dir).versions)
+
+
 # ---- spatial -------------------------------------------------------------------------------
 
-def nearest_stations(spark: SparkSession, source_dir: str) -> DataFrame:
+def nearest_stations(spark: SparkSession, source_dir: str, stations_table: str | None = None) -> DataFrame:
     """The ten nearest operational stations with a stated tariff to each of two fixed points."""
-    return spatial.nearest_stations(_stations(spark, source_dir))
+    return spatial.nearest_stations(_stations(spark, source_dir, stations_table))
 
 
-def nearest_stations_compat(spark: SparkSession, source_dir: str) -> DataFrame:
+def nearest_stations_compat(spark: SparkSession, source_dir: str, stations_table: str | None = None) -> DataFrame:
     """Nearest-station report ranked by planar degrees and reported in Web-Mercator km."""
-    return spatial.nearest_stations(_stations(spark, source_dir), compat=True)
+    return spatial.nearest_stations(_stations(spark, source_dir, stations_table), compat=True)
 
 
 def nearest_stations_batch(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -527,11 +582,21 @@ def uncovered_places(spark: SparkSession, source_dir: str) -> DataFrame:
     return spatial.uncovered_places(layers.stations, layers.gazetteer)
 
 
-def city_coverage_hull(spark: SparkSession, source_dir: str) -> DataFrame:
+def city_coverage_hull(spark: SparkSession, source_dir: str, stations_table: str | None = None) -> DataFrame:
     """Convex hull of each city's operational stations."""
-    return spatial.city_coverage_hull(_stations(spark, source_dir))
+    return spatial.city_coverage_hull(_stations(spark, source_dir, stations_table))
+
+
+def expansion_sites(spark: SparkSession, source_dir: str, stations_table: str | None = None, k: int = 10) -> DataFrame:
+    """The ``k`` places to build at next, each the farthest from any operational station or earlier choice."""
+    return spatial.expansion_sites(_stations(spark, source_dir, stations_table), StationLayers(spark, source_dir).gazetteer, k)
 
 
+PUBLISHED_REPORTS = [
+    status_counts, top_cities, operator_market_share, avg_ac_price_by_operator, stations_added_monthly,
+    charging_points_distribution, county_share_per_mille, data_issue_audit, nearest_stations, city_coverage_hull,
+    pricing_model_analysis, operator_pricing_strategy, city_price_competition,
+]
 
 
 # ---- streaming -----------------------------------------------------------------------------

@@ -72,10 +72,15 @@ class StationLayers:
         return self.cleaned()
 
     @cached_property
-    def connections(self) -> DataFrame:
-        """Connectors of the current version of each cleaned station."""
+    def connection_lists(self) -> DataFrame:
+        """(station_id, connections) of the current version of each cleaned station."""
         versions = self.latest.select("station_id", "fetch_id").join(self.clean.select("station_id"), "station_id", "left_semi")
-        return connections.explode_connections(src.attach_connections(versions, self.raw))
+        return src.attach_connections(versions, self.raw)
+
+    @cached_property
+    def connections(self) -> DataFrame:
+        """One row per connector of each cleaned station."""
+        return connections.explode_connections(self.connection_lists)
 
     @cached_property
     def stations_load(self) -> loading.LoadResult:

@@ -1,9 +1,9 @@
 """Stations first seen per month from the landing stream.
 
-A streaming aggregation keeps, per station id, its earliest landed_at; each trigger writes the
-ids whose earliest time changed. Because the earliest time only moves earlier, the monthly
-counts are the per-id minimum over all written rows, bucketed by UTC month; repeats, late rows
-and replayed batches cannot double count."""
+Each micro-batch writes the earliest landed_at of every station id in it, under the batch's number.
+A minimum can be taken in any order, so the monthly counts are the per-id minimum over all written
+rows, bucketed by UTC month; repeats, late rows and replayed batches cannot double count, and the
+stream itself keeps no state."""
 
 from __future__ import annotations
 
@@ -33,15 +33,14 @@ def start_first_seen_stream(spark: SparkSession, landing_path: str, out_dir: str
     reader = spark.readStream.schema(POI_LANDINGS_DDL)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    firsts = first_seen(reader.parquet(landing_path).select("ID", "landed_at"))
+    landed = reader.parquet(landing_path).select("ID", "landed_at")
 
-    def write_changes(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/first_seen/batch={batch_id}")
+    def write_firsts(batch: DataFrame, batch_id: int) -> None:
+        first_seen(batch).write.mode("overwrite").parquet(f"{out_dir}/first_seen/batch={batch_id}")
 
     trigger = {"availableNow": True} if available_now else {"processingTime": "30 seconds"}
     return (
-        firsts.writeStream.outputMode("update")
-        .foreachBatch(write_changes)
+        landed.writeStream.foreachBatch(write_firsts)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(**trigger)
         .start()

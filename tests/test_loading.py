@@ -108,6 +108,6 @@ def test_power_bands_and_station_summary(spark):
     conns = connections.explode_connections(df)
     assert conns.columns == CONNECTION_COLUMNS and conns.count() == len(powers)
     bands = {r.band_order: r.connection_count for r in connections.power_band_summary(conns).collect()}
-    assert bands == {1: 1, 2: 2, 3: 1, 4: 1, 5: 1} or bands == {1: 1, 2: 2, 3: 2, 4: 1, 5: 1}
-    summary = connections.station_connection_summary(conns).collect()
+    assert bands == {1: 1, 2: 2, 3: 1, 4: 1, 5: 1}
+    summary = connections.station_connection_summary(df).collect()
     assert len(summary) == 1 and summary[0].connection_types == "C, T" and summary[0].all_operational is False
