@@ -29,7 +29,7 @@ SIMILARITY = 0.8
 #: A pair at the threshold shares none of the bands with a probability of 5 in 100,000.
 BANDS, ROWS = 25, 5
 #: Documents of a bucket that are compared at once, and shingles counted at once.
-BLOCK, COLUMNS = 500, 4096
+BLOCK, COLUMNS = 250, 2048
 
 
 def bag_min_hash(row: np.ndarray, element: np.ndarray, weight: np.ndarray, n_rows: int, slots: int) -> np.ndarray:

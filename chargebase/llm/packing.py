@@ -28,7 +28,7 @@ END_OF_DOCUMENT = 0
 VECTOR_SIZE = 256
 DIMENSIONS, BITS = 3, 16
 #: Words whose token ids a worker remembers.
-REMEMBERED = 500_000
+REMEMBERED = 250_000
 _SPACE_RUN = re.compile(r" \s")
 _WORD_GAP = re.compile(r" (?=\S)")
 _MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
