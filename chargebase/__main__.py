@@ -21,7 +21,7 @@ def available_jobs() -> dict:
         for name, fn in inspect.getmembers(jobs, inspect.isfunction)
         if fn.__module__ == jobs.__name__ and not name.startswith("_")
         and list(inspect.signature(fn).parameters)[:2] == ["spark", "source_dir"]
-        and name not in ("run_cleaning", "write_stations_table")
+        and name not in ("run_cleaning", "write_stations_table", "import_station_exports")
     }
 
 

@@ -107,11 +107,12 @@ def verify_load(stations: DataFrame) -> DataFrame:
     ).select("total_rows", "missing_coordinates", duplicate_keys.alias("duplicate_keys"))
 
 
-def split_duplicate_keys(df: DataFrame, key: str = "station_id") -> tuple[DataFrame, DataFrame]:
+def split_duplicate_keys(df: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
     """(rows whose key occurs once, all rows of keys that occur more than once). The key counts
     come from a partially aggregated group-by; joining them back reuses its partitioning."""
-    dup_keys = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(key)
-    return df.join(dup_keys, key, "left_anti"), df.join(dup_keys, key, "left_semi")
+    names = list(keys or ["station_id"])
+    dup_keys = df.groupBy(*names).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(*names)
+    return df.join(dup_keys, names, "left_anti"), df.join(dup_keys, names, "left_semi")
 
 
 def upsert_stations(target: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -185,10 +186,11 @@ def read_station_csv_cells(rows: DataFrame) -> DataFrame:
     )
 
 
-def load_station_csv(rows: DataFrame, load_time=None) -> LoadResult:
+def load_station_csv(rows: DataFrame, load_time=None, per_file: bool = False) -> LoadResult:
     """CSV export cells -> stations table rows. Rows with an unreadable id or coordinates are
     dropped, every row of an id found more than once is rejected, then types, defaults and
-    constraints apply as for cleaned stations. Rejects carry source_file, line_no and reason."""
+    constraints apply as for cleaned stations. Rejects carry source_file, line_no and reason.
+    ``per_file`` lets an id recur in other files, and keeps each accepted row's source_file."""
     typed = read_station_csv_cells(rows)
     bad_id = F.col("station_id").isNull()
     bad_coords = F.col("latitude").isNull() | F.col("longitude").isNull()
@@ -196,10 +198,12 @@ def load_station_csv(rows: DataFrame, load_time=None) -> LoadResult:
         "reject_reason", F.when(bad_id, F.lit("unreadable station id")).otherwise(F.lit("unreadable coordinates"))
     )
     surviving = typed.where(~bad_id & ~bad_coords)
-    unique, duplicated = split_duplicate_keys(surviving)
+    unique, duplicated = split_duplicate_keys(surviving, "station_id", *(["_meta_source_file"] if per_file else []))
     duplicated = duplicated.withColumn("reject_reason", F.lit("duplicate station id"))
     staged = computed_once(typed_for_table(unique, load_time).withColumn("reject_reason", constraint_violation()))
-    accepted = staged.where(F.col("reject_reason").isNull()).select(*STATIONS_COLUMNS)
+    accepted = staged.where(F.col("reject_reason").isNull()).select(
+        *STATIONS_COLUMNS, *([F.col("_meta_source_file").alias("source_file")] if per_file else [])
+    )
     broken = staged.where(F.col("reject_reason").isNotNull())
     meta = ["_meta_source_file", "_meta_line_no", "_meta_raw_id", "reject_reason"]
     rejects = (
@@ -214,3 +218,24 @@ def load_station_csv(rows: DataFrame, load_time=None) -> LoadResult:
         )
     )
     return LoadResult(accepted, rejects)
+
+
+def merge_files(target: DataFrame, accepted: DataFrame) -> DataFrame:
+    """``target`` after merging the accepted rows (stations columns and source_file) file by file, in
+    order of source_file, as ``upsert_stations`` merges one batch.
+
+    The order of merges only decides which row counts: the location and status columns come from a
+    station's last file, the rest from the table or, for a new station, from its first file. So all
+    files are folded in one aggregation."""
+    row = F.struct(*STATIONS_COLUMNS)
+    files = accepted.groupBy("station_id").agg(F.min_by(row, "source_file").alias("first"), F.max_by(row, "source_file").alias("last"))
+    both = target.select("station_id", row.alias("stored")).join(files, "station_id", "full_outer")
+    columns = [
+        F.when(F.col("last").isNotNull(), F.col(f"last.{c}")).otherwise(F.col(f"stored.{c}")).alias(c)
+        if c in UPSERT_OVERWRITE_COLUMNS
+        else F.when(F.col("stored").isNotNull(), F.col(f"stored.{c}")).otherwise(F.col(f"first.{c}")).alias(c)
+        for c in STATIONS_COLUMNS
+        if c != "station_id"
+    ]
+    merged = both.select("station_id", *columns)
+    return merged.withColumn("location_point", location_point(F.col("longitude"), F.col("latitude"))).select(*STATIONS_COLUMNS)

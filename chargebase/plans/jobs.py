@@ -40,14 +40,25 @@ def ingest_poi_landings(spark: SparkSession, source_dir: str) -> DataFrame:
     missing = src.missing_core_fields(spark.read.parquet(layers.path("poi_landings")).schema)
     if missing:
         log.warning("landed schema lacks expected fields: %s", ", ".join(missing))
-    with_id, without_id = src.split_null_ids(layers.landings)
-    out = run_folder(spark, "ingest_poi_landings")
+    return _write_raw_layer(spark, layers.landings, run_folder(spark, "ingest_poi_landings"))
+
+
+def _write_raw_layer(spark, landings, out):
+    with_id, without_id = src.split_null_ids(landings)
     tables.write_parquet(without_id, f"{out}/quarantine")
-    raw = src.distinct_landings(src.flatten_raw(with_id))
-    tables.write_parquet(raw, f"{out}/raw")
+    tables.write_parquet(src.distinct_landings(src.flatten_raw(with_id)), f"{out}/raw")
     return spark.read.parquet(f"{out}/raw").select(*RAW_COLUMNS)
 
 
+def ingest_json_landings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes the flat raw layer from the directory service's own JSON responses, the ``*.json`` files in
+    ``source_dir``, each an array of records. What can't be read is quarantined with its file name."""
+    out = run_folder(spark, "ingest_json_landings")
+    records, unreadable = src.read_json_responses(spark, f"{source_dir.rstrip('/')}/*.json")
+    tables.write_parquet(unreadable, f"{out}/unreadable")
+    return _write_raw_layer(spark, records, out)
+
+
 def latest_station_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current version of each station chosen from all its landings (latest status update, then landing time, then fetch)."""
     return StationLayers(spark, source_dir).latest.select(*RAW_COLUMNS)
@@ -219,6 +230,21 @@ def load_station_csv(spark: SparkSession, source_dir: str, load_time=None, stati
     return accepted
 
 
+def import_station_exports(spark: SparkSession, source_dir: str, stations_table: str, load_time=None) -> DataFrame:
+    """Merges cleaned CSV export files, the ``*.csv`` files in ``source_dir``, into a stored stations table in
+    order of their names. Writes the merged table as a new version, rejected lines beside it, and
+    returns it."""
+    cells = tables.read_export_cells(spark, f"{source_dir.rstrip('/')}/*.csv")
+    out = run_folder(spark, "station_exports")
+    result = loading.load_station_csv(cells, load_time=load_time, per_file=True)
+    tables.write_parquet(result.accepted, f"{out}/accepted")
+    tables.write_parquet(result.rejects, f"{out}/rejects")
+    tables.write_parquet(loading.merge_files(spark.read.parquet(stations_table), spark.read.parquet(f"{out}/accepted")), f"{out}/table")
+    merged = spark.read.parquet(f"{out}/table")
+    log.info("stations table %s: %s", out, loading.verify_load(merged).first().asDict())
+    return merged
+
+
 def upsert_stations(spark: SparkSession, source_dir: str, cutoff: str = DEFAULT_UPSERT_CUTOFF, load_time=None) -> DataFrame:
     """Stations table built from landings before ``cutoff``, merged with a batch built from the
     landings at or after it. Both sides are written first, as a stored table and a staged

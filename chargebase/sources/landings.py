@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from chargebase.schemas import FETCH_RUNS_DDL, GAZETTEER_DDL, POI_LANDINGS_DDL, RAW_COLUMNS
+from chargebase.session import stored
 
 # Expected source paths of the landed record and their clean names, in output order.
 CORE_FIELDS = [
@@ -69,6 +70,17 @@ def read_poi_json(spark: SparkSession, path: str, country_code: str | None = Non
     return df
 
 
+def read_json_responses(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """(records, unreadable) of files that each hold one response: a JSON array of records, read with
+    the declared nested schema. ``unreadable`` has the file name and text of what isn't valid JSON."""
+    schema = f"{POI_LANDINGS_DDL}, _unreadable STRING"
+    options = {"multiLine": "true", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_unreadable"}
+    # parsed once: both results come from the stored rows
+    rows = stored(spark.read.schema(schema).options(**options).json(path).withColumn("source_file", F.input_file_name()), "json_responses")
+    readable = rows.where(F.col("_unreadable").isNull()).drop("_unreadable", "source_file")
+    return readable, rows.where(F.col("_unreadable").isNotNull()).select("source_file", F.col("_unreadable").alias("text"))
+
+
 def read_gazetteer(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(GAZETTEER_DDL).parquet(path)
 

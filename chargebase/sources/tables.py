@@ -76,6 +76,13 @@ def read_export_cells(spark: SparkSession, path: str) -> DataFrame:
     header = spark.read.options(**{**options, "mode": "PERMISSIVE"}).csv(path).columns
     schema = StructType([StructField(c, StringType()) for c in header])
     cells = spark.read.options(**{**options, "mode": "PERMISSIVE"}).schema(schema).csv(path)
-    cells = cells.select(*[F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) for c in header], F.input_file_name().alias("source_file"))
-    line = F.row_number().over(Window.partitionBy("source_file").orderBy(F.monotonically_increasing_id())) + 1
-    return cells.withColumn("line_no", line.cast("long"))
+    text = F.concat_ws("", *[F.col(f"`{c}`") for c in header])
+    cells = cells.select(
+        *[F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) for c in header],
+        F.url_decode(F.regexp_extract(F.input_file_name(), r"[^/]+$", 0)).alias("source_file"),
+        (1 + F.regexp_count(text, F.lit("\n"))).cast("long").alias("_lines"),
+        F.monotonically_increasing_id().alias("_order"),
+    )
+    # cells with line breaks take several lines; a file is read by one task anyway
+    earlier = Window.partitionBy("source_file").orderBy("_order").rowsBetween(Window.unboundedPreceding, -1)
+    return cells.withColumn("line_no", 2 + F.coalesce(F.sum("_lines").over(earlier), F.lit(0))).drop("_lines", "_order")
