@@ -191,24 +191,29 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     the input, not on what is left, and never cross documents. Null texts count as empty, rows
     without a doc_id come last and count as one document if their texts are equal, and so do rows
     that repeat a doc_id and its text. ``kept`` may end inside a character, so it is binary."""
+    # Exact copies are settled by one comparison of digests: all but the first go as a whole. What is
+    # left is joined with the same shuffled texts three times.
     last = (1 << 63) - 1
     body = F.coalesce("text", F.lit(""))
     texts = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(last)).alias("doc"), F.xxhash64(body).alias("text_key"), body.alias("text"))
-    key = "doc long, text_key long"
-    found = texts.select("doc", "text_key", "text").mapInArrow(_anchors, f"{key}, place long, anchor long")
+    key, keys = "doc long, text_key long", ["doc", "text_key"]
+    firsts = texts.groupBy(F.md5("text").alias("digest"), "text_key").agg(F.min("doc").alias("doc")).select(*keys, F.lit(True).alias("first"))
+    texts = texts.join(firsts, keys, "left")
+    found = texts.where("first").select("doc_id", *keys, "text").mapInArrow(_anchors, f"{key}, place long, anchor long")
     again = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    places = found.join(again, "anchor", "left_semi").groupBy("doc", "text_key").agg(F.collect_set(F.struct("place", "anchor")).alias("places"))
-    # doc_id comes along so that this join and the last one read the same shuffled texts
+    places = found.join(again, "anchor", "left_semi").groupBy(*keys).agg(F.collect_set(F.struct("place", "anchor")).alias("places"))
     around = (
-        texts.join(places, ["doc", "text_key"]).select("doc_id", "doc", "text_key", "text", "places")
+        texts.where("first").join(places, keys).select("doc_id", *keys, "text", "places")
         .mapInArrow(_surroundings, f"{key}, place long, anchor long, around binary")
     )
     repeats = (
         around.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_repeats, f"{key}, start long, end long")
-        .groupBy("doc", "text_key").agg(F.collect_set(F.struct("start", "end")).alias("repeats"))
+        .groupBy(*keys).agg(F.collect_set(F.struct("start", "end")).alias("repeats"))
     )
     ddl = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_bytes long, removed array<struct<start:long,end:long>>, kept binary"
-    return texts.join(repeats, ["doc", "text_key"], "left").select("doc_id", "text", "repeats").mapInArrow(_without, ddl)
+    size = F.octet_length("text").cast("long")
+    whole = F.when(F.col("first").isNull() & (size >= LENGTH), F.array(F.struct(F.lit(0).cast("long").alias("start"), size.alias("end"))))
+    return texts.join(repeats, keys, "left").select("doc_id", "text", F.coalesce(whole, "repeats").alias("repeats")).mapInArrow(_without, ddl)
 
 
 def document_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
