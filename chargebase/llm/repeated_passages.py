@@ -27,7 +27,7 @@ LENGTH = 100
 ANCHOR = 40
 BEFORE = LENGTH - ANCHOR
 #: Places that a task sorts at once, if no anchor has more.
-PLACES = 20_000
+PLACES = 5_000
 _BASE = 0x9E3779B97F4A7C15
 _OUTSIDE = 256
 
@@ -141,11 +141,13 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         doc, place, around = table["doc"].to_numpy(), table["place"].to_numpy(), table["around"].combine_chunks().cast(pa.large_binary())
         _, offsets, data = around.buffers()
         at = np.frombuffer(offsets, np.int64)[around.offset : around.offset + len(around) + 1]
-        length = np.diff(at)
-        lead = np.maximum(0, BEFORE - place)  # columns that lie before the text
+        length = np.diff(at).astype(np.int32)
+        lead = np.maximum(0, BEFORE - place).astype(np.int32)  # columns that lie before the text
         columns = np.full((len(doc), BEFORE + LENGTH), _OUTSIDE, np.int16)
-        row = np.repeat(np.arange(len(doc)), length)
-        columns[row, np.arange(at[-1] - at[0]) - np.repeat(at[:-1] - at[0], length) + lead[row]] = np.frombuffer(data, np.uint8)[at[0] : at[-1]]
+        row = np.repeat(np.arange(len(doc), dtype=np.int32), length)
+        column = np.arange(at[-1] - at[0], dtype=np.int32)
+        column += np.repeat(lead - (at[:-1] - at[0]).astype(np.int32), length)
+        columns[row, column] = np.frombuffer(data, np.uint8)[at[0] : at[-1]]
         # equal places of a document that occurs twice share one number
         _, doc_number = np.unique(doc, return_inverse=True)
         order = doc_number.astype(np.int64) << 40 | place
@@ -190,12 +192,13 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     Earlier means a smaller doc_id, or the same document and an earlier start. Strings are judged on
     the input, not on what is left, and never cross documents. Null texts count as empty, rows
     without a doc_id come last and count as one document if their texts are equal, and so do rows
-    that repeat a doc_id and its text. ``kept`` may end inside a character, so it is binary."""
+    that repeat a doc_id and its text. Different texts under one doc_id, which shouldn't occur, are told
+    apart by 16 bits of a hash only, to keep the many rows small. ``kept`` may end inside a character, so it is binary."""
     # Exact copies are settled by one comparison of digests: all but the first go as a whole. What is
     # left is joined with the same shuffled texts three times.
     last = (1 << 63) - 1
     body = F.coalesce("text", F.lit(""))
-    texts = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(last)).alias("doc"), F.xxhash64(body).alias("text_key"), body.alias("text"))
+    texts = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(last)).alias("doc"), F.pmod(F.xxhash64(body), F.lit(1 << 16)).alias("text_key"), body.alias("text"))
     key, keys = "doc long, text_key long", ["doc", "text_key"]
     firsts = texts.groupBy(F.md5("text").alias("digest"), "text_key").agg(F.min("doc").alias("doc")).select(*keys, F.lit(True).alias("first"))
     texts = texts.join(firsts, keys, "left")
