@@ -12,6 +12,7 @@ import os
 import re
 from collections.abc import Callable, Iterator
 from functools import cache
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ END_OF_DOCUMENT = 0
 VECTOR_SIZE = 256
 DIMENSIONS, BITS = 3, 16
 #: Words whose token ids a worker remembers.
-REMEMBERED = 250_000
+REMEMBERED = 500_000
 _SPACE_RUN = re.compile(r" \s")
 _WORD_GAP = re.compile(r" (?=\S)")
 _MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
@@ -44,10 +45,16 @@ class _WordIds(dict):
 
     def __init__(self, encode: Callable[[str], bytes], encode_letters: Callable[[str], bytes]):
         self.encode, self.encode_letters = encode, encode_letters
+        self.earlier: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED:
+        if len(self) >= REMEMBERED // 2:
+            # words that are used again move on from here, the others go at the next turn
+            self.earlier = dict(self)
             self.clear()
+        if word in self.earlier:
+            self[word] = ids = self.earlier[word]
+            return ids
         stem = word.rstrip(_MARKS)
         if word.isalpha():
             ids = self.encode_letters(" " + word)
@@ -69,14 +76,17 @@ def _encoder(definition: bytes) -> Callable[[str], bytes]:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_buffer(definition)
+    model = tokenizer.model
 
     def encode(text: str) -> bytes:
-        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        ids = tokenizer.encode(text, add_special_tokens=False).ids
+        return pack(f"<{len(ids)}I", *ids)
 
     def encode_letters(text: str) -> bytes:
         # letters are one word to the tokenizer, which its model takes at a third of the time
         named = text.encode().decode("latin-1").translate(_BYTE_NAMES)
-        return np.array([t.id for t in tokenizer.model.tokenize(named)], "<u4").tobytes()
+        ids = [t.id for t in model.tokenize(named)]
+        return pack(f"<{len(ids)}I", *ids)
 
     words = _WordIds(encode, encode_letters)
 
