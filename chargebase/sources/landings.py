@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from chargebase.schemas import FETCH_RUNS_DDL, GAZETTEER_DDL, POI_LANDINGS_DDL, RAW_COLUMNS
+from chargebase.schemas import FETCH_RUNS_DDL, GAZETTEER_DDL, POI_LANDINGS_DDL
 from chargebase.session import stored
 
 # Expected source paths of the landed record and their clean names, in output order.

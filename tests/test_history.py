@@ -1,8 +1,6 @@
 import datetime as dt
 import random
 
-from pyspark.sql import functions as F
-
 from chargebase.operators.history import station_change_log, station_history_scd2
 
 FIELDS = ["city", "num_charging_points"]

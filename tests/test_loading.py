@@ -1,7 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from chargebase.operators import connections, loading
 from chargebase.schemas import CLEAN_COLUMNS, CONNECTION_COLUMNS
 from chargebase.sources import tables

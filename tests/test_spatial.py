@@ -1,8 +1,6 @@
 import math
 import random
 
-from pyspark.sql import functions as F
-
 from chargebase.operators.geocode import nearest_place
 from chargebase.operators.spatial import city_coverage_hull, k_nearest
 
