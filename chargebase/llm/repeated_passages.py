@@ -198,7 +198,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     # left is joined with the same shuffled texts three times.
     last = (1 << 63) - 1
     body = F.coalesce("text", F.lit(""))
-    texts = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(last)).alias("doc"), F.pmod(F.xxhash64(body), F.lit(1 << 16)).alias("text_key"), body.alias("text"))
+    texts = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(last)).alias("doc"), F.xxhash64(body).bitwiseAND(0xFFFF).alias("text_key"), body.alias("text"))
     key, keys = "doc long, text_key long", ["doc", "text_key"]
     firsts = texts.groupBy(F.md5("text").alias("digest"), "text_key").agg(F.min("doc").alias("doc")).select(*keys, F.lit(True).alias("first"))
     texts = texts.join(firsts, keys, "left")
