@@ -16,9 +16,21 @@ SYMBOLS = r"[#*$%&|<>]"
 #: Marks of menus, markup and shouting. Prose has few of them per word.
 NOT_MARKS = r"[^|»›•·→<>#*$%&!?{}~^=\\]+"
 MAX_MARKS_PER_WORD = 0.3
-#: Prose has sentence punctuation in a line of this many words or more; lists of links don't.
 SENTENCE_MARK = r"[.!?…:;。！？]"
+#: Marks of other scripts. Thai and Lao have none, so their letters count as such.
+OTHER_SENTENCE_MARK = (
+    r"[\u037E\u0589\u061B\u061D-\u061F\u06D4\u0700-\u0702\u07F9\u0837\u0839\u083D\u083E\u0964\u0965\u0DF4"
+    r"\u0F0D-\u0F12\u104A\u104B\u1362-\u1368\u166E\u1735\u1736\u17D4\u17D5\u1803\u1809\u1944\u1945\u1AA8-\u1AAB"
+    r"\u1B5A\u1B5B\u1B5E\u1B5F\u1C3B\u1C3C\u1C7E\u1C7F\u203C\u203D\u2047-\u2049\u2CF9-\u2CFB\u2E2E\u3002\uA4FF"
+    r"\uA60E\uA60F\uA6F3\uA6F7\uA876\uA877\uA8CE\uA8CF\uA92F\uA9C8\uA9C9\uAA5D-\uAA5F\uAAF0\uAAF1\uABEB\uFE52"
+    r"\uFE56\uFE57\uFF01\uFF0E\uFF1A\uFF1B\uFF1F\uFF61\x{11047}\x{11048}\x{110BE}-\x{110C1}\x{11141}-\x{11143}"
+    r"\p{IsThai}\p{IsLao}]"
+)
+#: Prose has sentence punctuation in or around a line of this many words or more; lists of links don't.
 MIN_WORDS_TO_PUNCTUATE = 12
+#: Successive lines of up to this many characters may be one paragraph, broken to fit a page; a
+#: longer line is a paragraph of its own.
+MAX_WRAPPED_CHARS = 120
 #: Phrases of page frames, in lower case.
 BOILERPLATE = [
     "all rights reserved", "terms of service", "terms of use", "privacy policy", "cookie policy",
@@ -38,18 +50,47 @@ def words_of(text: Column) -> Column:
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, WHITE_RUN))
 
 
+def paragraphs_of(text: Column) -> Column:
+    """The text cut at blank lines and around lines that are too long to be part of a wrapped paragraph."""
+    apart = F.regexp_replace(text, rf"(?m)^[^\n]{{{MAX_WRAPPED_CHARS + 1},}}$", "\n$0\n")
+    return F.split(apart, r"\n[\x20\x09-\x0D]*\n")
+
+
+def punctuated(text: Column) -> Column:
+    """Whether the text has a sentence mark. The common ones are looked for first, as that is quicker."""
+    return text.rlike(SENTENCE_MARK) | text.rlike(OTHER_SENTENCE_MARK)
+
+
+def _word_count(line: Column) -> Column:
+    return F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
+
+
 def line_passes(line: Column) -> Column:
-    """Whether a line with words reads as prose: few marks, no boilerplate phrase, and some
-    sentence punctuation if it is long."""
-    n_words = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
+    """Whether a line with words has few marks and no boilerplate phrase."""
     lower = F.lower(line)
-    fails = F.length(F.regexp_replace(line, NOT_MARKS, "")) > n_words * MAX_MARKS_PER_WORD
-    fails |= (n_words >= MIN_WORDS_TO_PUNCTUATE) & ~line.rlike(SENTENCE_MARK)
+    fails = F.length(F.regexp_replace(line, NOT_MARKS, "")) > _word_count(line) * MAX_MARKS_PER_WORD
     for phrase in BOILERPLATE:
         fails |= F.contains(lower, F.lit(phrase))
     return ~fails
 
 
+def good_lines(text: Column, lines: Column) -> Column:
+    """Those of the text's ``lines`` that read as prose, in order: they pass, and long ones have some
+    sentence punctuation. Sentences of a wrapped paragraph end in few of its lines, so a line
+    without a mark is judged by its paragraph."""
+
+    def short(line: Column) -> Column:
+        return _word_count(line) < MIN_WORDS_TO_PUNCTUATE
+
+    def of_paragraph(paragraph: Column) -> Column:
+        own = F.filter(F.split(paragraph, "\n"), lambda line: F.btrim(line, F.lit(WHITE)) != "")
+        return F.filter(F.when(punctuated(paragraph), own).otherwise(F.filter(own, short)), line_passes)
+
+    # paragraphs matter only to texts that have a long line without a mark
+    unclear = F.exists(lines, lambda line: ~punctuated(line) & ~short(line))
+    return F.when(unclear, F.flatten(F.transform(paragraphs_of(text), of_paragraph))).otherwise(F.filter(lines, line_passes))
+
+
 def _repeated_words(words: Column, n_words: Column) -> Column:
     """Number of words inside 3-word windows that occur twice or more.
 
@@ -102,7 +143,7 @@ def assess_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     # a generator between the steps keeps the optimiser from computing the arrays again
     staged = _named_once(staged, F.struct(
         q["text"].alias("text"), q["words"].alias("words"), q["lines"].alias("lines"),
-        F.filter(q["lines"], line_passes).alias("good"), F.size(q["words"]).alias("n_words"),
+        good_lines(q["text"], q["lines"]).alias("good"), F.size(q["words"]).alias("n_words"),
     ))
     clean = F.array_join(q["good"], "\n")
     staged = _named_once(staged, F.struct(

@@ -1,5 +1,6 @@
 import collections
 import re
+import textwrap
 
 from chargebase.llm.line_quality import assess_lines, clean_documents
 
@@ -56,5 +57,22 @@ def test_bad_lines_leave_the_text(spark):
     assert out[16].text == texts[9]
 
 
+def test_wrapped_prose_stays_whole(spark):
+    sentences = [" ".join(f"heron{k} saw{i} river{k * i}" for i in range(12)) + "." for k in range(2, 6)]
+    paragraph = " ".join(sentences)
+    menu = " ".join(f"Page{i}" for i in range(14))
+    wrapped = [textwrap.fill(paragraph, width) for width in (72, 80, 100)]
+    texts = [*wrapped, wrapped[0] + "\n\n" + menu, paragraph + "\n" + menu + "\n" + paragraph.upper()]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    out = {r.doc_id: r.text for r in clean_documents(df).collect()}
+    assert out == {0: texts[0], 1: texts[1], 2: texts[2], 3: texts[0], 4: paragraph + "\n" + paragraph.upper()}
+
+
+def test_sentence_marks_of_other_scripts(spark):
+    words = [" ".join(f"{w}{chr(97 + i)}{chr(97 + k)}" for i in range(20)) for k, w in enumerate(("नदी", "دریا", "แม่น้ำ", "river"))]
+    q = assessed(spark, [words[0] + "।", words[1] + "۔", words[2], words[3]])
+    assert [q[i]["n_bad_lines"] for i in range(4)] == [0, 0, 0, 1]
+
+
 def test_empty_table(spark):
     assert clean_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
