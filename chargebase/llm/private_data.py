@@ -4,15 +4,17 @@ Patterns find e-mail addresses, IP addresses, payment cards and phone numbers. A
 corpus keeps showing beside one of these values and hardly anywhere else, such as a name, reveals
 the value even where the value itself is masked. How much it reveals is the pointwise mutual
 information of word and value as a share of the value's own information: 1 means that the word
-alone determines the value. Words above a threshold are generalised too.
+alone determines the value. Words above a threshold are generalised too, wherever they stand, as
+they point to the value in any text.
 
-Texts are scanned once where they lie. Only the few words around found values, and word counts
-added up per task, are shuffled."""
+Texts are scanned where they lie, first for values and the words around them, then for all places
+of the revealing words. Only these few words, and word counts added up per task, are shuffled."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import pyarrow as pa
@@ -29,6 +31,10 @@ KINDS = ("email", "ip", "card", "phone", "term")
 CONTEXT_CHARS = 60
 #: Share of a value's information that a word may give away.
 MAX_DISCLOSURE = 0.9
+#: The second scan knows the revealing words by one bit each, in blocks of so many bits. What
+#: shares a bit with them by chance is dropped by a join.
+FILTER_BITS = 1 << 26
+BLOCK_BITS = 1 << 15
 #: A word must stand beside the value in this many different texts.
 MIN_TEXTS = 2
 
@@ -83,8 +89,8 @@ def identifiers(text: str) -> list[Span]:
     return sorted(found)
 
 
-def context(text: str, spans: list[Span]) -> list[tuple[str, str, int, int]]:
-    """(value, word, start, end) of the words around each value, except parts of other values."""
+def context(text: str, spans: list[Span]) -> list[tuple[str, str]]:
+    """(value, word) for the words around each value, except parts of other values."""
     near = []
     for start, kind, end, value in spans:
         low = max(0, start - CONTEXT_CHARS)
@@ -94,28 +100,64 @@ def context(text: str, spans: list[Span]) -> list[tuple[str, str, int, int]]:
             if m.start() >= end + CONTEXT_CHARS:
                 break
             if not any(s < m.end() and m.start() < e for s, _, e, _ in spans):
-                near.append((f"{KINDS[kind]}:{value}", m[0].lower(), m.start(), m.end()))
+                near.append((f"{KINDS[kind]}:{value}", m[0].lower()))
     return near
 
 
-_FOUND = "spans array<struct<start:int,kind:int,end:int>>, near array<struct<value:string,term:string,start:int,end:int>>"
-
-
-def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    span = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())]))
-    near = pa.list_(pa.struct([("value", pa.string()), ("term", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
+def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    near = pa.list_(pa.struct([("value", pa.string()), ("term", pa.string())]))
     for batch in batches:
         for part in text_slices(batch):
-            texts = [t or "" for t in part["text"].to_pylist()]
-            found = [identifiers(t) for t in texts]
-            yield pa.record_batch(
-                [
-                    part["doc"], part["copy_key"],
-                    pa.array([[dict(zip(("start", "kind", "end"), s)) for s in x] for x in found], span),
-                    pa.array([[dict(zip(("value", "term", "start", "end"), c)) for c in context(t, x)] for t, x in zip(texts, found)], near),
-                ],
-                ["doc", "copy_key", "spans", "near"],
-            )
+            found = [context(t, identifiers(t)) for t in (t or "" for t in part["text"].to_pylist())]
+            yield pa.record_batch([part["copy_key"], pa.array([[dict(zip(("value", "term"), c)) for c in x] for x in found], near)], ["copy_key", "near"])
+
+
+def term_filter(terms: DataFrame) -> dict[int, bytes]:
+    """Blocks of bits, of which one is set for each ``term``."""
+    bit = F.crc32(F.encode("term", "utf-8")) % FILTER_BITS
+    blocks = terms.select(F.floor(bit / BLOCK_BITS).alias("block"), (bit % BLOCK_BITS).alias("bit"))
+    return {r["block"]: bytes(r["bits"]) for r in blocks.groupBy("block").agg(F.bitmap_construct_agg("bit").alias("bits")).collect()}
+
+
+def _may_be_in(blocks: dict[int, bytes], term: str) -> bool:
+    block, bit = divmod(zlib.crc32(term.encode("utf-8", "replace")) % FILTER_BITS, BLOCK_BITS)
+    return block in blocks and bool(blocks[block][bit >> 3] >> (bit & 7) & 1)
+
+
+def places(text: str, spans: list[Span], blocks: dict[int, bytes]) -> list[tuple[str, int, int]]:
+    """(word, start, end) of each word outside ``spans`` that may be in the filter ``blocks``."""
+    words = {w for w in set(_TERM.findall(text)) if _may_be_in(blocks, w.lower())} if blocks else ()
+    found, following, free = [], 0, 0
+    for m in _TERM.finditer(text) if words else ():
+        while following < len(spans) and spans[following][0] < m.end():
+            free = max(free, spans[following][2])
+            following += 1
+        if m.start() >= free and m[0] in words:
+            found.append((m[0].lower(), m.start(), m.end()))
+    return found
+
+
+_FOUND = "spans array<struct<start:int,kind:int,end:int>>, words array<struct<term:string,start:int,end:int>>"
+
+
+def _scan(blocks: dict[int, bytes]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        span = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())]))
+        word = pa.list_(pa.struct([("term", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
+        for batch in batches:
+            for part in text_slices(batch):
+                texts = [t or "" for t in part["text"].to_pylist()]
+                found = [identifiers(t) for t in texts]
+                yield pa.record_batch(
+                    [
+                        part["doc"],
+                        pa.array([[dict(zip(("start", "kind", "end"), s)) for s in x] for x in found], span),
+                        pa.array([[dict(zip(("term", "start", "end"), w)) for w in places(t, x, blocks)] for t, x in zip(texts, found)], word),
+                    ],
+                    ["doc", "spans", "words"],
+                )
+
+    return scan
 
 
 def revealing_terms(near: DataFrame, docs: DataFrame) -> DataFrame:
@@ -142,12 +184,15 @@ def find_private_data(docs: DataFrame, keep_text: bool = True) -> DataFrame:
     A null text has no spans. Repeated rows get the same spans each, and exact copies count as one
     text when a term's support is counted. In a table of one document no term can be revealing."""
     columns = [F.col(f"`{c}`") for c in docs.columns if keep_text or c != "text"]
-    texts = docs.select(F.struct(*columns).alias("doc"), F.xxhash64("text").alias("copy_key"), "text")
-    found = texts.mapInArrow(_scan, StructType([*texts.schema[:2], *StructType.fromDDL(_FOUND)]))
+    keyed = docs.select(F.xxhash64("text").alias("copy_key"), "text")
+    near = keyed.mapInArrow(_contexts, "copy_key long, near array<struct<value:string,term:string>>")
+    near = stored(near.withColumn("row", F.monotonically_increasing_id()).select("row", "copy_key", F.inline("near")), "private_data")
+    revealing = stored(revealing_terms(near, docs).select("term").distinct(), "private_data")
+    texts = docs.select(F.struct(*columns).alias("doc"), "text")
+    found = texts.mapInArrow(_scan(term_filter(revealing)), StructType([texts.schema["doc"], *StructType.fromDDL(_FOUND)]))
     found = stored(found.withColumn("row", F.monotonically_increasing_id()), "private_data")
-    near = found.select("row", "copy_key", F.inline("near"))
     terms = (
-        near.join(revealing_terms(near, docs), ["value", "term"], "left_semi")
+        found.select("row", F.inline("words")).join(revealing, "term", "left_semi")
         .groupBy("row").agg(F.collect_set(F.struct("start", F.lit(KINDS.index("term")).alias("kind"), "end")).alias("terms"))
     )
     spans = F.sort_array(F.concat("spans", F.coalesce("terms", F.array().cast(found.schema["spans"].dataType))))

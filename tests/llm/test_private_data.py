@@ -50,6 +50,14 @@ def test_rare_companions_of_a_value_are_found(spark):
             assert not terms
 
 
+def test_revealing_words_are_found_far_from_the_value(spark):
+    far = "and the river ran on " * 10
+    rows = [(300, f"Quillfeather {far} Quillfeather, q.f@mail.example.com", "x"), (301, f"{far} by quillfeather", "x")]
+    docs = documents(spark).union(spark.createDataFrame(rows, "doc_id long, text string, spans string"))
+    out = {r.doc_id: r.text for r in mask_private_data(docs).collect()}
+    assert out[300] == f"[term] {far} [term], [email]" and out[301] == f"{far} by [term]"
+
+
 def test_masked_text(spark):
     out = {r.doc_id: r.text for r in mask_private_data(documents(spark)).collect()}
     assert out[0] is None and out[1] == "" and out[100].startswith("plain words")
