@@ -30,10 +30,15 @@ _ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]
 # runs that are too short can't hold a longer match, so their length may stand in the pattern
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
-#: A credential word, at most two small words or a sign, then a value of six characters or more.
+_WORD = r"(?:pass(?:word|wd|phrase|code)|pwd|secret|token|api[ _-]?key|credentials?|login)"
+#: A credential word may end a longer name, and go on after "_", a digit or with a capital.
+_NAME = _WORD + r"""(?:[ ]?key)?(?:(?:_|\d|(?-i:(?<=[a-z])[A-Z]))\w{0,60}+)?(?:-[\w-]{1,60}+(?=["']?[ \t]*[:=]))?(?!\w)"""
+#: Such a name, at most two small words or a sign, then a value of six characters or more. A
+#: credential word, or a name that has a value of its own, isn't the value.
 _CONTEXT = re.compile(
-    r"""\b(?:password|passwd|passphrase|passcode|pwd|secret|token|api[ _-]?key|credentials?|login)\b"""
-    r"""["']?[ \t]*(?:(?:is|was|to|as|now|set|:|=|->)[ \t]*){0,2}["'`(<]?([^\s"'`()<>]{6,})""",
+    _NAME + r"""["']?[ \t]*(?:(?:(?:is|was|to|as|now|set)\b|:=|=>|->|[:=])[ \t]*){0,2}+["'`(<]?"""
+    rf"""(?!{_WORD}[.,;:!?]*(?:["'`)>\s]|$)|[\w-]{{0,60}}?{_NAME}["']?[ \t]*(?:[:=]|->|(?:is|was)\b))"""
+    r"""([^\s"'`()<>]{6,})""",
     re.I,
 )
 _DATES = re.compile(r"(?=((?:19|20)\d\d[-/._]?[01]\d[-/._]?[0-3]\d|[0-3]?\d[-/._]?[0-3]?\d[-/._]?(?:19|20)?\d\d|(?:19|20)\d\d))")
