@@ -38,12 +38,12 @@ def string_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return body, at - at[0]
 
 
-def text_slices(batch: pa.RecordBatch, text: str = "text") -> Iterator[pa.RecordBatch]:
-    """Parts of ``batch`` with about a megabyte of text each, or one longer text alone."""
+def text_slices(batch: pa.RecordBatch, text: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Parts of ``batch`` with about ``size`` bytes of text each, or one longer text alone."""
     _, at = string_bytes(batch.column(text))
     first = 0
     while first < len(batch):
-        last = max(first + 1, int(np.searchsorted(at, at[first] + SLICE_BYTES, "right")) - 1)
+        last = max(first + 1, int(np.searchsorted(at, at[first] + size, "right")) - 1)
         yield batch.slice(first, last - first)
         first = last
 
