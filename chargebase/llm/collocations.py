@@ -7,9 +7,9 @@ transform, which has the word before each suffix, extends it to the left. One su
 intervals of a length at once, so the shard's phrases are listed with their counts length by length.
 Counts of equal phrases are then added up over all shards.
 
-Most phrases are rare, and a phrase is at most as frequent as any part of it. A first pass counts words
-and pairs by their hashes alone. The second pass spells out only what consists of frequent ones, and
-counts it exactly."""
+Most phrases are rare, and a phrase is at most as frequent as any part of it. The first pass counts words
+and pairs by their hashes alone, the next one triples of frequent pairs. Only the last pass spells
+phrases out, of frequent triples, pairs and words, and counts them exactly."""
 
 from __future__ import annotations
 
@@ -19,6 +19,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,8 +31,8 @@ MIN_COUNT = 30
 #: A phrase says nothing of its own if a longer one has this many hundredths of its occurrences.
 ABSORBED = 80
 PHRASES_PER_LANGUAGE = 2000
-SHARD_BYTES = 8 << 20
-#: The second pass knows frequent words and pairs by one bit each. The fuller the filter, the more
+SHARD_BYTES = 4 << 20
+#: Passes know frequent parts by one bit each. The fuller the filter, the more
 #: rare phrases are counted in vain.
 FILTER_BITS = 1 << 26
 BLOCK_BITS = 1 << 15
@@ -98,7 +99,7 @@ class PhraseIndex:
     def phrases(self, depth: int = MAX_WORDS, keep: Callable[[np.ndarray], np.ndarray] | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For 1, 2, ... ``depth`` words: the words of each phrase, one column a word, and its count.
 
-        ``keep`` says of an array of words or of pairs which ones are worth extending."""
+        ``keep`` says of an array of such phrases which ones are wanted, and worth extending."""
         interval, starts = self.intervals(), self.suffixes
         for words in range(1, depth + 1):
             if words == 2:
@@ -110,7 +111,7 @@ class PhraseIndex:
             count = np.diff(np.append(head, len(rows)))
             found = self.symbols[starts[rows[head]][:, None] + np.arange(words)]
             if keep is not None:
-                good = keep(found[:, :2])
+                good = keep(found)
                 interval[rows[np.repeat(~good, count)]] = -1
                 found, count = found[good], count[good]
             yield found, count
@@ -131,36 +132,52 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array]]
                 yield lang, part["text"].filter(pc.equal(part["lang"], lang))
 
 
-def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for lang, texts in _shards(batches):
-        symbols, words = numbered_words(texts)
-        hashes = word_hashes(words)[0]
-        for found, count in PhraseIndex(symbols, 2).phrases(depth=2):
-            yield pa.record_batch([pa.array(_keys(lang, hashes, found).view(np.int64)), pa.array(count)], ["key", "n"])
+Rows = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
-def _count(bits: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _often(lang: str, hashes: np.ndarray, bits: np.ndarray, words: int) -> Callable[[np.ndarray], np.ndarray]:
+    """Whether the first ``words`` words of phrases may be frequent, by the filter ``bits``."""
+
+    def test(found: np.ndarray) -> np.ndarray:
+        bit = _keys(lang, hashes, found[:, :words]) & np.uint64(FILTER_BITS - 1)
+        return bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 == 1
+
+    return test
+
+
+def _hashed(bits: Broadcast | None, words: int) -> Rows:
+    """Counts by key of the phrases of ``words`` words whose shorter parts are all in the filter; before
+    there is a filter, of shorter ones too."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, texts in _shards(batches):
-            symbols, words = numbered_words(texts)
-            hashes = word_hashes(words)[0]
+            symbols, distinct = numbered_words(texts)
+            hashes = word_hashes(distinct)[0]
+            keep = bits and _often(lang, hashes, bits.value, words - 1)
+            for found, count in PhraseIndex(symbols, words).phrases(words, keep):
+                if not bits or found.shape[1] == words:
+                    yield pa.record_batch([pa.array(_keys(lang, hashes, found).view(np.int64)), pa.array(count)], ["key", "n"])
 
-            def frequent(found: np.ndarray) -> np.ndarray:
-                bit = _keys(lang, hashes, found) & np.uint64(FILTER_BITS - 1)
-                return bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 == 1
+    return run
 
+
+def _spelled(bits: Broadcast) -> Rows:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, texts in _shards(batches):
+            symbols, distinct = numbered_words(texts)
             total = int(np.count_nonzero(symbols))
             yield pa.record_batch([pa.array([lang]), pa.array([None], pa.large_string()), pa.array([total])], ["lang", "phrase", "n"])
-            for found, count in PhraseIndex(symbols, MAX_WORDS).phrases(keep=frequent):
-                phrase = pc.binary_join_element_wise(*(words.take(pa.array(w - 1)) for w in found.T), pa.scalar(" ", pa.large_string()))
+            keep = _often(lang, word_hashes(distinct)[0], bits.value, MAX_WORDS - 1)
+            for found, count in PhraseIndex(symbols, MAX_WORDS).phrases(MAX_WORDS, keep):
+                phrase = pc.binary_join_element_wise(*(distinct.take(pa.array(w - 1)) for w in found.T), pa.scalar(" ", pa.large_string()))
                 yield pa.record_batch([pa.array([lang] * len(count), pa.string()), phrase, pa.array(count)], ["lang", "phrase", "n"])
 
     return run
 
 
-def _frequent_bits(docs: DataFrame) -> np.ndarray:
-    """The filter of all words and pairs that occur often enough, 8 MB at any size of corpus."""
-    often = docs.mapInArrow(_frequencies, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= MIN_COUNT)
+def _frequent_bits(hashed: DataFrame) -> np.ndarray:
+    """The filter of all keys of ``hashed`` (key, n) that occur often enough, 8 MB at any size of corpus."""
+    often = hashed.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= MIN_COUNT)
     bit = F.col("key").bitwiseAND(FILTER_BITS - 1)
     blocks = often.groupBy(F.floor(bit / BLOCK_BITS).alias("block")).agg(F.bitmap_construct_agg(bit % BLOCK_BITS).alias("bits"))
     bits = np.zeros((FILTER_BITS // BLOCK_BITS, BLOCK_BITS // 8), np.uint8)
@@ -173,12 +190,11 @@ def phrase_counts(docs: DataFrame) -> DataFrame:
     """(lang, phrase, n) for every phrase of up to ``MAX_WORDS`` words that occurs ``MIN_COUNT`` times
     or more in a language of ``docs`` (lang, text), and with a null phrase the language's number of words."""
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    bits = docs.sparkSession.sparkContext.broadcast(_frequent_bits(docs))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _count(bits.value)(batches)
-
-    counts = docs.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    context, known = docs.sparkSession.sparkContext, None
+    for words in range(2, MAX_WORDS):
+        bits = _frequent_bits(docs.mapInArrow(_hashed(known, words), "key long, n long"))
+        known = context.broadcast(bits if known is None else bits | known.value)
+    counts = docs.mapInArrow(_spelled(known), "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
     return counts.where(F.col("phrase").isNull() | (F.col("n") >= MIN_COUNT))
 
 
