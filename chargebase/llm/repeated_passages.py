@@ -9,7 +9,11 @@ The bytes around these places are sorted as a suffix array of many documents is
 column: each round puts one byte before every suffix, which reorders them stably by that byte
 (the Burrows-Wheeler step), and updates the length of the prefix that neighbours share. Suffixes
 that share ``LENGTH`` bytes or more are equal passages, and all but the first of them go. Spark's sorted
-shuffle files supply the places in order, so a task holds a few thousand at a time."""
+shuffle files supply the places in order, so a task holds a few thousand at a time.
+
+An anchor may stand in a third of all texts, as that of a licence line does. Its places never meet.
+Instead every string of ``LENGTH`` bytes that has such an anchor is hashed where it lies, the first place
+of each hash is found by minima that tasks take before they shuffle, and all other places go."""
 
 from __future__ import annotations
 
@@ -17,16 +21,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargebase.llm.arrow_text import mix, string_bytes, text_slices
 
 LENGTH = 100
-#: Bytes of an anchor. Longer ones recur less often by chance, but more are needed.
-ANCHOR = 40
+#: Bytes of an anchor. The longer it is, the more anchors are needed.
+ANCHOR = 24
 BEFORE = LENGTH - ANCHOR
-#: Places that a task sorts at once, if no anchor has more.
+#: Places that a task sorts at once, and the most that an anchor may have for its places to meet.
 PLACES = 5_000
 _BASE = 0x9E3779B97F4A7C15
 _OUTSIDE = 256
@@ -36,16 +40,22 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(n, base, np.uint64)]))
 
 
-def anchors(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, byte position and hash of the anchors of every text: for each ``LENGTH`` bytes, the
-    leftmost of the strings of ``ANCHOR`` bytes whose hash is smallest."""
+def _hashes(body: np.ndarray, size: int) -> np.ndarray:
+    """A 64-bit hash of the ``size`` bytes from each place on."""
+    # the hash of a stretch is a difference of running sums, brought to a common power
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((body.astype(np.uint64) + np.uint64(1)) * _powers(_BASE, len(body) - 1))])
+    return mix((sums[size:] - sums[:-size]) * _powers(pow(_BASE, -1, 1 << 64), len(body) - size))
+
+
+def anchors(column: pa.Array) -> tuple[np.ndarray, ...]:
+    """The anchors of every text: for each ``LENGTH`` bytes, the leftmost of the strings of ``ANCHOR`` bytes
+    whose hash is smallest. Row, byte position and hash of each, and the first and last start of the
+    ``LENGTH`` bytes that have it."""
     body, at = string_bytes(column)
     n = len(body) - ANCHOR + 1
     if n <= BEFORE:
-        return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.int64),)
-    # the hash of a stretch is a difference of running sums, brought to a common power
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((body.astype(np.uint64) + np.uint64(1)) * _powers(_BASE, len(body) - 1))])
-    hashes = mix((sums[ANCHOR:] - sums[:-ANCHOR]) * _powers(pow(_BASE, -1, 1 << 64), n - 1))
+        return (np.zeros(0, np.int64),) * 5
+    hashes = _hashes(body, ANCHOR)
     keys = (hashes >> np.uint64(32) << np.uint64(32)) | np.arange(n, dtype=np.uint64)
     # minima of all windows: of the part in one block of the window's size, and of that in the next
     window = BEFORE + 1
@@ -56,18 +66,37 @@ def anchors(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     least = np.minimum(tail[start], head[start + BEFORE]) & np.uint64(0xFFFFFFFF)
     row = np.repeat(np.arange(len(at) - 1), np.diff(at))[start]
     inside = start + LENGTH <= at[row + 1]
-    row, least = row[inside], least[inside].astype(np.int64)
-    new = np.ones(len(least), bool)
-    new[1:] = least[1:] != least[:-1]
-    return row[new], least[new] - at[row[new]], hashes[least[new]].view(np.int64)
+    row, least, start = row[inside], least[inside].astype(np.int64), start[inside]
+    new = np.flatnonzero(np.diff(least, prepend=-1))
+    row, least, first, last = row[new], least[new], start[new], start[np.append(new[1:], len(start)) - 1]
+    return row, least - at[row], hashes[least].view(np.int64), first - at[row], last - at[row]
+
+
+#: A place in one number, which shuffles in fewer bytes: 16 bits of the text's key, 34 of the position,
+#: and 7 each for how far before it the first and the last start lie.
+_KEY, _PLACE, _FIRST = 48, 14, 7
 
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch):
-            row, place, value = anchors(part["text"])
+            row, place, value, first, last = anchors(part["text"])
+            at = part["text_key"].to_numpy()[row] << _KEY | place << _PLACE | place - first << _FIRST | place - last
+            yield pa.record_batch([part["doc"].take(pa.array(row)), pa.array(at), pa.array(value)], ["doc", "at", "anchor"])
+
+
+def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The start and hash of every ``LENGTH`` bytes in the ranges of starts that each text is given."""
+    for batch in batches:
+        for part in text_slices(batch):
+            body, at = string_bytes(part["text"])
+            row, first, last = (np.array(x, np.int64) for x in zip(*((k, r["first"], r["last"]) for k, x in enumerate(part["ranges"].to_pylist()) for r in x)))
+            size = last - first + 1
+            row = np.repeat(row, size)
+            start = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size - first, size)
+            string = _hashes(body, LENGTH)[at[row] + start].view(np.int64)
             rows = pa.array(row)
-            yield pa.record_batch([part["doc"].take(rows), part["text_key"].take(rows), pa.array(place), pa.array(value)], ["doc", "text_key", "place", "anchor"])
+            yield pa.record_batch([pa.array(string), part["doc"].take(rows), part["text_key"].take(rows), pa.array(start)], ["string", "doc", "text_key", "start"])
 
 
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,6 +214,21 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([part["doc_id"], pa.array(np.diff(at)), pa.array(spans, span), pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "removed", "kept"])
 
 
+def _common_repeats(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """(doc, text_key, common): the strings of ``LENGTH`` bytes around ``places``, whose anchors are very
+    common, that also start earlier."""
+    keys = ["doc", "text_key"]
+    first, last = (F.col("place") - F.shiftright("at", bits).bitwiseAND(127) for bits in (_FIRST, 0))
+    ranges = places.groupBy(*keys).agg(F.collect_set(F.struct(first.alias("first"), last.alias("last"))).alias("ranges"))
+    strings = texts.join(ranges, keys).select(*keys, "text", "ranges").mapInArrow(_strings, "string long, doc long, text_key long, start long")
+    firsts = strings.groupBy("string").agg(F.min(F.struct("doc", "text_key", "start")).alias("place")).select("place.*")
+    new = firsts.groupBy(*keys).agg(F.collect_list("start").alias("new"))
+    starts = F.flatten(F.transform("ranges", lambda r: F.sequence(r["first"], r["last"])))
+    old = F.array_except(starts, F.coalesce("new", F.array().cast("array<long>")))
+    spans = F.transform(old, lambda start: F.struct(start.alias("start"), (start + LENGTH).alias("end")))
+    return ranges.join(new, keys, "left").select(*keys, spans.alias("common"))
+
+
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """(doc_id, n_bytes, removed, kept) for every row of ``docs`` (doc_id, text): the byte ranges whose
     content stands earlier in the corpus, and the text's other bytes.
@@ -202,9 +246,15 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     key, keys = "doc long, text_key long", ["doc", "text_key"]
     firsts = texts.groupBy(F.md5("text").alias("digest"), "text_key").agg(F.min("doc").alias("doc")).select(*keys, F.lit(True).alias("first"))
     texts = texts.join(firsts, keys, "left")
-    found = texts.where("first").select("doc_id", *keys, "text").mapInArrow(_anchors, f"{key}, place long, anchor long")
-    again = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    places = found.join(again, "anchor", "left_semi").groupBy(*keys).agg(F.collect_set(F.struct("place", "anchor")).alias("places"))
+    found = texts.where("first").select("doc_id", *keys, "text").mapInArrow(_anchors, "doc long, at long, anchor long")
+    times = found.groupBy("anchor").agg(F.count("*").alias("n"))
+    place = F.shiftright("at", _PLACE).bitwiseAND((1 << _KEY - _PLACE) - 1)
+    text_key = F.shiftrightunsigned("at", _KEY).alias("text_key")
+
+    def recurring(n: Column) -> DataFrame:
+        return found.join(times.where(n).select("anchor"), "anchor", "left_semi").select("doc", text_key, "at", place.alias("place"), "anchor")
+
+    places = recurring(F.col("n").between(2, PLACES)).groupBy(*keys).agg(F.collect_set(F.struct("place", "anchor")).alias("places"))
     around = (
         texts.where("first").join(places, keys).select("doc_id", *keys, "text", "places")
         .mapInArrow(_surroundings, f"{key}, place long, anchor long, around binary")
@@ -213,6 +263,9 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         around.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_repeats, f"{key}, start long, end long")
         .groupBy(*keys).agg(F.collect_set(F.struct("start", "end")).alias("repeats"))
     )
+    repeats = repeats.join(_common_repeats(texts.where("first"), recurring(F.col("n") > PLACES)), keys, "full").select(
+        *keys, F.concat(*(F.coalesce(c, F.array().cast("array<struct<start:long,end:long>>")) for c in ("repeats", "common"))).alias("repeats")
+    )
     ddl = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_bytes long, removed array<struct<start:long,end:long>>, kept binary"
     size = F.octet_length("text").cast("long")
     whole = F.when(F.col("first").isNull() & (size >= LENGTH), F.array(F.struct(F.lit(0).cast("long").alias("start"), size.alias("end"))))

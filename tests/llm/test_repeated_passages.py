@@ -1,5 +1,8 @@
 import random
 
+import pytest
+
+from chargebase.llm import repeated_passages
 from chargebase.llm.repeated_passages import LENGTH, remove_repeated_passages
 
 
@@ -28,7 +31,10 @@ def sample_texts(rng):
     return texts | {300 + i: passages[6][i : i + 130] for i in range(0, 1300, 90)}
 
 
-def test_matches_brute_force(spark):
+@pytest.mark.parametrize("most", [5_000, 3, 1])
+def test_matches_brute_force(spark, monkeypatch, most):
+    """Also where anchors count as very common after a few places."""
+    monkeypatch.setattr(repeated_passages, "PLACES", most)
     texts = sample_texts(random.Random(2))
     rows = [(i, t, 0) for i, t in texts.items()]
     random.Random(3).shuffle(rows)
