@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from chargebase.llm.arrow_text import text_slices
 from chargebase.llm.corpus_words import document_frequencies
+from chargebase.llm.spans import Taken
 from chargebase.session import stored
 
 KINDS = ("email", "ip", "card", "phone", "term")
@@ -35,8 +36,9 @@ MAX_DISCLOSURE = 0.9
 #: shares a bit with them by chance is dropped by a join.
 FILTER_BITS = 1 << 26
 BLOCK_BITS = 1 << 15
-#: A word must stand beside the value in this many different texts.
-MIN_TEXTS = 2
+#: A word must stand beside the value in this many different texts. Two may do so by chance, such as two
+#: leaflets of one shop.
+MIN_TEXTS = 3
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -91,7 +93,7 @@ def identifiers(text: str) -> list[Span]:
 
 def context(text: str, spans: list[Span]) -> list[tuple[str, str]]:
     """(value, word) for the words around each value, except parts of other values."""
-    near = []
+    near, taken = [], Taken((s, e) for s, _, e, _ in spans)
     for start, kind, end, value in spans:
         low = max(0, start - CONTEXT_CHARS)
         while low and text[low - 1].isalpha():
@@ -99,7 +101,7 @@ def context(text: str, spans: list[Span]) -> list[tuple[str, str]]:
         for m in chain(_TERM.finditer(text, low, start), _TERM.finditer(text, end)):
             if m.start() >= end + CONTEXT_CHARS:
                 break
-            if not any(s < m.end() and m.start() < e for s, _, e, _ in spans):
+            if not taken.meets(*m.span()):
                 near.append((f"{KINDS[kind]}:{value}", m[0].lower()))
     return near
 

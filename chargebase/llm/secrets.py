@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from chargebase.llm.arrow_text import text_slices
 from chargebase.llm.corpus_words import document_frequencies
+from chargebase.llm.spans import Taken
 from chargebase.session import stored
 
 KINDS = ("assign", "access", "hex", "guess")
@@ -68,18 +69,51 @@ def guess_bits(value: str, word_bits: dict[str, float]) -> float:
     for m in _DATES.finditer(value):
         parts[m.start()].append((m.start() + len(m[1]), _DATE_BITS[len(m[1]) == 4]))
     best = [0.0] + [math.inf] * len(value)
+    repeats = _Repeats(value)
     for i in range(len(value)):
         for j, bits in (*parts[i], (i + 1, tried[i])):
             best[j] = min(best[j], best[i] + bits + (1 if j > i + 1 else 0))
-            # the same part again and again costs its count
-            unit, times = value[i:j], 1
-            while len(unit) < 9 and value.startswith(unit, i + times * len(unit)):
-                times += 1
-                end = i + times * len(unit)
-                best[end] = min(best[end], best[i] + bits + math.log2(times) + 1)
+            repeats.relax(best, i, j, best[i] + bits)
     return best[-1]
 
 
+class _Repeats:
+    """The same part again and again costs its count."""
+
+    def __init__(self, value: str):
+        self.value = value
+        self.runs: dict[int, list[int]] = {}
+        self.cheapest: dict[tuple[int, int, int], tuple[float, int]] = {}
+
+    def until(self, i: int, unit: int) -> int:
+        """Where the value stops repeating itself every ``unit`` characters, from ``i`` on."""
+        if unit not in self.runs:
+            ends = list(range(unit, len(self.value) + unit))
+            for k in range(len(self.value) - unit - 1, -1, -1):
+                if self.value[k] == self.value[k + unit]:
+                    ends[k] = ends[k + 1]
+            self.runs[unit] = ends
+        return min(self.runs[unit][i], len(self.value))
+
+    def relax(self, best: list[float], i: int, j: int, bits: float) -> None:
+        """Lower ``best`` for all repeats of the part from ``i`` to ``j``, which costs ``bits`` with all before it.
+
+        An earlier start of the same run, at lower cost, wins from some count on, as a count costs
+        less and less to raise. So a run of any length is gone through about once."""
+        unit, end = j - i, self.until(i, j - i)
+        if end < j + unit:
+            return
+        run = (unit, end, i % unit)
+        least, start = self.cheapest.get(run, (math.inf, i))
+        for times in range(2, (end - i) // unit + 1):
+            stop = i + times * unit
+            if bits + math.log2(times) >= least + math.log2((stop - start) / unit):
+                break
+            best[stop] = min(best[stop], bits + math.log2(times) + 1)
+        if bits < least:
+            self.cheapest[run] = (bits, i)
+
+
 def patterns(text: str) -> list[tuple[int, int, int]]:
     """(start, number of its kind, end) of each match of the fixed patterns, in order."""
     found = [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if len(m[1]) >= 12]
@@ -95,12 +129,13 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             spans, values = [], []
             for text in part["text"].to_pylist():
                 found = patterns(text or "")
+                taken = Taken((s, e) for s, _, e in found)
                 spans.append([dict(zip(("start", "kind", "end"), s)) for s in found])
                 values.append(
                     [
                         {"value": m[1].rstrip(".,;:!?"), "start": m.start(1), "end": m.start(1) + len(m[1].rstrip(".,;:!?"))}
                         for m in _CONTEXT.finditer(text or "")
-                        if not any(s < m.end() and m.start(1) < e for s, _, e in found)
+                        if not taken.meets(m.start(1), m.end())
                     ]
                 )
             yield pa.record_batch([part["doc"], pa.array(spans, span), pa.array(values, value)], ["doc", "spans", "values"])

@@ -1,8 +1,9 @@
 """All personal data here is made up for the tests."""
 
 import re
+import time
 
-from chargebase.llm.private_data import KINDS, find_private_data, identifiers, mask_private_data, passes_luhn
+from chargebase.llm.private_data import CONTEXT_CHARS, KINDS, context, find_private_data, identifiers, mask_private_data, passes_luhn
 
 TEXTS = [
     None, "", "write to jo.doe+x@mail.example.com, not @a.b@c.d or x@y", "a@b.c@d.e f@g..h i@j-k.l-m",
@@ -32,6 +33,18 @@ def test_luhn():
     assert passes_luhn("4111111111111111") and not passes_luhn("4111111111111112")
 
 
+def test_words_near_many_values():
+    """The same as by comparing each word with each value, and quick for a text full of addresses."""
+    some = "mail jo@b.example.com or ann@c.example.com, 1.2.3.4, then +36 30 123-4567 soon. " * 8 + "far away " * 9 + "x@y.example.com end"
+    spans = identifiers(some)
+    words = [m for m in re.finditer(r"[^\W\d_]{3,}", some) if not any(s < m.end() and m.start() < e for s, _, e, _ in spans)]
+    near = [(f"{KINDS[k]}:{v}", m[0]) for s, k, e, v in spans for m in words if s - CONTEXT_CHARS <= m.end() <= s or e <= m.start() < e + CONTEXT_CHARS]
+    assert context(some, spans) == near
+    many = " ".join(f"write to u{i}@mail.example.com" for i in range(100_000))
+    started = time.monotonic()
+    assert len(context(many, identifiers(many))) > 200_000 and time.monotonic() - started < 30
+
+
 def documents(spark):
     rows = [(i, t, "x") for i, t in enumerate(TEXTS)]
     rows += [(100 + i, f"plain words number {i} about the garden and the river", "x") for i in range(60)]
