@@ -25,10 +25,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargebase.llm.arrow_text import mix, string_bytes, text_slices
+from chargebase.session import stored
 
 LENGTH = 100
 #: Bytes of an anchor. The longer it is, the more anchors are needed.
-ANCHOR = 24
+ANCHOR = 20
 BEFORE = LENGTH - ANCHOR
 #: Places that a task sorts at once, and the most that an anchor may have for its places to meet.
 PLACES = 5_000
@@ -77,6 +78,11 @@ def anchors(column: pa.Array) -> tuple[np.ndarray, ...]:
 _KEY, _PLACE, _FIRST = 48, 14, 7
 
 
+def _unpacked(at: int) -> tuple[int, int, int]:
+    place = at >> _PLACE & (1 << _KEY - _PLACE) - 1
+    return place, place - (at >> _FIRST & 127), place - (at & 127)
+
+
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch):
@@ -85,32 +91,40 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([part["doc"].take(pa.array(row)), pa.array(at), pa.array(value)], ["doc", "at", "anchor"])
 
 
+def _common_ranges(places: list[dict[str, int | None]]) -> list[tuple[int, int]]:
+    """The first and last start of the strings of each very common anchor, which has lost its number."""
+    return [_unpacked(p["at"])[1:] for p in places if p["anchor"] is None]
+
+
 def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The start and hash of every ``LENGTH`` bytes in the ranges of starts that each text is given."""
+    """The hash and first start of all strings of ``LENGTH`` bytes whose anchor is very common."""
     for batch in batches:
         for part in text_slices(batch):
             body, at = string_bytes(part["text"])
-            row, first, last = (np.array(x, np.int64) for x in zip(*((k, r["first"], r["last"]) for k, x in enumerate(part["ranges"].to_pylist()) for r in x)))
+            row, first, last = (np.array(x, np.int64) for x in zip(*((k, *r) for k, x in enumerate(part["places"].to_pylist()) for r in _common_ranges(x))))
             size = last - first + 1
             row = np.repeat(row, size)
             start = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size - first, size)
             string = _hashes(body, LENGTH)[at[row] + start].view(np.int64)
-            rows = pa.array(row)
+            # only the first place of a string here can be the first of all
+            order = np.lexsort((start, part["text_key"].to_numpy()[row], part["doc"].to_numpy()[row]))
+            string, first = np.unique(string[order], return_index=True)
+            start, rows = start[order[first]], pa.array(row[order[first]])
             yield pa.record_batch([pa.array(string), part["doc"].take(rows), part["text_key"].take(rows), pa.array(start)], ["string", "doc", "text_key", "start"])
 
 
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes around each anchor, as far as strings of ``LENGTH`` bytes with the anchor reach."""
+    """The bytes around each anchor, as far as the strings of ``LENGTH`` bytes that have it reach."""
     for batch in batches:
         for part in text_slices(batch):
             body, at = string_bytes(part["text"])
             data, rows, around = body.tobytes(), [], []
-            places = part["places"]
-            for k, found in enumerate(places.to_pylist()):
+            for k, found in enumerate(part["places"].to_pylist()):
                 for p in found:
-                    here = at[k] + p["place"]
-                    rows.append((k, p["place"], p["anchor"]))
-                    around.append(data[max(at[k], here - BEFORE) : min(at[k + 1], here + LENGTH)])
+                    if p["anchor"] is not None:
+                        place, first, last = _unpacked(p["at"])
+                        rows.append((k, place << _FIRST | place - first, p["anchor"]))
+                        around.append(data[at[k] + first : at[k] + last + LENGTH])
             k, place, anchor = (np.array(x, np.int64) for x in (zip(*rows) if rows else ([], [], [])))
             yield pa.record_batch(
                 [part["doc"].take(pa.array(k)), part["text_key"].take(pa.array(k)), pa.array(place), pa.array(anchor), pa.array(around, pa.binary())],
@@ -167,11 +181,11 @@ def repeated_starts(group: np.ndarray, order: np.ndarray, columns: np.ndarray) -
 
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for table in _whole_groups(batches, "anchor", PLACES):
-        doc, place, around = table["doc"].to_numpy(), table["place"].to_numpy(), table["around"].combine_chunks().cast(pa.large_binary())
+        doc, packed, around = table["doc"].to_numpy(), table["place"].to_numpy(), table["around"].combine_chunks().cast(pa.large_binary())
         _, offsets, data = around.buffers()
         at = np.frombuffer(offsets, np.int64)[around.offset : around.offset + len(around) + 1]
         length = np.diff(at).astype(np.int32)
-        lead = np.maximum(0, BEFORE - place).astype(np.int32)  # columns that lie before the text
+        place, lead = packed >> _FIRST, (BEFORE - (packed & 127)).astype(np.int32)  # lead: columns before the first start
         columns = np.full((len(doc), BEFORE + LENGTH), _OUTSIDE, np.int16)
         row = np.repeat(np.arange(len(doc), dtype=np.int32), length)
         column = np.arange(at[-1] - at[0], dtype=np.int32)
@@ -214,19 +228,27 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([part["doc_id"], pa.array(np.diff(at)), pa.array(spans, span), pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "removed", "kept"])
 
 
-def _common_repeats(texts: DataFrame, places: DataFrame) -> DataFrame:
-    """(doc, text_key, common): the strings of ``LENGTH`` bytes around ``places``, whose anchors are very
-    common, that also start earlier."""
-    keys = ["doc", "text_key"]
-    first, last = (F.col("place") - F.shiftright("at", bits).bitwiseAND(127) for bits in (_FIRST, 0))
-    ranges = places.groupBy(*keys).agg(F.collect_set(F.struct(first.alias("first"), last.alias("last"))).alias("ranges"))
-    strings = texts.join(ranges, keys).select(*keys, "text", "ranges").mapInArrow(_strings, "string long, doc long, text_key long, start long")
+def _known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The strings of each row's very common anchors, but for the ``new`` ones, joined where they overlap."""
+    for batch in batches:
+        common = []
+        for places, new in zip(batch["places"].to_pylist(), batch["new"].to_pylist()):
+            starts = np.unique(np.concatenate([np.arange(first, last + 1) for first, last in _common_ranges(places)]))
+            starts = np.setdiff1d(starts, np.array(new or [], np.int64), assume_unique=True)
+            runs = np.split(starts, np.flatnonzero(np.diff(starts) > LENGTH) + 1) if len(starts) else []
+            common.append([{"start": int(r[0]), "end": int(r[-1]) + LENGTH} for r in runs])
+        span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+        yield pa.record_batch([batch["doc"], batch["text_key"], pa.array(common, span)], ["doc", "text_key", "common"])
+
+
+def _common_repeats(placed: DataFrame, places: DataFrame) -> DataFrame:
+    """(doc, text_key, common): the strings of ``LENGTH`` bytes with very common anchors that also start
+    earlier."""
+    keys, some = ["doc", "text_key"], F.exists("places", lambda p: p["anchor"].isNull())
+    strings = placed.where(some).mapInArrow(_strings, "string long, doc long, text_key long, start long")
     firsts = strings.groupBy("string").agg(F.min(F.struct("doc", "text_key", "start")).alias("place")).select("place.*")
     new = firsts.groupBy(*keys).agg(F.collect_list("start").alias("new"))
-    starts = F.flatten(F.transform("ranges", lambda r: F.sequence(r["first"], r["last"])))
-    old = F.array_except(starts, F.coalesce("new", F.array().cast("array<long>")))
-    spans = F.transform(old, lambda start: F.struct(start.alias("start"), (start + LENGTH).alias("end")))
-    return ranges.join(new, keys, "left").select(*keys, spans.alias("common"))
+    return places.where(some).join(new, keys, "left").mapInArrow(_known, "doc long, text_key long, common array<struct<start:long,end:long>>")
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -247,23 +269,23 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     firsts = texts.groupBy(F.md5("text").alias("digest"), "text_key").agg(F.min("doc").alias("doc")).select(*keys, F.lit(True).alias("first"))
     texts = texts.join(firsts, keys, "left")
     found = texts.where("first").select("doc_id", *keys, "text").mapInArrow(_anchors, "doc long, at long, anchor long")
-    times = found.groupBy("anchor").agg(F.count("*").alias("n"))
-    place = F.shiftright("at", _PLACE).bitwiseAND((1 << _KEY - _PLACE) - 1)
-    text_key = F.shiftrightunsigned("at", _KEY).alias("text_key")
-
-    def recurring(n: Column) -> DataFrame:
-        return found.join(times.where(n).select("anchor"), "anchor", "left_semi").select("doc", text_key, "at", place.alias("place"), "anchor")
-
-    places = recurring(F.col("n").between(2, PLACES)).groupBy(*keys).agg(F.collect_set(F.struct("place", "anchor")).alias("places"))
+    times = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
+    # a very common anchor loses its number, and with it the company of its other places
+    number = F.when(F.col("n") <= PLACES, F.col("anchor")).alias("anchor")
+    at = F.col("at").bitwiseAND((1 << _KEY) - 1).alias("at")
+    places = stored(
+        found.join(times, "anchor").groupBy("doc", F.shiftrightunsigned("at", _KEY).alias("text_key")).agg(F.collect_set(F.struct(at, number)).alias("places")),
+        "repeated_passages",
+    )
+    placed = texts.where("first").join(places, keys).select("doc_id", *keys, "text", "places")
     around = (
-        texts.where("first").join(places, keys).select("doc_id", *keys, "text", "places")
-        .mapInArrow(_surroundings, f"{key}, place long, anchor long, around binary")
+        placed.mapInArrow(_surroundings, f"{key}, place long, anchor long, around binary")
     )
     repeats = (
         around.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_repeats, f"{key}, start long, end long")
         .groupBy(*keys).agg(F.collect_set(F.struct("start", "end")).alias("repeats"))
     )
-    repeats = repeats.join(_common_repeats(texts.where("first"), recurring(F.col("n") > PLACES)), keys, "full").select(
+    repeats = repeats.join(_common_repeats(placed, places), keys, "full").select(
         *keys, F.concat(*(F.coalesce(c, F.array().cast("array<struct<start:long,end:long>>")) for c in ("repeats", "common"))).alias("repeats")
     )
     ddl = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_bytes long, removed array<struct<start:long,end:long>>, kept binary"
