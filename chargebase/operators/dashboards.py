@@ -15,6 +15,7 @@ from chargebase.operators.sizing import broadcast_if_bounded
 from chargebase.session import checkpoint
 
 AC_PRICE_BIN_WIDTH = Decimal("28.3")  # HUF per kWh
+AC_PRICE_LIMIT = 10_000
 
 
 def station_attributes(clean: DataFrame) -> DataFrame:
@@ -202,19 +203,17 @@ def availability_centroids(clean: DataFrame) -> DataFrame:
 
 def ac_price_histogram(clean: DataFrame, width: Decimal = AC_PRICE_BIN_WIDTH) -> DataFrame:
     """AC price counts in fixed bins of ``width`` anchored at 0, computed in decimals, with the
-    empty bins between the lowest and highest occupied bin included. The bin range is generated
-    as a distributed range, so an outlying price cannot make one task emit every bin."""
+    empty bins between the lowest and highest occupied bin included. Prices of ``AC_PRICE_LIMIT``
+    or more, which are typing errors, are counted together in a row without ``bin_start``."""
     spark = clean.sparkSession
     w = F.lit(width).cast("decimal(10,1)")
     price = F.col("ac_price_huf_kwh").cast("decimal(27,10)")
-    binned = clean.where(price.isNotNull()).select(F.call_function("div", price, w).alias("bin"))
+    binned = clean.where(price.isNotNull()).select(F.when(price < AC_PRICE_LIMIT, F.call_function("div", price, w)).alias("bin"))
     # read twice, for the range of bins and for their counts
     counts = checkpoint(binned.groupBy("bin").agg(F.count(F.lit(1)).alias("stations")))
     lo, hi = counts.agg(F.min("bin"), F.max("bin")).first()
-    if lo is None:
-        return spark.createDataFrame([], "bin_start decimal(10,1), stations bigint")
-    bins = spark.range(lo, hi + 1).withColumnRenamed("id", "bin")
-    return bins.join(counts, "bin", "left").select(
+    bins = spark.range(0 if lo is None else lo, 0 if hi is None else hi + 1).select(F.col("id").alias("bin"))
+    return bins.join(counts, "bin", "left").unionByName(counts.where("bin is null")).select(
         (F.col("bin").cast("decimal(20,0)") * w).cast("decimal(10,1)").alias("bin_start"),
         F.coalesce(F.col("stations"), F.lit(0)).cast("long").alias("stations"),
     ).orderBy("bin_start")

@@ -60,11 +60,12 @@ FROM clean GROUP BY 1;
 -- name: ac_price_histogram
 WITH b AS (
     SELECT CAST(floor(CAST(ac_price_huf_kwh AS DECIMAL(20, 2)) / CAST(28.3 AS DECIMAL(10, 1))) AS BIGINT) AS bin
-    FROM clean WHERE ac_price_huf_kwh IS NOT NULL
+    FROM clean WHERE ac_price_huf_kwh < 10000
 ), c AS (SELECT bin, count(*) AS n FROM b GROUP BY bin),
 r AS (SELECT unnest(range(min(bin), max(bin) + 1)) AS bin FROM c HAVING count(*) > 0)
 SELECT CAST(r.bin * CAST(28.3 AS DECIMAL(10, 1)) AS DECIMAL(10, 1)) AS bin_start, coalesce(c.n, 0) AS stations
-FROM r LEFT JOIN c ON r.bin = c.bin;
+FROM r LEFT JOIN c ON r.bin = c.bin
+UNION ALL SELECT NULL, count(*) FROM clean WHERE ac_price_huf_kwh >= 10000 HAVING count(*) > 0;
 
 -- name: priced_sample
 SELECT station_id, usage_cost, ac_price_huf_kwh, dc_price_huf_kwh, time_based_price_huf_min

@@ -3,7 +3,7 @@ far from any station. Distances are column arithmetic; neighbour search uses gri
 
 from __future__ import annotations
 
-import math
+import json
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from chargebase.functions.geo import EARTH_RADIUS_KM, degree_distance, haversine_km, mercator_distance_km
-from chargebase.operators.geocode import cell_size_for, places_by_cell, point_cell
-from chargebase.operators.sizing import broadcast_if_bounded
+from chargebase.functions.geo import KM_PER_DEGREE_LAT, degree_distance, haversine_km, mercator_distance_km
 from chargebase.session import checkpoint
 
 # Query points (lon, lat) of the nearest-station report: central Budapest and Hódmezővásárhely.
 DEFAULT_QUERY_POINTS = ((19.0402, 47.4979), (20.3188, 46.4303))
-HALF_CIRCUMFERENCE_KM = math.pi * EARTH_RADIUS_KM
+#: Edges of grid cells, from wide to small, each a whole number of the next.
+CELL_STEP = 4
+CELL_DEGREES = tuple(16.0 / CELL_STEP**n for n in range(6))
 
 
 def reportable_stations(stations: DataFrame) -> DataFrame:
@@ -55,51 +55,60 @@ def nearest_stations(stations: DataFrame, points=DEFAULT_QUERY_POINTS, k: int =
     )
 
 
-def k_nearest(points: DataFrame, stations: DataFrame, k: int, start_radius_km: float = 5.0, growth: float = 8.0) -> DataFrame:
-    """Exact k nearest stations (haversine, ties to the smaller station_id) for every point.
+def _near_cells(found: DataFrame, edge: float, k: int) -> DataFrame:
+    """The rows of ``found`` whose cell, ``edge`` degrees wide, may hold one of the point's k nearest stations.
 
-    ``points`` has (point_id, latitude, longitude); ``stations`` has (station_id, latitude,
-    longitude). Rounds of growing radius: points are replicated into the grid cells of their
-    search circle, joined to stations by cell, and cut to k per point by a partial per-point
-    limit before the shuffle. A point is settled once k candidates lie within the radius (no
-    station outside can be nearer); the rest go to the next, larger radius. The last radius
-    spans the globe, so every point ends with min(k, stations) rows. Unsettled points are
-    written to the checkpoint folder between rounds to keep the plan short."""
-    # every round reads the stations again, so their coordinates are materialised once
-    located = checkpoint(stations.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
-        F.col("station_id"), F.col("latitude").alias("s_lat"), F.col("longitude").alias("s_lon")
+    Each row pairs a point with a cell and its number of stations ``n``. Taken in order of their farthest
+    corner, the cells that hold k stations between them bound the distance of the k-th nearest; a cell
+    that begins beyond that bound can go."""
+    middle = haversine_km(F.col("q_lat"), F.col("q_lon"), (F.col("row") + 0.5) * edge - 90, (F.col("column") + 0.5) * edge - 180)
+    reach = edge * KM_PER_DEGREE_LAT * 1.001  # half an edge each along a meridian and a parallel
+    point = Window.partitionBy("point_id")
+    held = F.sum("n").over(point.orderBy("_middle", "row", "column").rowsBetween(Window.unboundedPreceding, 0))
+    bound = F.min(F.when(F.col("_held") >= k, F.col("_middle") + reach)).over(point)
+    ranked = found.withColumn("_middle", middle).withColumn("_held", held).withColumn("_bound", bound)
+    return ranked.where(F.col("_bound").isNull() | (F.col("_middle") - reach <= F.col("_bound"))).select(*found.columns)
+
+
+def near_candidates(points: DataFrame, stations: DataFrame, k: int) -> DataFrame:
+    """(point_id, q_lat, q_lon, station_id, s_lat, s_lon): for each point a few stations, among them its k
+    nearest. ``k_nearest`` describes the arguments.
+
+    Stations are counted per grid cell, and the cells near a point are narrowed down from wide to small
+    ones, so how many pairs a point gets depends neither on how far nor on how dense stations are."""
+    finest = CELL_DEGREES[-1]
+    row, column = (F.floor((F.col(c) + half) / finest).cast("long").alias(name) for c, half, name in (("latitude", 90, "row"), ("longitude", 180, "column")))
+    located = checkpoint(stations.where("latitude is not null and longitude is not null").select(
+        "station_id", F.col("latitude").alias("s_lat"), F.col("longitude").alias("s_lon"), row, column
     ))
-    remaining = points.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
-        "point_id", F.col("latitude").alias("q_lat"), F.col("longitude").alias("q_lon")
+    cells = [checkpoint(located.groupBy("row", "column").agg(F.count("*").alias("n")))]
+    above = [F.floor(F.col(c) / CELL_STEP).alias(c) for c in ("row", "column")]
+    for _ in CELL_DEGREES[1:]:
+        cells.append(cells[-1].groupBy(*above).agg(F.sum("n").alias("n")))
+    # the widest cells are a few hundred on the whole globe
+    widest = json.dumps([c.asDict() for c in cells.pop().collect()])
+    found = points.where("latitude is not null and longitude is not null").select(
+        "point_id", F.col("latitude").alias("q_lat"), F.col("longitude").alias("q_lon"),
+        F.inline(F.from_json(F.lit(widest), "array<struct<row:long,column:long,n:long>>")),
     )
-    results = []
-    radius = start_radius_km
-    while True:
-        final = radius >= HALF_CIRCUMFERENCE_KM
-        if final:
-            radius = HALF_CIRCUMFERENCE_KM * 1.001
-        cell = cell_size_for(radius)
-        q_cells = broadcast_if_bounded(places_by_cell(remaining, radius, cell, lat="q_lat", lon="q_lon"))
-        clat, clon = point_cell(F.col("s_lat"), F.col("s_lon"), cell)
-        s_cells = located.select("*", clat.alias("cell_lat"), clon.alias("cell_lon"))
-        pairs = s_cells.join(q_cells, ["cell_lat", "cell_lon"]).select(
-            "point_id", "station_id", haversine_km(F.col("q_lat"), F.col("q_lon"), F.col("s_lat"), F.col("s_lon")).alias("distance_km")
-        ).where(F.col("distance_km") <= F.lit(radius))
-        w = Window.partitionBy("point_id").orderBy("distance_km", "station_id")
-        top = checkpoint(pairs.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k))
-        if final:
-            results.append(top)
-            break
-        settled = top.where(F.col("rank") == k).select("point_id")
-        results.append(top.join(settled, "point_id", "left_semi"))
-        remaining = checkpoint(remaining.join(settled, "point_id", "left_anti"))
-        if remaining.isEmpty():
-            break
-        radius *= growth
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out.select("point_id", "rank", "station_id", "distance_km")
+    point = ["point_id", "q_lat", "q_lon"]
+    for edge in CELL_DEGREES[:-1]:
+        inside = cells.pop().select("*", *(F.floor(F.col(c) / CELL_STEP).alias(f"_{c}") for c in ("row", "column")))
+        near = _near_cells(found, edge, k).select(*point, F.col("row").alias("_row"), F.col("column").alias("_column"))
+        found = near.join(inside, ["_row", "_column"]).select(*point, "row", "column", "n")
+    return _near_cells(found, finest, k).join(located, ["row", "column"]).select(*point, "station_id", "s_lat", "s_lon")
+
+
+def k_nearest(points: DataFrame, stations: DataFrame, k: int) -> DataFrame:
+    """Exact k nearest stations (haversine, ties to the smaller station_id) for every point.
+
+    ``points`` has (point_id, latitude, longitude); ``stations`` has (station_id, latitude,
+    longitude). Every point with coordinates ends with min(k, stations) rows."""
+    distance = haversine_km(F.col("q_lat"), F.col("q_lon"), F.col("s_lat"), F.col("s_lon"))
+    pairs = near_candidates(points, stations, k).select("point_id", "station_id", distance.alias("distance_km"))
+    nearest = Window.partitionBy("point_id").orderBy("distance_km", "station_id")
+    ranked = pairs.withColumn("rank", F.row_number().over(nearest).cast("int")).where(F.col("rank") <= k)
+    return ranked.select("point_id", "rank", "station_id", "distance_km")
 
 
 def nearest_stations_batch(stations: DataFrame, places: DataFrame, k: int = 10) -> DataFrame:
@@ -111,13 +120,12 @@ def nearest_stations_batch(stations: DataFrame, places: DataFrame, k: int = 10)
 
 def uncovered_places(stations: DataFrame, places: DataFrame, max_km: float = 50.0) -> DataFrame:
     """Places whose nearest operational station is farther than ``max_km`` (or that have none),
-    with that station and distance. The nearest station of every place is found with the
-    growing-radius search (starting small, so dense areas produce few candidate pairs)."""
+    with that station and distance."""
     operational = stations.where(F.col("is_operational") == F.lit(True)).select(
         "station_id", F.col("latitude").cast("double").alias("latitude"), F.col("longitude").cast("double").alias("longitude")
     )
     pts = places.select(F.col("place_id").alias("point_id"), "latitude", "longitude")
-    nearest = k_nearest(pts, operational, 1, start_radius_km=min(max_km, 5.0))
+    nearest = k_nearest(pts, operational, 1)
     joined = places.select("place_id", "display_name").join(
         nearest.select(F.col("point_id").alias("place_id"), F.col("station_id").alias("nearest_station_id"), F.col("distance_km").alias("nearest_km")),
         "place_id", "left",

@@ -50,13 +50,14 @@ def _write_raw_layer(spark, landings, out):
     return spark.read.parquet(f"{out}/raw").select(*RAW_COLUMNS)
 
 
-def ingest_json_landings(spark: SparkSession, source_dir: str) -> DataFrame:
+def ingest_json_landings(spark: SparkSession, source_dir: str, country_code: str | None = None) -> DataFrame:
     """Writes the flat raw layer from the directory service's own JSON responses, the ``*.json`` files in
-    ``source_dir``, each an array of records. What can't be read is quarantined with its file name."""
+    ``source_dir``, each an array of records; with ``country_code``, such as HU, only that country's. What
+    can't be read is quarantined with its file name."""
     out = run_folder(spark, "ingest_json_landings")
     records, unreadable = src.read_json_responses(spark, f"{source_dir.rstrip('/')}/*.json")
     tables.write_parquet(unreadable, f"{out}/unreadable")
-    return _write_raw_layer(spark, records, out)
+    return _write_raw_layer(spark, src.in_country(records, country_code), out)
 
 
 def latest_station_versions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -263,8 +264,9 @@ def upsert_stations(spark: SparkSession, source_dir: str, cutoff: str = DEFAULT_
 
 
 def verify_load(spark: SparkSession, source_dir: str, stations_table: str | None = None) -> DataFrame:
-    """Post-load check of a freshly loaded stations table: rows, rows without coordinates, duplicate keys."""
-    return loading.verify_load(load_cleaned_stations(spark, source_dir, stations_table))
+    """Post-load check of a stored stations table, by default a freshly loaded one: rows, rows without
+    coordinates, duplicate keys."""
+    return loading.verify_load(spark.read.parquet(stations_table) if stations_table else load_cleaned_stations(spark, source_dir))
 
 
 # ---- reports over the stations table --------------------------------------------------------
@@ -459,9 +461,13 @@ def ac_price_histogram(spark: SparkSession, source_dir: str, cleaned_table: str
     return dashboards.ac_price_histogram(_clean(spark, source_dir, cleaned_table, selection))
 
 
-def cross_filtered_growth(spark: SparkSession, source_dir: str, cleaned_table: str | None = None, selection: Selection = None) -> DataFrame:
-    """Monthly growth of the stations in the selected (status, operator) marks."""
-    return dashboards.cross_filtered_growth(_clean(spark, source_dir, cleaned_table, selection))
+def cross_filtered_growth(
+    spark: SparkSession, source_dir: str, cleaned_table: str | None = None, selection: Selection = None,
+    marks: list[tuple[str | None, str | None]] | None = None,
+) -> DataFrame:
+    """Monthly growth of the stations in the selected (status, operator) ``marks``, by default the three largest."""
+    chosen = None if marks is None else spark.createDataFrame(marks, "status string, operator string")
+    return dashboards.cross_filtered_growth(_clean(spark, source_dir, cleaned_table, selection), chosen)
 
 
 def county_filtered_kpis(spark: SparkSession, source_dir: str, cleaned_table: str | None = None, selection: Selection = None) -> DataFrame:

@@ -64,10 +64,12 @@ def read_poi_json(spark: SparkSession, path: str, country_code: str | None = Non
     """Scan station records landed as JSON (JSON Lines by default; ``multi_line`` for files
     holding one JSON array or pretty-printed objects, which cannot be split) with the declared
     nested schema, optionally keeping one country by its ISO code (case-insensitive)."""
-    df = spark.read.schema(POI_LANDINGS_DDL).option("multiLine", multi_line).option("mode", "FAILFAST").json(path)
-    if country_code:
-        df = df.where(F.upper(F.col("AddressInfo.Country.ISOCode")) == F.lit(country_code.upper()))
-    return df
+    return in_country(spark.read.schema(POI_LANDINGS_DDL).option("multiLine", multi_line).option("mode", "FAILFAST").json(path), country_code)
+
+
+def in_country(landings: DataFrame, country_code: str | None) -> DataFrame:
+    """The records of one country by its ISO code, in any case, or all without one."""
+    return landings.where(F.upper("AddressInfo.Country.ISOCode") == country_code.upper()) if country_code else landings
 
 
 def read_json_responses(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:

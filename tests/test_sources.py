@@ -1,8 +1,10 @@
+import json
 import os
 
 from pyspark.sql import functions as F
 
 from chargebase.operators import loading
+from chargebase.plans import jobs
 from chargebase.schemas import STATIONS_COLUMNS
 from chargebase.sources import landings as src
 from chargebase.sources import tables
@@ -19,8 +21,7 @@ def test_json_landings_round_trip_and_country_filter(spark, small_dir, tmp_path)
 
 
 def test_csv_export_files_load_like_cleaned_rows(spark, small_dir, tmp_path):
-    from chargebase.plans import jobs
-
+    
     clean = jobs.clean_stations(spark, small_dir)
     tables.write_csv(clean.withColumnRenamed("station_id", "ID"), str(tmp_path / "export"))
     cells = tables.read_export_cells(spark, str(tmp_path / "export"))
@@ -40,3 +41,11 @@ def test_append_stations(spark, tmp_path):
     tables.append_stations(df, str(tmp_path / "t"))
     tables.append_stations(df.where("station_id = 2"), str(tmp_path / "t"))
     assert spark.read.parquet(str(tmp_path / "t")).count() == 3
+
+
+def test_json_responses_of_one_country(spark, tmp_path):
+    """The records are made up for the test."""
+    records = [{"ID": i, "AddressInfo": {"Country": {"ISOCode": c}}} for i, c in enumerate(["HU", "hu", "AT", None])]
+    (tmp_path / "response.json").write_text(json.dumps(records))
+    ids = lambda code: sorted(r.ID if "ID" in r else r[0] for r in jobs.ingest_json_landings(spark, str(tmp_path), code).collect())
+    assert ids("hu") == [0, 1] and ids(None) == [0, 1, 2, 3]

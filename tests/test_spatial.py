@@ -2,7 +2,7 @@ import math
 import random
 
 from chargebase.operators.geocode import nearest_place
-from chargebase.operators.spatial import city_coverage_hull, k_nearest
+from chargebase.operators.spatial import city_coverage_hull, k_nearest, near_candidates
 
 R = 6371.0088
 
@@ -50,13 +50,22 @@ def test_k_nearest_equals_brute_force(spark):
     st = spark.createDataFrame(stations, "station_id bigint, latitude double, longitude double")
     pt = spark.createDataFrame(points, "point_id bigint, latitude double, longitude double")
     got = {}
-    for r in k_nearest(pt, st, 7, start_radius_km=2.0).collect():
+    for r in k_nearest(pt, st, 7).collect():
         got.setdefault(r.point_id, []).append((r.rank, r.station_id))
     for pid, lat, lon in points:
         want = sorted((hav(lat, lon, slat, slon), sid) for sid, slat, slon in stations)[:7]
         assert [s for _, s in sorted(got[pid])] == [sid for _, sid in want]
 
 
+def test_remote_and_dense_places_meet_few_stations(spark):
+    dense = [(5000 + i, lat, lon) for i, lat, lon in _random_points(3000, 6, lat=(47.4, 47.6), lon=(18.9, 19.3))]
+    st = spark.createDataFrame(_random_points(2000, 5) + dense, "station_id bigint, latitude double, longitude double")
+    places = [(1, -40.0, 170.0), (2, 48.0, -179.9), (3, 89.0, 0.0), (4, 47.5, 19.1), (5, 46.0, 17.0), (6, 47.0, None)]
+    pt = spark.createDataFrame(places, "point_id bigint, latitude double, longitude double")
+    pairs = {r.point_id: r["count"] for r in near_candidates(pt, st, 5).groupBy("point_id").count().collect()}
+    assert set(pairs) == {1, 2, 3, 4, 5} and all(5 <= n <= 300 for n in pairs.values()), pairs
+
+
 def test_k_nearest_fewer_stations_than_k(spark):
     st = spark.createDataFrame([(1, 47.0, 19.0), (2, -30.0, 150.0)], "station_id bigint, latitude double, longitude double")
     pt = spark.createDataFrame([(9, 47.5, 19.5)], "point_id bigint, latitude double, longitude double")

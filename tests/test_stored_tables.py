@@ -132,3 +132,29 @@ def test_expansion_sites_follow_the_largest_gap(spark, small_dir):
     places = StationLayers(spark, small_dir).gazetteer
     first = expansion_sites(none, places, 2).collect()
     assert first[0].gap_km is None and first[0].place_id == places.agg(F.min("place_id")).first()[0] and first[1].gap_km > 0
+
+
+def test_verify_a_stored_table(spark, small_dir):
+    table = jobs.write_stations_table(spark, small_dir)
+    stored = spark.read.parquet(table)
+    stored.union(stored.limit(1)).write.parquet(f"{table}-twice")
+    checks = [jobs.verify_load(spark, "/nowhere", stations_table=path).first() for path in (table, f"{table}-twice")]
+    n = stored.count()
+    assert [(c.total_rows, c.missing_coordinates, c.duplicate_keys) for c in checks] == [(n, 0, 0), (n + 1, 0, 1)]
+
+
+def test_growth_of_selected_marks_adds_up(spark, small_dir):
+    cleaned = jobs.run_cleaning(spark, small_dir)["stations"]
+    marks = [(r.status, r.operator) for r in jobs.operator_scorecard(spark, small_dir, cleaned_table=cleaned).collect()]
+
+    def total(picked):
+        return sum(r.stations for r in jobs.cross_filtered_growth(spark, small_dir, cleaned_table=cleaned, marks=picked).collect())
+
+    assert total(marks) == spark.read.parquet(cleaned).count() == total(marks[:4]) + total(marks[4:]) and total([]) == 0
+
+
+def test_absurd_prices_share_one_row(spark):
+    df = spark.sql("SELECT CAST(p AS DECIMAL(20,2)) ac_price_huf_kwh FROM VALUES ('1'), ('99999999999'), ('10000'), ('60'), (NULL) t(p)")
+    got = {r[0] if r[0] is None else float(r[0]): r[1] for r in dashboards.ac_price_histogram(df).collect()}
+    assert got == {0: 1, 28.3: 0, 56.6: 1, None: 2}
+    assert [tuple(r) for r in dashboards.ac_price_histogram(df.where("ac_price_huf_kwh >= 10000")).collect()] == [(None, 2)]
