@@ -37,6 +37,8 @@ BOILERPLATE = [
     "uses cookies", "accept cookies", "accept all cookies", "enable javascript", "lorem ipsum",
     "skip to content", "skip to main content", "subscribe to our newsletter",
 ]
+#: A line of so many times a phrase's length isn't condemned by it.
+BOILERPLATE_LENGTHS = 10
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -70,7 +72,8 @@ def line_passes(line: Column) -> Column:
     lower = F.lower(line)
     fails = F.length(F.regexp_replace(line, NOT_MARKS, "")) > _word_count(line) * MAX_MARKS_PER_WORD
     for phrase in BOILERPLATE:
-        fails |= F.contains(lower, F.lit(phrase))
+        # a long line is prose that mentions the phrase
+        fails |= F.contains(lower, F.lit(phrase)) & (F.length(line) < len(phrase) * BOILERPLATE_LENGTHS)
     return ~fails
 
 
@@ -174,10 +177,13 @@ def _named_once(df: DataFrame, value: Column) -> DataFrame:
 def clean_documents(docs: DataFrame) -> DataFrame:
     """The kept documents with the columns of ``docs``; ``text`` has only its good lines, and
     ``n_chars``, if there is one, counts them."""
-    good = assess_lines(docs).where("quality.kept").withColumn("text", F.col("quality.clean_text"))
+    # other columns stay inside a struct, where no name of theirs can clash
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
+    good = assess_lines(docs.select(others.alias("doc"), "text")).where("quality.kept")
+    new = {"text": F.col("quality.clean_text")}
     if "n_chars" in docs.columns:
-        good = good.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return good.select(*[F.col(f"`{c}`") for c in docs.columns])
+        new["n_chars"] = F.length("quality.clean_text").cast(docs.schema["n_chars"].dataType)
+    return good.select(*[new.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -121,8 +121,10 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     """``docs`` in the mixture's proportions: each row as often as the mixture takes its words, to
     the nearest whole number, so no text is cut."""
     times = F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int")
-    copies = mixed_words(docs).withColumn("times", times).where("times > 0")
-    return copies.select("doc", F.explode(F.sequence(F.lit(1), F.col("times")))).select("doc.*")
+    words = F.size(words_of(F.coalesce("text", F.lit(""))))
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("whole"), "doc_id", "source", words.alias("size"))
+    copies = mixed_words(whole).withColumn("times", times).where("times > 0")
+    return copies.select("doc.whole", F.explode(F.sequence(F.lit(1), F.col("times")))).select("whole.*")
 
 
 def document_mixture(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -76,3 +76,10 @@ def test_sentence_marks_of_other_scripts(spark):
 
 def test_empty_table(spark):
     assert clean_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_a_long_line_may_mention_boilerplate(spark):
+    """One paragraph a line; a short line with the same phrase goes."""
+    long = "The committee read the shop's privacy policy aloud, " + " ".join(f"then clause{i} for reader{i}" for i in range(20)) + ", so it went on."
+    docs = spark.createDataFrame([(1, f"{long}\nPrivacy policy and imprint.")], "doc_id long, text string")
+    assert [r.text for r in clean_documents(docs).collect()] == [long]
