@@ -14,11 +14,11 @@ from chargebase.functions.county import standardize_county as county_of
 from chargebase.functions.operator import normalize_operator as operator_of
 from chargebase.functions.operator import tesla_type as tesla_type_of
 from chargebase.functions.tariff import with_tariff
-from chargebase.operators import audits, cleaning, dashboards, history, loading, profiling, quality, reports, snapshots, spatial
+from chargebase.operators import audits, cleaning, dashboards, history, loading, outages, profiling, quality, reports, snapshots, spatial
 from chargebase.operators import connections as conn_ops
 from chargebase.plans.layers import StationLayers
 from chargebase.schemas import CLEAN_COLUMNS, RAW_COLUMNS, STATION_CSV_ROWS_DDL, STATIONS_COLUMNS, TARIFF_COLUMNS
-from chargebase.session import run_folder
+from chargebase.session import run_folder, stored
 from chargebase.sources import landings as src
 from chargebase.sources import tables
 
@@ -142,9 +142,11 @@ def run_cleaning(spark: SparkSession, source_dir: str, out: str | None = None) -
     layers = StationLayers(spark, source_dir)
     out = out or run_folder(spark, "cleaning")
     paths = {name: f"{out}/{name}" for name in ("stations", "connections", "validation", "stations_csv", "connections_csv")}
+    # the landings are folded once: all outputs come from the stored current versions
+    layers.latest = stored(layers.latest, "current_versions")
     tables.write_parquet(layers.clean, paths["stations"])
+    clean = layers.clean = spark.read.parquet(paths["stations"])
     tables.write_parquet(layers.connections, paths["connections"])
-    clean = spark.read.parquet(paths["stations"])
     conns = spark.read.parquet(paths["connections"])
     report = quality.validation_report(layers.latest, clean, conns)
     tables.write_parquet(report.withColumn("quality_score", quality.quality_score()), paths["validation"])
@@ -491,6 +493,18 @@ def network_snapshots_monthly(spark: SparkSession, source_dir: str) -> DataFrame
     return snapshots.network_snapshots(layers.raw_flat, layers.gazetteer)
 
 
+def connector_availability_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of working connectors per connector type at each month's end, to see which types fail and when."""
+    layers = StationLayers(spark, source_dir)
+    return snapshots.connector_availability(src.connector_lists(layers.landings, layers.path("connector_landings")))
+
+
+def operator_price_index_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly AC price index of each operator, chained over the stations that it had in both months."""
+    layers = StationLayers(spark, source_dir)
+    return snapshots.operator_price_index_monthly(layers.raw_flat, layers.gazetteer)
+
+
 # ---- quality and profiling -----------------------------------------------------------------
 
 def validation_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -590,6 +604,11 @@ def price_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.price_change_log(StationLayers(spark, source_dir).versions)
 
 
+def station_outages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Start, end and number of reports of each station's outages, by its status reports."""
+    return outages.station_outages(outages.status_reports(StationLayers(spark, source_dir).raw_flat))
+
+
 # ---- spatial -------------------------------------------------------------------------------
 
 def nearest_stations(spark: SparkSession, source_dir: str, stations_table: str | None = None) -> DataFrame:

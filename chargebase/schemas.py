@@ -27,6 +27,9 @@ POI_LANDINGS_DDL = (
     "OperatorInfo STRUCT<ID: INT, Title: STRING>, GeneralComments STRING, DataQualityLevel INT"
 )
 
+#: Connector lists that were landed without the rest of the station's record.
+CONNECTOR_LANDINGS_DDL = f"ID BIGINT, fetch_id BIGINT, landed_at TIMESTAMP, DateLastStatusUpdate STRING, Connections ARRAY<{CONNECTION_STRUCT_DDL}>"
+
 GAZETTEER_DDL = (
     "place_id BIGINT, latitude DOUBLE, longitude DOUBLE, display_name STRING, place_rank INT, "
     "address STRUCT<county: STRING, state: STRING, state_district: STRING, `ISO3166-2-lvl6`: STRING, "

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from chargebase.schemas import FETCH_RUNS_DDL, GAZETTEER_DDL, POI_LANDINGS_DDL
+from chargebase.schemas import CONNECTOR_LANDINGS_DDL, FETCH_RUNS_DDL, GAZETTEER_DDL, POI_LANDINGS_DDL
 from chargebase.session import stored
 
 # Expected source paths of the landed record and their clean names, in output order.
@@ -91,6 +91,14 @@ def read_fetch_runs(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FETCH_RUNS_DDL).parquet(path)
 
 
+def connector_lists(landings: DataFrame, connector_path: str) -> DataFrame:
+    """The connector list of every landed version: those of station records, and those at ``connector_path``
+    that landed alone (``connectors_only``)."""
+    alone = landings.sparkSession.read.schema(CONNECTOR_LANDINGS_DDL).parquet(connector_path)
+    columns = [F.col("ID").alias("station_id"), "fetch_id", "landed_at", F.col("DateLastStatusUpdate").alias("status_updated"), F.col("Connections").alias("connections")]
+    return landings.select(*columns, F.lit(False).alias("connectors_only")).unionByName(alone.select(*columns, F.lit(True).alias("connectors_only")))
+
+
 def _path_column(path: str) -> Column:
     """Null-safe nested field access: a NULL parent struct yields NULL."""
     parts = path.split(".")

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ("poi_landings", "fetch_runs", "gazetteer", "station_csv_rows")
+TABLES = ("poi_landings", "connector_landings", "fetch_runs", "gazetteer", "station_csv_rows")
 LIBRARY = Path(__file__).resolve().parent.parent / "chargebase"
 
 

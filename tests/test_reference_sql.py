@@ -12,6 +12,8 @@ CASES = [
     ("landing_lateness", "operators/landing_lateness.sql"),
     ("station_change_log", "operators/station_change_log.sql"),
     ("station_history_scd2", "operators/station_history_scd2.sql"),
+    ("station_outages", "operators/station_outages.sql"),
+    ("connector_availability_history", "operators/connector_availability.sql"),
 ]
 
 
