@@ -2,8 +2,10 @@
 
 A syncmer is a run of ``KMER`` words whose smallest word, by hash, stands first or last in it. Only
 the run itself decides, not what surrounds it, so a passage has the same syncmers wherever it
-occurs: they serve as anchors that tell where two texts match. A text's fingerprint is the
-smallest hashes among its syncmers, from which the overlap of any two texts is estimated.
+occurs: they serve as anchors. Two texts match where both have the same two successive anchors at
+the same distance. A text's fingerprint holds a hash for each such link, with the distance in it, so
+matching by position needs no more than the intersection of two fingerprints. It grows with the
+text: a passage of 60 words that two long texts share shows as well as in short ones.
 
 All steps are array expressions on the document's own row."""
 
@@ -15,17 +17,14 @@ from pyspark.sql import functions as F
 from chargebase.llm.line_quality import words_of
 from chargebase.llm.running import with_total_before
 
-KMER = 3
-#: Hashes in a fingerprint. Texts with fewer syncmers are compared exactly, likeness of others has
-#: a standard error of 0.045 at most.
-FINGERPRINT_SIZE = 128
+KMER = 5
 
 
 def _runs(text: Column) -> Column:
-    """Each run of ``KMER`` word hashes, as a struct. The text's ends count as words, so that short
-    texts have runs too."""
-    ends = F.array(*[F.lit(k).cast("long") for k in range(KMER - 1)])
-    words = F.concat(ends, F.transform(words_of(text), lambda w: F.xxhash64(w)), ends)
+    """Each run of ``KMER`` word hashes, as a struct. The text's ends count as words, chosen so that the
+    first and the last run are syncmers: the shortest text has two."""
+    start, end = (F.array(*[F.lit(k).cast("long") for k in ks]) for ks in (range(KMER - 1), reversed(range(KMER - 1))))
+    words = F.concat(start, F.transform(words_of(text), lambda w: F.xxhash64(w)), end)
     # a one-element transform names the array, so that it is computed once
     return F.transform(
         F.array(words), lambda w: F.arrays_zip(*[F.slice(w, k + 1, F.size(w) - KMER + 1).alias(f"w{k}") for k in range(KMER)])
@@ -34,33 +33,34 @@ def _runs(text: Column) -> Column:
 
 def _is_syncmer(run: Column) -> Column:
     edge = F.least(run["w0"], run[f"w{KMER - 1}"])
-    inner = [run[f"w{k}"] for k in range(1, KMER - 1)]
-    return edge <= (F.least(*inner) if len(inner) > 1 else inner[0])
+    return edge <= F.least(*[run[f"w{k}"] for k in range(1, KMER - 1)])
 
 
 def anchors(text: Column) -> Column:
-    """Array of (word, hash) for each syncmer: the number of its first word and its hash. Two texts
-    match where they have equal hashes at a constant distance of word numbers."""
+    """Array of (word, hash) for each syncmer: the number of its first word and its hash."""
     numbered = F.transform(_runs(text), lambda run, i: F.struct((i - KMER + 1).alias("word"), run.alias("run")))
     return F.transform(
         F.filter(numbered, lambda a: _is_syncmer(a["run"])), lambda a: F.struct(a["word"], F.xxhash64(a["run"]).alias("hash"))
     )
 
 
-def sketch(text: Column) -> Column:
-    """The text's fingerprint: its ``FINGERPRINT_SIZE`` smallest distinct syncmer hashes, in order."""
-    hashes = F.transform(F.filter(_runs(text), _is_syncmer), lambda run: F.xxhash64(run))
-    return F.slice(F.sort_array(F.array_distinct(hashes)), 1, FINGERPRINT_SIZE)
+def fingerprint(text: Column) -> Column:
+    """A 32-bit hash for each two successive anchors and their distance, in order of the text. By chance,
+    two texts of 25,000 words have one in common in one of 40 cases."""
+    def links(found: Column) -> Column:
+        following = F.slice(found, 2, F.size(found) - 1)
+        return F.zip_with(F.slice(found, 1, F.size(found) - 1), following, lambda a, b: F.hash(a["hash"], b["hash"], b["word"] - a["word"]))
+
+    return F.transform(F.array(anchors(text)), links)[0]
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Estimated share, from 0 to 1, of the two texts' distinct syncmers that both have."""
-    union = F.slice(F.sort_array(F.array_union(a, b)), 1, FINGERPRINT_SIZE)
-    return F.size(F.array_intersect(F.array_intersect(union, a), b)) / F.size(union)
+    """Share, from 0 to 1, of the two texts' distinct links that both have."""
+    return F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
 
 
-def in_hex(fingerprint: Column) -> Column:
-    return F.array_join(F.transform(fingerprint, lambda h: F.lpad(F.lower(F.hex(h)), 16, "0")), "")
+def in_hex(links: Column) -> Column:
+    return F.array_join(F.transform(links, lambda h: F.lower(F.right(F.lpad(F.hex(h), 8, "0"), F.lit(8)))), "")
 
 
 def next_documents(docs: DataFrame) -> DataFrame:
@@ -85,23 +85,25 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     no next document: their edited copy lacks the last third, and ``near_next`` is null. Of texts
     that share a doc_id one serves as the next document."""
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    # both joins take the same rows, so that texts are shuffled once
+    named = docs.where("doc_id is not null")
     heads = (
-        docs.join(next_documents(docs), "doc_id")
+        named.join(next_documents(docs), "doc_id")
         .select(
-            F.col("before").alias("doc_id"), F.expr("left(text, n_before div 3)").alias("head"), sketch(F.col("text")).alias("next_sketch")
+            F.col("before").alias("doc_id"), F.expr("left(text, n_before div 3)").alias("head"), fingerprint(F.col("text")).alias("next_links")
         )
         .dropDuplicates(["doc_id"])
     )
-    n = F.length("text")
+    both = named.join(heads, "doc_id").unionByName(docs.where("doc_id is null"), allowMissingColumns=True)
     edited = F.concat(F.expr("left(text, length(text) - length(text) div 3)"), F.coalesce(F.expr("left(head, length(text) div 3)"), F.lit("")))
-    both = docs.join(heads, "doc_id", "left").select(
-        "doc_id", n.cast("long").alias("n_chars"), F.sha2(edited, 256).alias("edited_sha256"), "next_sketch",
-        F.transform(F.array("text", edited), sketch).alias("sketches"),
+    both = both.select(
+        "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2(edited, 256).alias("edited_sha256"), "next_links",
+        F.transform(F.array("text", edited), fingerprint).alias("links"),
     )
-    own, changed = F.col("sketches")[0], F.col("sketches")[1]
+    own, changed = F.col("links")[0], F.col("links")[1]
     return both.select(
         "doc_id", "n_chars", "edited_sha256", in_hex(own).alias("fingerprint"), in_hex(changed).alias("edited_fingerprint"),
-        likeness(own, changed).alias("near_edited"), likeness(own, F.col("next_sketch")).alias("near_next"),
+        likeness(own, changed).alias("near_edited"), likeness(own, F.col("next_links")).alias("near_next"),
     )
 
 
