@@ -2,9 +2,9 @@
 
 In mail and forum archives a reply often names no parent but quotes it, with ">" before each line,
 and the quote holds older quotes with more of them. Each quoted paragraph is hashed in a form that
-survives new line breaks, and joined to the latest earlier message that wrote it. The link at the
-lowest quote level gives the parent; messages then form trees, listed in reply order and freed from
-quotes."""
+survives new line breaks, and joined to the latest earlier message that wrote it. So is each sentence,
+since replies often trim what they quote. The link at the lowest quote level gives the parent; messages
+then form trees, listed in reply order and freed from quotes."""
 
 from __future__ import annotations
 
@@ -24,6 +24,12 @@ _QUOTE = re.compile(r"[ \t]*((?:>[ \t]?)+)")
 #: The line that mail programs put before a quote.
 _ATTRIBUTION = re.compile(r"^.{0,200}\b(?:wrote|writes|schrieb|a écrit|escribió)\s*:\s*$", re.I)
 
+#: Where a sentence ends, in any script.
+_SENTENCE_END = re.compile(r"(?<=[.!?…])\s+|(?<=[。！？।۔])\s*")
+#: Shorter sentences, such as "Thanks a lot!", stand in too many messages to tell where they come from.
+#: Bytes of UTF-8 suit scripts without spaces, too.
+MIN_SENTENCE_BYTES = 24
+
 
 def paragraphs(text: str) -> list[tuple[int, str]]:
     """(quote level, text) of each paragraph: successive lines at one level, between blank lines."""
@@ -52,8 +58,15 @@ def passage_key(paragraph: str) -> int:
     return int.from_bytes(hashlib.blake2b(words.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
 
 
+def passage_keys(paragraph: str) -> list[tuple[bool, int]]:
+    """(whole, key) of the paragraph and, where it has several, of its sentences."""
+    parts = [p for p in _SENTENCE_END.split(paragraph) if p]
+    long = [p for p in parts if len(p.encode("utf-8", "replace")) >= MIN_SENTENCE_BYTES] if len(parts) > 1 else []
+    return [(True, passage_key(paragraph)), *((False, passage_key(p)) for p in long)]
+
+
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    passage = pa.list_(pa.struct([("level", pa.int32()), ("passage", pa.int64())]))
+    passage = pa.list_(pa.struct([("level", pa.int32()), ("whole", pa.bool_()), ("passage", pa.int64())]))
     for batch in batches:
         for part in text_slices(batch):
             parsed = [paragraphs(t or "") for t in part["text"].to_pylist()]
@@ -61,20 +74,21 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [
                     part["message_id"], part["channel"], part["sent"],
                     pa.array(["\n\n".join(p for level, p in x if not level) for x in parsed], pa.string()),
-                    pa.array([[{"level": level, "passage": passage_key(p)} for level, p in x] for x in parsed], passage),
+                    pa.array([[{"level": level, "whole": w, "passage": k} for level, p in x for w, k in passage_keys(p)] for x in parsed], passage),
                 ],
                 ["message_id", "channel", "sent", "own", "passages"],
             )
 
 
 def reply_links(parsed: DataFrame) -> DataFrame:
-    """(message_id, parent_id) for messages that quote an earlier one of their channel."""
+    """(message_id, parent_id) for messages that quote an earlier one of their channel. At one quote
+    level, a whole paragraph tells more than a sentence, and the later message wins."""
     passages = parsed.select("channel", "sent", "message_id", F.inline("passages")).distinct()
     # whoever writes a passage without a quote mark is its source from then on
     passages = passages.withColumn("source", F.when(F.col("level") == 0, F.struct("sent", "message_id")))
-    found = with_latest_before(passages, ["channel", "passage"], ["sent", "message_id", "level"], "source", "quoted")
+    found = with_latest_before(passages, ["channel", "passage"], ["sent", "message_id", "level", "whole"], "source", "quoted")
     quotes = found.where("level > 0 and quoted is not null and quoted.message_id <> message_id")
-    nearest = F.max_by("quoted.message_id", F.struct(-F.col("level"), F.col("quoted.sent"), F.col("quoted.message_id")))
+    nearest = F.max_by("quoted.message_id", F.struct(-F.col("level"), F.col("whole"), F.col("quoted.sent"), F.col("quoted.message_id")))
     return quotes.groupBy("message_id").agg(nearest.alias("parent_id"))
 
 
@@ -104,7 +118,7 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     Rows that repeat a message_id are one message, of which one row is kept."""
     known = messages.select("message_id", "channel", F.when(F.col("channel").isNotNull(), F.col("sent")).alias("sent"), "text").dropDuplicates(["message_id"])
     kinds = {f.name: f.dataType.simpleString() for f in known.schema}
-    ddl = f"message_id {kinds['message_id']}, channel {kinds['channel']}, sent {kinds['sent']}, own string, passages array<struct<level:int,passage:long>>"
+    ddl = f"message_id {kinds['message_id']}, channel {kinds['channel']}, sent {kinds['sent']}, own string, passages array<struct<level:int,whole:boolean,passage:long>>"
     parsed = stored(known.mapInArrow(_parse, ddl), "quotations")
     links = checkpoint(reply_links(parsed.where("sent is not null")))
     placed = parsed.select("message_id", "sent", F.col("own").alias("text")).join(links, "message_id", "left").join(tree_roots(links), "message_id", "left")

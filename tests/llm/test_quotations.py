@@ -30,6 +30,20 @@ def test_replies_join_their_conversation(spark):
     assert out[3].text == "Thanks!" and out[2].text == "With a key." and out[8].text == "" and len(out) == 10
 
 
+def test_trimmed_quotes_find_their_message(spark):
+    rows = [
+        (1, "a", 1, "The north gate is shut today. Use the south gate until noon. Thanks a lot!", 0),
+        (2, "a", 2, "Rain is on its way. Thanks a lot!", 0),
+        (3, "a", 3, "> Use the south gate\n> until noon.\n\nAnd after that?", 0),
+        (4, "a", 4, "> The north gate is shut today. [...] Thanks a lot!\n\nWhy is it?", 0),
+        (5, "a", 5, "> Use the west gate until noon.\n\nNobody wrote that.", 0),
+        (6, "a", 6, "北門は今日閉まっています。南門は正午まで使えます。", 0),
+        (7, "a", 7, "> 南門は正午まで使えます。\n\nその後は?", 0),
+    ]
+    out = {r.message_id: r.parent_id for r in link_quotations(spark.createDataFrame(rows, KIND)).collect()}
+    assert out == {1: None, 2: None, 3: 1, 4: 1, 5: None, 6: None, 7: 6}
+
+
 def test_long_threads(spark):
     rows = [(i, "a", i, f"> point {i - 1}\n\npoint {i}" if i else "point 0", 0) for i in range(200)]
     out = link_quotations(spark.createDataFrame(rows, KIND)).collect()
