@@ -51,11 +51,11 @@ def _write_raw_layer(spark, landings, out):
 
 
 def ingest_json_landings(spark: SparkSession, source_dir: str, country_code: str | None = None) -> DataFrame:
-    """Writes the flat raw layer from the directory service's own JSON responses, the ``*.json`` files in
-    ``source_dir``, each an array of records; with ``country_code``, such as HU, only that country's. What
+    """Writes the flat raw layer from the directory service's own JSON responses, the ``*.json`` and
+    ``*.json.gz`` files in ``source_dir``, each an array of records; with ``country_code``, such as HU, only that country's. What
     can't be read is quarantined with its file name."""
     out = run_folder(spark, "ingest_json_landings")
-    records, unreadable = src.read_json_responses(spark, f"{source_dir.rstrip('/')}/*.json")
+    records, unreadable = src.read_json_responses(spark, f"{source_dir.rstrip('/')}/*.json{{,.gz}}")
     tables.write_parquet(unreadable, f"{out}/unreadable")
     return _write_raw_layer(spark, src.in_country(records, country_code), out)
 

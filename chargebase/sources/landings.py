@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from chargebase.operators.sizing import is_bounded
 from chargebase.schemas import CONNECTOR_LANDINGS_DDL, FETCH_RUNS_DDL, GAZETTEER_DDL, POI_LANDINGS_DDL
 from chargebase.session import stored
 
@@ -149,9 +150,19 @@ def split_null_ids(landings: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def distinct_landings(raw: DataFrame) -> DataFrame:
     """One row per (station_id, fetch_id): a record written twice counts once. Rows equal in
-    these two keys are copies, so keeping any one of them is exact. The aggregation is
-    partial (map-side) first, so a station landed by many fetches does not load one task."""
-    return raw.where(F.col("station_id").isNotNull()).dropDuplicates(["station_id", "fetch_id"])
+    these two keys are copies, so keeping any one of them is exact.
+
+    Few records are written twice, so the keys alone are counted first, and only the records whose
+    key repeats are sorted and shuffled; the others stay where they are. Where too many keys repeat
+    to broadcast them, all records are."""
+    key = ["station_id", "fetch_id"]
+    landed = raw.where(F.col("station_id").isNotNull())
+    repeated = landed.groupBy(*key).count().where("count > 1").select(F.col("station_id").alias("_station_id"), F.col("fetch_id").alias("_fetch_id"))
+    if not is_bounded(repeated):
+        return landed.dropDuplicates(key)
+    same = (F.col("station_id") == F.col("_station_id")) & F.col("fetch_id").eqNullSafe(F.col("_fetch_id"))
+    once, again = (landed.join(F.broadcast(repeated), same, how) for how in ("left_anti", "left_semi"))
+    return once.unionByName(again.dropDuplicates(key))
 
 
 def status_updated_micros(status_updated: Column) -> Column:

@@ -1,3 +1,4 @@
+import gzip
 import json
 import os
 
@@ -49,3 +50,18 @@ def test_json_responses_of_one_country(spark, tmp_path):
     (tmp_path / "response.json").write_text(json.dumps(records))
     ids = lambda code: sorted(r.ID if "ID" in r else r[0] for r in jobs.ingest_json_landings(spark, str(tmp_path), code).collect())
     assert ids("hu") == [0, 1] and ids(None) == [0, 1, 2, 3]
+
+
+def test_compressed_json_responses(spark, tmp_path):
+    """The record is made up for the test."""
+    (tmp_path / "response.json.gz").write_bytes(gzip.compress(json.dumps([{"ID": 7, "UUID": "u"}]).encode()))
+    assert [r.station_id for r in jobs.ingest_json_landings(spark, str(tmp_path)).collect()] == [7]
+
+
+def test_records_that_landed_once_are_not_shuffled(spark):
+    rows = [(i, None if i % 5 == 0 else i % 7, f"text {i}") for i in range(200)]
+    raw = spark.createDataFrame(rows, "station_id long, fetch_id long, text string").repartition(4).withColumn("part", F.spark_partition_id()).localCheckpoint()
+    copies = raw.where("station_id < 20")
+    found = src.distinct_landings(raw.unionByName(copies)).withColumn("now", F.spark_partition_id()).collect()
+    assert sorted(r.station_id for r in found) == list(range(200))
+    assert all(r.now == r.part for r in found if r.station_id >= 20)
