@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from chargebase.functions.county import standardize_county
 from chargebase.functions.operator import normalize_operator, tesla_type
 from chargebase.functions.tariff import with_tariff
-from chargebase.operators.geocode import DEFAULT_RADIUS_KM, nearest_place
+from chargebase.operators.geocode import DEFAULT_RADIUS_KM, with_nearest_place
 from chargebase.schemas import CLEAN_COLUMNS
 
 
@@ -39,12 +39,8 @@ def fill_from_gazetteer(df: DataFrame, gazetteer: DataFrame, radius_km: float =
     are never overwritten. Adds place_id, distance_km and ``county_method`` ('dictionary',
     'gazetteer' or NULL when unresolved). Only rows with a gap are looked up.
 
-    Both the lookup result and ``df`` stay partitioned by station_id, so joining them back
-    needs no further shuffle when ``df`` comes out of the per-station version aggregation."""
-    needing = df.where(geocode_gap(df)).select("station_id", "latitude", "longitude")
-    found = nearest_place(needing, gazetteer, radius_km)
-    joined = df.join(found, "station_id", "left")
-    return joined.select(
+    Each row is filled where it stands, so ``station_id`` may recur."""
+    return with_nearest_place(df, gazetteer, radius_km, geocode_gap(df)).select(
         *[c for c in df.columns if c not in ("county", "city", "postal_code")],
         F.coalesce(F.col("county"), F.col("place_county")).alias("county"),
         F.coalesce(F.col("city"), F.col("place_city")).alias("city"),
@@ -52,8 +48,8 @@ def fill_from_gazetteer(df: DataFrame, gazetteer: DataFrame, radius_km: float =
         F.when(F.col("county").isNotNull(), F.lit("dictionary"))
         .when(F.col("place_county").isNotNull(), F.lit("gazetteer"))
         .alias("county_method"),
-        F.when(geocode_gap(df), F.col("place_id")).alias("place_id"),
-        F.when(geocode_gap(df), F.col("distance_km")).alias("distance_km"),
+        "place_id",
+        "distance_km",
     )
 
 

@@ -2,7 +2,7 @@
 
 Places are replicated into every grid cell their search circle touches; each station falls in
 exactly one cell. An equi-join on the cell then yields every place within the radius, and an
-exact haversine filter plus a grouped min_by picks the nearest (ties to the smaller place id).
+exact haversine filter and a minimum pick the nearest (ties to the smaller place id).
 No station is compared with places outside its neighbourhood, so the work grows with the
 stations, not with stations x places."""
 
@@ -69,46 +69,44 @@ def places_by_cell(places: DataFrame, radius_km: float, cell_deg: float, lat: st
     ).drop("_cell")
 
 
-def nearest_place(points: DataFrame, gazetteer: DataFrame, radius_km: float = DEFAULT_RADIUS_KM) -> DataFrame:
-    """For each point (station_id, latitude, longitude) with coordinates, the nearest gazetteer
-    place within ``radius_km``: station_id, place_id, distance_km and the place's resolved
-    county, city and postal_code. Points without a place in range are absent."""
+def with_nearest_place(
+    df: DataFrame, gazetteer: DataFrame, radius_km: float = DEFAULT_RADIUS_KM, wanted: Column | None = None
+) -> DataFrame:
+    """Each row (with latitude, longitude) and the nearest gazetteer place within ``radius_km``: place_id,
+    distance_km, place_county, place_city and place_postal_code, all NULL where there is none, where a
+    coordinate is missing, and where ``wanted`` isn't true.
+
+    The places of each cell are one array, so a row meets one row of the gazetteer, and picks the nearest
+    without being multiplied, sorted or, as long as the gazetteer can be broadcast, shuffled."""
     cell_deg = cell_size_for(radius_km)
     places = gazetteer.select(
         F.col("place_id"),
         F.col("latitude").alias("p_lat"),
         F.col("longitude").alias("p_lon"),
-        address_county_raw(F.col("address")).alias("p_county_raw"),
-        address_city(F.col("address")).alias("p_city"),
-        address_postcode(F.col("address")).alias("p_postcode"),
-    ).withColumn("p_county", map_geocoded_county(F.col("p_county_raw"))).drop("p_county_raw")
-    place_side = places_by_cell(
-        places,
-        radius_km,
-        cell_deg,
-        lat="p_lat",
-        lon="p_lon",
-    )
-    place_side = broadcast_if_bounded(place_side)
-    cell_lat, cell_lon = point_cell(F.col("latitude"), F.col("longitude"), cell_deg)
-    located = points.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
-        "station_id", "latitude", "longitude", cell_lat.alias("cell_lat"), cell_lon.alias("cell_lon")
+        map_geocoded_county(address_county_raw(F.col("address"))).alias("place_county"),
+        address_city(F.col("address")).alias("place_city"),
+        address_postcode(F.col("address")).alias("place_postal_code"),
     )
-    pairs = located.join(place_side, ["cell_lat", "cell_lon"]).withColumn(
-        "distance_km", haversine_km(F.col("latitude"), F.col("longitude"), F.col("p_lat"), F.col("p_lon"))
-    ).where(F.col("distance_km") <= F.lit(radius_km))
-    best = pairs.groupBy("station_id").agg(
-        F.min_by(
-            F.struct("place_id", "distance_km", "p_county", "p_city", "p_postcode"),
-            F.struct("distance_km", "place_id"),
-        ).alias("b")
-    )
-    return best.select(
-        "station_id",
-        F.col("b.place_id").alias("place_id"),
-        F.col("b.distance_km").alias("distance_km"),
-        F.col("b.p_county").alias("place_county"),
-        F.col("b.p_city").alias("place_city"),
-        F.col("b.p_postcode").alias("place_postal_code"),
+    cells = places_by_cell(places, radius_km, cell_deg, lat="p_lat", lon="p_lon").groupBy(
+        F.col("cell_lat").alias("_cell_lat"), F.col("cell_lon").alias("_cell_lon")
+    ).agg(F.collect_list(F.struct(*places.columns)).alias("_places"))
+    lat, lon = F.col("latitude"), F.col("longitude")
+    located = lat.isNotNull() & lon.isNotNull() & (F.lit(True) if wanted is None else wanted)
+    cell = [F.when(located, c).alias(name) for c, name in zip(point_cell(lat, lon, cell_deg), ("_cell_lat", "_cell_lon"))]
+    met = df.select("*", *cell).join(broadcast_if_bounded(cells), ["_cell_lat", "_cell_lon"], "left")
+    measured = F.transform("_places", lambda p: F.struct(
+        haversine_km(lat, lon, p["p_lat"], p["p_lon"]).alias("distance_km"), p["place_id"].alias("place_id"), p.alias("place")
+    ))
+    nearest = F.array_min(F.filter(measured, lambda m: m["distance_km"] <= F.lit(radius_km)))
+    # inline keeps later filters from measuring the distances once more
+    return met.select(*df.columns, F.inline_outer(F.array(nearest))).select(
+        *df.columns, "place_id", "distance_km", *[F.col("place")[c].alias(c) for c in ("place_county", "place_city", "place_postal_code")]
     )
 
+
+def nearest_place(points: DataFrame, gazetteer: DataFrame, radius_km: float = DEFAULT_RADIUS_KM) -> DataFrame:
+    """For each point (station_id, latitude, longitude) with coordinates, the nearest gazetteer
+    place within ``radius_km``: station_id, place_id, distance_km and the place's resolved
+    county, city and postal_code. Points without a place in range are absent."""
+    found = with_nearest_place(points.select("station_id", "latitude", "longitude"), gazetteer, radius_km)
+    return found.where(F.col("place_id").isNotNull()).drop("latitude", "longitude")

@@ -18,9 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargebase.functions.county import standardize_county
 from chargebase.operators import cleaning, loading
-from chargebase.operators.geocode import nearest_place
 from chargebase.schemas import POI_LANDINGS_DDL, STATIONS_COLUMNS, UPSERT_OVERWRITE_COLUMNS
 from chargebase.sources import landings as src
 
@@ -30,22 +28,12 @@ _OVERWRITTEN = [*UPSERT_OVERWRITE_COLUMNS, "location_point"]
 def conformed_records(raw: DataFrame, gazetteer: DataFrame, load_time=None) -> DataFrame:
     """Every record of a batch of flat raw records, cleaned and conformed on its own, with
     ``_meta_key`` (stream key) and ``reason``: NULL for a stations-table row, otherwise why the
-    record is dropped (county unresolved, missing coordinates, or the broken constraint)."""
+    record is dropped (county unresolved, missing coordinates, or the broken constraint). Repeated
+    landings of one record stay: the fold makes one of them, without a shuffle of its own."""
     keyed = raw.where(F.col("station_id").isNotNull()).withColumn(
         "_meta_key", F.struct(F.col("landed_at").alias("landed_at"), F.col("fetch_id").alias("fetch_id"), F.col("station_id").alias("id"))
     )
-    # repeated landings of one record are identical, so one copy per key is cleaned
-    records = keyed.dropDuplicates(["station_id", "fetch_id"]).withColumn("county", standardize_county(F.col("state")))
-    gap = cleaning.geocode_gap(records)
-    places = nearest_place(
-        records.where(gap).select(F.col("_meta_key").alias("station_id"), "latitude", "longitude"), gazetteer
-    ).withColumnRenamed("station_id", "_meta_key")
-    filled = records.join(places, "_meta_key", "left").select(
-        *[c for c in records.columns if c not in ("county", "city", "postal_code")],
-        F.coalesce(F.col("county"), F.col("place_county")).alias("county"),
-        F.coalesce(F.col("city"), F.col("place_city")).alias("city"),
-        F.coalesce(F.col("postal_code"), F.col("place_postal_code")).alias("postal_code"),
-    )
+    filled = cleaning.resolve_geography(keyed, gazetteer)
     clean = cleaning.clean_resolved(filled, extra_columns=["_meta_key"], drop_unresolved=False)
     typed = loading.typed_for_table(clean, load_time)
     reason = (
@@ -135,7 +123,7 @@ def process_batch(batch: DataFrame, gazetteer: DataFrame, table_dir: str, batch_
         fold_station_rows(accepted).write.mode("overwrite").parquet(f"{table_dir}/changes/batch={batch_id}")
         staged.where(F.col("reason").isNotNull()).select(
             "station_id", F.col("_meta_key.fetch_id").alias("fetch_id"), F.col("_meta_key.landed_at").alias("landed_at"), "reason",
-        ).write.mode("overwrite").parquet(f"{table_dir}/quarantine/batch={batch_id}")
+        ).dropDuplicates(["station_id", "fetch_id"]).write.mode("overwrite").parquet(f"{table_dir}/quarantine/batch={batch_id}")
     finally:
         staged.unpersist()
 

@@ -1,6 +1,9 @@
 import math
 import random
 
+from pyspark.sql import functions as F
+
+from chargebase.operators.cleaning import fill_from_gazetteer
 from chargebase.operators.geocode import nearest_place
 from chargebase.operators.spatial import city_coverage_hull, k_nearest, near_candidates
 
@@ -100,3 +103,14 @@ def test_hull_contains_points(spark):
     for _, lat, lon in pts:
         for (x1, y1), (x2, y2) in zip(verts, verts[1:] + verts[:1]):
             assert (x2 - x1) * (lat - y1) - (y2 - y1) * (lon - x1) >= -1e-12
+
+
+def test_each_version_of_a_station_gets_its_own_place_where_it_stands(spark):
+    places = [(1, 46.0, 18.0), (2, 47.0, 20.0)]
+    rows = [(5, 46.01, 18.0, "kept", None), (5, 47.0, 20.01, None, None), (6, 10.0, 10.0, None, None), (7, None, 20.0, None, "1111")]
+    df = spark.createDataFrame(rows, "station_id long, latitude double, longitude double, city string, postal_code string")
+    df = df.withColumn("county", F.lit(None).cast("string")).repartition(4).withColumn("part", F.spark_partition_id()).localCheckpoint()
+    found = fill_from_gazetteer(df, _gazetteer(spark, places)).withColumn("now", F.spark_partition_id()).collect()
+    got = sorted(((r.station_id, r.place_id, r.city, r.postal_code) for r in found), key=str)
+    assert got == [(5, 1, "kept", "1001"), (5, 2, "T2", "1002"), (6, None, None, None), (7, None, None, "1111")]
+    assert all(r.now == r.part for r in found)
