@@ -3,8 +3,8 @@
 Consecutive versions are compared with a distributed lag that tolerates a station with a very
 large number of versions: versions are range-partitioned on (station, landed_at, fetch_id), so
 such a station is spread over several contiguous slices; the previous version is taken inside
-each slice, and the first version of a slice is matched with the last version of the same
-station in the preceding slice from a small per-slice boundary table."""
+each slice, and the first version of a slice is matched with the last row before the slice, from
+a boundary table of one row per slice."""
 
 from __future__ import annotations
 
@@ -29,36 +29,40 @@ def _slices(versions: DataFrame, fields) -> DataFrame:
     return checkpoint(sliced)
 
 
-def with_previous(versions: DataFrame, fields=TRACKED_FIELDS) -> DataFrame:
-    """Each version with ``prev_fetch_id``, ``prev_landed_at`` and ``_prev_<field>`` of the
-    version before it (NULL for a station's first version)."""
+def _row_beyond_slice(sliced: DataFrame, columns, backwards: bool = False) -> DataFrame:
+    """Per ``_slice``, the last row of the slices before it as ``_beyond``, or with ``backwards`` the first
+    row of those after it. Slices are contiguous, so no more than one row of each is needed."""
+    pick = F.min_by if backwards else F.max_by
+    ends = sliced.groupBy("_slice").agg(pick(F.struct("station_id", *columns), F.struct("station_id", *ORDER)).alias("_end"))
+    by_slice = Window.orderBy(F.col("_slice").desc() if backwards else F.col("_slice"))
+    return F.broadcast(ends.select("_slice", F.lag("_end").over(by_slice).alias("_beyond")))
+
+
+def _neighbour(sliced: DataFrame, columns, name: str, backwards: bool = False) -> DataFrame:
+    """Each row with the ``columns`` of the same station's row before it (or after it, with ``backwards``) as
+    struct ``name``, NULL where there is none."""
+    in_slice = Window.partitionBy("_slice", "station_id").orderBy(*ORDER)
+    near = (F.lead if backwards else F.lag)(F.struct(*columns)).over(in_slice)
+    beyond = F.when(F.col("_beyond.station_id") == F.col("station_id"), F.struct(*[F.col(f"_beyond.{c}").alias(c) for c in columns]))
+    joined = sliced.withColumn("_near", near).join(_row_beyond_slice(sliced, columns, backwards), "_slice", "left")
+    return joined.withColumn(name, F.coalesce("_near", beyond)).drop("_near", "_beyond")
+
+
+def _with_previous(versions: DataFrame, fields) -> DataFrame:
     sliced = _slices(versions, fields)
-    w = Window.partitionBy("_slice", "station_id").orderBy(*ORDER)
-    local = sliced.select(
-        "*",
-        F.lag("fetch_id").over(w).alias("_lag_fetch_id"),
-        F.lag("landed_at").over(w).alias("_lag_landed_at"),
-        *[F.lag(c).over(w).alias(f"_lag_{c}") for c in fields],
-    )
-    # last version of each station within each slice, and the one of the preceding slice
-    boundary = sliced.groupBy("_slice", "station_id").agg(
-        F.max_by(F.struct("fetch_id", "landed_at", *fields), F.struct(*ORDER)).alias("_last")
+    found = _neighbour(sliced, ["fetch_id", "landed_at", *fields], "_before")
+    return found.select(
+        "_slice", "station_id", *ORDER, *fields,
+        F.col("_before.fetch_id").alias("prev_fetch_id"),
+        F.col("_before.landed_at").alias("prev_landed_at"),
+        *[F.col(f"_before.{c}").alias(f"_prev_{c}") for c in fields],
     )
-    prior = boundary.select(
-        "_slice", "station_id", F.lag("_last").over(Window.partitionBy("station_id").orderBy("_slice")).alias("_before")
-    )
-    joined = local.join(prior, ["_slice", "station_id"], "left")
-    first_in_slice = F.col("_lag_fetch_id").isNull()
 
-    def pick(lagged: str, before: str) -> Column:
-        return F.when(first_in_slice, F.col(f"_before.{before}")).otherwise(F.col(lagged))
 
-    return joined.select(
-        "station_id", *ORDER, *fields,
-        pick("_lag_fetch_id", "fetch_id").alias("prev_fetch_id"),
-        pick("_lag_landed_at", "landed_at").alias("prev_landed_at"),
-        *[pick(f"_lag_{c}", c).alias(f"_prev_{c}") for c in fields],
-    )
+def with_previous(versions: DataFrame, fields=TRACKED_FIELDS) -> DataFrame:
+    """Each version with ``prev_fetch_id``, ``prev_landed_at`` and ``_prev_<field>`` of the
+    version before it (NULL for a station's first version)."""
+    return _with_previous(versions, fields).drop("_slice")
 
 
 def _changed_fields(fields) -> Column:
@@ -97,21 +101,17 @@ def price_change_log(versions: DataFrame) -> DataFrame:
 def station_history_scd2(versions: DataFrame, fields=TRACKED_FIELDS) -> DataFrame:
     """Validity intervals of the distinct consecutive states of each station: a new state starts
     at the first version and wherever a tracked field changes; it is valid until the next
-    state starts. State starts are few per station, so ordering them reuses the same lag."""
-    prev = with_previous(versions, fields)
+    state starts. State starts keep the slices of their versions, so the next one is found in place."""
+    prev = _with_previous(versions, fields)
     starts = prev.where(F.col("prev_fetch_id").isNull() | (F.size(_changed_fields(fields)) > 0)).select(
-        "station_id", *ORDER, *fields
-    )
-    # the next state's start is the previous-version relation read backwards
-    nexts = with_previous(starts, []).where(F.col("prev_fetch_id").isNotNull()).select(
-        "station_id", F.col("prev_fetch_id").alias("fetch_id"), F.col("landed_at").alias("valid_to")
+        "_slice", "station_id", *ORDER, *fields
     )
-    joined = starts.join(nexts, ["station_id", "fetch_id"], "left")
-    return joined.select(
+    following = _neighbour(starts, ["landed_at"], "_next", backwards=True)
+    return following.select(
         "station_id",
         F.col("landed_at").alias("valid_from"),
-        "valid_to",
-        F.col("valid_to").isNull().alias("is_current"),
+        F.col("_next.landed_at").alias("valid_to"),
+        F.col("_next").isNull().alias("is_current"),
         F.col("fetch_id").alias("first_fetch_id"),
         *fields,
     )

@@ -43,3 +43,9 @@ def test_change_log_and_history_with_hot_station(spark):
     assert got_log == want_log
     got_states = sorted((tuple(r) for r in station_history_scd2(df, FIELDS).collect()), key=repr)
     assert got_states == want_states
+
+
+def test_history_shuffles_versions_once(spark):
+    """Once per key range, and once to bring a station's versions together; its states stay there."""
+    plan = station_history_scd2(_versions(spark)[1], FIELDS)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "hashpartitioning(station_id" not in plan
