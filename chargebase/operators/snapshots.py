@@ -46,11 +46,7 @@ def _in_each_month(periods: DataFrame, span: DataFrame) -> DataFrame:
 
 def cleaned_versions(raw: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """The versions of ``known_versions``, each cleaned once, with ``since`` and ``until``."""
-    # cleaning works per station_id, so each version gets a number of its own for it
-    versions = stored(known_versions(raw).withColumn("version_id", F.monotonically_increasing_id()), "network_snapshots")
-    numbered = versions.drop("station_id", "since", "until").withColumnRenamed("version_id", "station_id")
-    clean = cleaning.clean_resolved(cleaning.resolve_geography(numbered, gazetteer)).withColumnRenamed("station_id", "version_id")
-    return clean.join(versions.select("version_id", "station_id", "since", "until"), "version_id").drop("version_id")
+    return cleaning.clean_resolved(cleaning.resolve_geography(known_versions(raw), gazetteer), extra_columns=["since", "until"])
 
 
 def network_snapshots(raw: DataFrame, gazetteer: DataFrame) -> DataFrame:
