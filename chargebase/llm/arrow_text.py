@@ -9,8 +9,8 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 1 << 20
-_WHITE = np.zeros(256, bool)
-_WHITE[[9, 10, 11, 12, 13, 32]] = True
+WHITE = np.zeros(256, bool)
+WHITE[[9, 10, 11, 12, 13, 32]] = True
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -52,7 +52,7 @@ def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word (run of anything but ASCII white space), and the index of each
     row's first word (and the end of the last row's)."""
     body, at = string_bytes(column)
-    solid = ~_WHITE[body]
+    solid = ~WHITE[body]
     begins = solid.copy()
     begins[1:] &= ~solid[:-1]
     heads = at[:-1][at[:-1] < at[1:]]

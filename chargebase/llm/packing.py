@@ -9,9 +9,9 @@ of two, which need no padding either."""
 from __future__ import annotations
 
 import os
-import re
+from codecs import charmap_decode
 from collections.abc import Callable, Iterator
-from functools import cache
+from functools import cache, lru_cache
 from struct import pack
 
 import numpy as np
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chargebase.llm.arrow_text import mix, text_slices
+from chargebase.llm.arrow_text import WHITE, mix, string_bytes, text_slices
 from chargebase.llm.running import with_total_before
 from chargebase.session import stored
 
@@ -30,71 +30,105 @@ VECTOR_SIZE = 256
 DIMENSIONS, BITS = 3, 16
 #: Words whose token ids a worker remembers.
 REMEMBERED = 500_000
-_SPACE_RUN = re.compile(r" \s")
-_WORD_GAP = re.compile(r" (?=\S)")
+#: Runs of marks whose token ids a worker remembers.
+REMEMBERED_MARKS = 10_000
 _MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
-
+#: White space isn't cut before these: white space beyond ASCII, and names such as <|endoftext|>, which end a
+#: run of white space like the end of a text.
+_UNCUT = [chr(c).encode() for c in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)] + [b"<|"]
+_UNCUT_PAIRS, _UNCUT_TRIPLES = ([int.from_bytes(w) for w in _UNCUT if len(w) == n] for n in (2, 3))
+#: ASCII letters and marks, by byte.
+_LETTER, _MARK = np.zeros((2, 256), bool)
+_LETTER[[*range(65, 91), *range(97, 123)]] = True
+_MARK[list(map(ord, _MARKS))] = True
 
 #: Byte-level tokenizers write each byte as one visible character: itself, or the next unused one.
 _VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
-_BYTE_NAMES = {b: chr(256 + k) for k, b in enumerate(b for b in range(256) if b not in _VISIBLE)}
+_HIDDEN = [b for b in range(256) if b not in _VISIBLE]
+_BYTE_NAMES = "".join(chr(b if b in _VISIBLE else 256 + _HIDDEN.index(b)) for b in range(256))
 
 
 class _WordIds(dict):
-    """Token ids, as bytes, of a space and the word that follows it."""
+    """Token ids, as bytes, of a word with the white space before it."""
+
+    def __init__(self, definition: bytes):
+        from tokenizers import Tokenizer
 
-    def __init__(self, encode: Callable[[str], bytes], encode_letters: Callable[[str], bytes]):
-        self.encode, self.encode_letters = encode, encode_letters
+        self.tokenizer = Tokenizer.from_buffer(definition)
+        self.model = self.tokenizer.model
+        self.marks = lru_cache(REMEMBERED_MARKS)(self.encode)
         self.earlier: dict[str, bytes] = {}
 
+    def encode(self, text: str) -> bytes:
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return pack(f"<{len(ids)}I", *ids)
+
+    def encode_letters(self, text: str) -> bytes:
+        # letters, and a space before them, are one word to the tokenizer, which its model takes at
+        # a third of the time
+        named, _ = charmap_decode(text.encode(), "strict", _BYTE_NAMES)
+        ids = [t.id for t in self.model.tokenize(named)]
+        return pack(f"<{len(ids)}I", *ids)
+
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED // 2:
             # words that are used again move on from here, the others go at the next turn
             self.earlier = dict(self)
             self.clear()
-        if word in self.earlier:
-            self[word] = ids = self.earlier[word]
-            return ids
-        stem = word.rstrip(_MARKS)
-        if word.isalpha():
-            ids = self.encode_letters(" " + word)
-        elif stem != word and stem[-1:].isalpha() and "<|" not in word:
-            # marks after a letter never share a token with it, but for names such as <|endoftext|>
-            ids = self[stem] + self.encode(word[len(stem) :])
-        else:
-            ids = self.encode(" " + word)
+        ids = self.earlier.get(word)
+        if ids is None:
+            stem = word.rstrip(_MARKS)
+            if stem != word and stem[-1:].isalpha() and "<|" not in word:
+                # marks after a letter never share a token with it, but for names such as <|endoftext|>
+                ids = self[stem] + self.marks(word[len(stem) :])
+            elif word.isalpha() or word[:1] == " " and word[1:].isalpha():
+                ids = self.encode_letters(word)
+            elif word[:1] == "\n" and word[1:].isalpha():
+                ids = self.marks("\n") + self.encode_letters(word[1:])
+            else:
+                ids = self.encode(word)
         self[word] = ids
         return ids
 
 
 @cache
-def _encoder(definition: bytes) -> Callable[[str], bytes]:
-    """Function from a text to the bytes of its 32-bit token ids.
-
-    The tokenizer splits texts before each space that a word follows, so words are encoded one
-    by one and remembered; most words of a corpus are repeated."""
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_buffer(definition)
-    model = tokenizer.model
-
-    def encode(text: str) -> bytes:
-        ids = tokenizer.encode(text, add_special_tokens=False).ids
-        return pack(f"<{len(ids)}I", *ids)
-
-    def encode_letters(text: str) -> bytes:
-        # letters are one word to the tokenizer, which its model takes at a third of the time
-        named = text.encode().decode("latin-1").translate(_BYTE_NAMES)
-        ids = [t.id for t in model.tokenize(named)]
-        return pack(f"<{len(ids)}I", *ids)
-
-    words = _WordIds(encode, encode_letters)
-
-    def encode_text(text: str) -> bytes:
-        first, *rest = _WORD_GAP.split(text) if _SPACE_RUN.search(text) else text.split(" ")
-        return encode(first) + b"".join(map(words.__getitem__, rest))
-
-    return encode_text
+def _word_ids(definition: bytes) -> _WordIds:
+    return _WordIds(definition)
+
+
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut where the tokenizer cuts them too, before each white space character that something else
+    follows and between a letter and a last mark, and the index of each text's first word (and the end of
+    the last text's)."""
+    body, at = string_bytes(texts)
+    begins = np.zeros(len(body) + 1, bool)
+    padded = np.append(body, np.zeros(3, np.uint8))
+    white = np.flatnonzero(WHITE[body])
+    after = [padded[white + k].astype(np.int64) for k in (1, 2, 3)]
+    pair = after[0] << 8 | after[1]
+    begins[white[~(WHITE[after[0]] | np.isin(pair, _UNCUT_PAIRS) | np.isin(pair << 8 | after[2], _UNCUT_TRIPLES))]] = True
+    begins[at[1:] - 1] = False  # nothing follows the end of a text
+    begins[np.flatnonzero(_LETTER[padded[:-2]] & _MARK[padded[1:-1]] & WHITE[padded[2:]]) + 1] = True
+    begins[at] = True
+    starts = np.flatnonzero(begins[:-1])
+    ends = np.append(starts, len(body))
+    words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(ends), pa.py_buffer(body))
+    return words, np.searchsorted(starts, at)
+
+
+def _token_ids(texts: pa.Array, known: _WordIds) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of all texts, each with ``END_OF_DOCUMENT`` behind it, and where each text's begin (and
+    the last one's end). Every different word is looked up once."""
+    words, first = _words(texts)
+    words = words.dictionary_encode()
+    ids = [known[w] for w in words.dictionary.to_numpy(zero_copy_only=False)]
+    size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+    begin = np.cumsum(size) - size
+    word = words.indices.to_numpy()
+    end = np.append(0, np.cumsum(size[word]))
+    place = np.arange(end[-1]) + np.repeat(begin[word] - end[:-1], size[word])
+    tokens = np.frombuffer(b"".join(ids), "<u4")[place]
+    return np.insert(tokens, end[first[1:]], END_OF_DOCUMENT), end[first] + np.arange(len(first))
 
 
 def hilbert_key(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -127,13 +161,14 @@ def _projection() -> np.ndarray:
     return np.random.default_rng(11).standard_normal((VECTOR_SIZE, DIMENSIONS))
 
 
-def curve_position(documents: list[np.ndarray]) -> np.ndarray:
-    """Hilbert key of each document's hashed, projected vector of token counts."""
-    vectors = np.zeros((len(documents), VECTOR_SIZE))
-    for k, ids in enumerate(documents):
-        hashed = mix(ids.astype(np.uint64) + np.uint64(1))
-        sign = 1.0 - 2.0 * (hashed >> np.uint64(63))
-        vectors[k] = np.bincount((hashed % np.uint64(VECTOR_SIZE)).astype(np.int64), sign, VECTOR_SIZE)
+def curve_position(ids: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Hilbert key of each document's hashed, projected vector of token counts. The documents' tokens lie
+    one after another in ``ids``; ``at`` is where each begins (and the last ends)."""
+    documents = len(at) - 1
+    hashed = mix(ids.astype(np.uint64) + np.uint64(1))
+    sign = 1.0 - 2.0 * (hashed >> np.uint64(63))
+    cell = (hashed % np.uint64(VECTOR_SIZE)).astype(np.int64) + np.repeat(np.arange(documents) * VECTOR_SIZE, np.diff(at))
+    vectors = np.bincount(cell, sign, documents * VECTOR_SIZE).reshape(documents, VECTOR_SIZE)
     vectors = np.sign(vectors) * np.sqrt(np.abs(vectors))  # so that a few frequent tokens don't decide
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
     span = 1 << BITS
@@ -143,16 +178,15 @@ def curve_position(documents: list[np.ndarray]) -> np.ndarray:
 
 def _tokenise(definition) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(definition.value)
-        end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
+        known = _word_ids(definition.value)
         for batch in batches:
             for part in text_slices(batch):
-                ids = [encode(t or "") + end for t in part["text"].to_pylist()]
-                key = curve_position([np.frombuffer(x, "<u4") for x in ids])
+                ids, at = _token_ids(part["text"], known)
+                key = curve_position(ids, at)
                 # most vocabularies fit two bytes, which halves what is stored and shuffled
-                small = [x.astype("<u2").tobytes() if x.max() < 1 << 16 else x.tobytes() for x in (np.frombuffer(x, "<u4") for x in ids)]
+                small = [x.astype("<u2" if x.max() < 1 << 16 else "<u4").tobytes() for x in np.split(ids, at[1:-1])]
                 yield pa.record_batch(
-                    [part["doc"], pa.array(small, pa.binary()), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(key.astype(np.int64))],
+                    [part["doc"], pa.array(small, pa.binary()), pa.array(np.diff(at)), pa.array(key.astype(np.int64))],
                     ["doc", "ids", "doc_tokens", "curve"],
                 )
 

@@ -1,11 +1,13 @@
 import collections
 import itertools
 import os
+import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from chargebase.llm.packing import SEQUENCE_TOKENS, hilbert_key, pack_documents
+from chargebase.llm.packing import SEQUENCE_TOKENS, _token_ids, _WordIds, hilbert_key, pack_documents
 
 TOKENIZER_DIR = os.environ.get("TOKENIZER_DIR")
 
@@ -56,3 +58,39 @@ def test_pieces_hold_every_token_once(spark):
 @pytest.mark.skipif(not TOKENIZER_DIR, reason="TOKENIZER_DIR is not set")
 def test_empty_table(spark):
     assert pack_documents(documents(spark).limit(0)).count() == 0
+
+
+@pytest.mark.skipif(not TOKENIZER_DIR, reason="TOKENIZER_DIR is not set")
+def test_token_ids_are_the_tokenizers_own():
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(TOKENIZER_DIR, "byte_bpe_50k.json"))
+    tokenizer.add_special_tokens(["<|im_start|>"])
+    # made-up texts of parts that tokenizers treat in different ways, white space above all
+    parts = [" "] * 6 + list("ab\n\n\t\r\x0b\x1c.,'|<>_-19éß漢😀¿—\u0301\x85\xa0\u2003\u2028\u3000") + ["Foo", "'s", "\n\n<|endoftext|>", "<|im_start|>"]
+    draw = random.Random(3)
+    texts = [None, "", *("".join(draw.choices(parts, k=draw.randint(0, 25))) for _ in range(20_000)), None]
+    known = _WordIds(tokenizer.to_str().encode())
+    for some in (texts, [None], [" "]):
+        ids, at = _token_ids(pa.array(some, pa.string()), known)
+        expected = [tokenizer.encode(t or "", add_special_tokens=False).ids + [0] for t in some]
+        assert [x.tolist() for x in np.split(ids, at[1:-1])] == expected
+
+
+@pytest.mark.skipif(not TOKENIZER_DIR, reason="TOKENIZER_DIR is not set")
+def test_marks_and_line_breaks_make_no_new_words():
+    class Counting(_WordIds):
+        def encode(self, text):
+            encoded.append(text)
+            return super().encode(text)
+
+        def encode_letters(self, text):
+            encoded.append(text)
+            return super().encode_letters(text)
+
+    encoded = []
+    with open(os.path.join(TOKENIZER_DIR, "byte_bpe_50k.json"), "rb") as file:
+        known = Counting(file.read())
+    for text in ["a sea, a sea. a sea!\na red sea?!", "a red, red. red?!\na sea"]:
+        _token_ids(pa.array([text]), known)
+    assert sorted(encoded) == sorted(["a", "a", " a", " sea", " red", ",", ".", "!", "?!", "\n"])
